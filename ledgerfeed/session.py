@@ -23,6 +23,7 @@ def build_session(app_name: str = "ledgerfeed", master: str | None = None, **con
         builder = builder.master(master)
     defaults = {
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -68,3 +69,31 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared checkpoint folder (survives executor loss)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the application.
+
+    Operators that run Python inside tasks (``mapInPandas``) need the package
+    on the executors. It is zipped once per application on the driver and
+    handed to ``addPyFile``, which serves it to every executor.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import shutil
+
+    import ledgerfeed
+
+    package_dir = os.path.dirname(os.path.abspath(ledgerfeed.__file__))
+    out_dir = tempfile.mkdtemp(prefix="ledgerfeed-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(out_dir, "ledgerfeed"), "zip",
+        root_dir=os.path.dirname(package_dir), base_dir="ledgerfeed",
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

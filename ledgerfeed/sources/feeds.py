@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfeed.functions.parsing import parse_feed_amount, parse_feed_time
+from ledgerfeed.session import ship_package
 from ledgerfeed.schemas import FEED_COLUMNS, FEED_ELEMENTS, OPERATION_COLUMNS, SHREDDED
 
 # File status values.
@@ -136,6 +137,7 @@ def shred(files: DataFrame, with_raw: bool = False) -> DataFrame:
     when missing, empty or repeated -- and whether any element was repeated.
     ``raw`` holds the record's XML text when ``with_raw`` is set.
     """
+    ship_package(files.sparkSession)
     return files.select("file_name", "payload").mapInPandas(
         lambda it: _shred_batches(it, with_raw), schema=SHREDDED,
     )

@@ -13,13 +13,16 @@ HOLDER_COLUMNS = ("holder_id", "full_name", "phone", "email", "birth_date", "cre
 def latest_versions(holders: DataFrame, cutoff: str | None = None) -> DataFrame:
     """One row per holder_id: the version with the greatest updated_at (up to ``cutoff`` when given).
 
+    Versions tied on updated_at are decided by the other columns in order
+    (greatest first, a null below any value), so the choice is repeatable.
     ``max_by`` is a partial aggregate, so versions are reduced map-side.
     """
     src = holders
     if cutoff is not None:
         src = src.where(F.col("updated_at") <= F.lit(cutoff).cast("timestamp_ntz"))
+    rank = F.struct("updated_at", "full_name", "phone", "email", "birth_date", "created_at")
     latest = src.groupBy("holder_id").agg(
-        F.max_by(F.struct(*[c for c in HOLDER_COLUMNS if c != "holder_id"]), "updated_at").alias("_v"),
+        F.max_by(F.struct(*[c for c in HOLDER_COLUMNS if c != "holder_id"]), rank).alias("_v"),
     )
     return latest.select("holder_id", *[F.col(f"_v.{c}").alias(c) for c in HOLDER_COLUMNS if c != "holder_id"])
 

@@ -15,7 +15,9 @@ from ledgerfeed.schemas import TOTAL
 
 LEDGER_COLUMNS = ("id", "date_of", "card_num", "d", "amount", "loaded_at")
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _day(text: str | Column) -> Column:
@@ -226,7 +228,7 @@ def trip_sessions(ledger: DataFrame, gap_seconds: int = 3600) -> DataFrame:
         ledger.where((F.col("d") == 0) & F.col("card_num").isNotNull())
         .groupBy("card_num", "date_of")
         .agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col("amount").cast(TOTAL)).alias("_sum"))
-        .withColumn("_us", F.timestamp_diff("MICROSECOND", _EPOCH, F.col("date_of")))
+        .withColumn("_us", F.timestamp_diff("MICROSECOND", _epoch(), F.col("date_of")))
         .withColumn("_bucket", F.floor(F.col("_us") / F.lit(gap_us)).cast("bigint"))
     )
     in_bucket = Window.partitionBy("card_num", "_bucket").orderBy("_us")

@@ -184,3 +184,90 @@ def daily_export(spark: SparkSession, data_dir: str, run_day: str = DEFAULT_RUN_
     marker = spark.createDataFrame(counts, MARKER_SCHEMA)
     marker.coalesce(1).write.parquet(f"{out}/_marker")
     return spark.read.parquet(f"{out}/_marker")
+
+
+# DuckDB statements stating what the jobs above return, used by the tests.
+
+_TRIM = "regexp_replace({x}, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g')"
+
+
+def _clients_sql(cutoff: str) -> str:
+    return f"""
+    SELECT holder_id AS client_id, {_TRIM.format(x='full_name')} AS name, phone, email,
+           strftime(birth_date, '%d.%m.%Y') AS birth_date, strftime(created_at, '%d.%m.%Y %H:%M:%S') AS created
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY holder_id
+            ORDER BY updated_at DESC, full_name DESC NULLS LAST, phone DESC NULLS LAST, email DESC NULLS LAST,
+                     birth_date DESC NULLS LAST, created_at DESC NULLS LAST) AS rn
+        FROM holders WHERE updated_at <= TIMESTAMP '{cutoff}'
+    ) WHERE rn = 1"""
+
+
+def _ophist_sql(where: str) -> str:
+    return f"""
+    SELECT '03_ophist_transport_' || strftime(calc_date, '%d%m%Y_%H%M%S') || '.xml' AS file_name, doc_no,
+           strftime(value_date, '%d.%m.%Y %H:%M:%S') AS value_date, CAST(credit_value AS VARCHAR) AS credit_value,
+           tran_type, debit_wallet_no, credit_wallet_no
+    FROM export_messages {where}"""
+
+
+EXPORT_CLIENTS_SQL = _clients_sql(DEFAULT_CUTOFF)
+
+_PREVIOUS_CUTOFF = (datetime.strptime(DEFAULT_CUTOFF, "%Y-%m-%d %H:%M:%S") - timedelta(days=1)).strftime(
+    "%Y-%m-%d %H:%M:%S"
+)
+
+EXPORT_CLIENTS_DELTA_SQL = f"""
+WITH x AS ({_clients_sql(DEFAULT_CUTOFF)}), y AS ({_clients_sql(_PREVIOUS_CUTOFF)})
+SELECT x.*, CASE WHEN y.client_id IS NULL THEN 'new' ELSE 'changed' END AS change_kind
+FROM x LEFT JOIN y ON x.client_id = y.client_id
+WHERE y.client_id IS NULL OR x.name IS DISTINCT FROM y.name OR x.phone IS DISTINCT FROM y.phone
+   OR x.email IS DISTINCT FROM y.email OR x.birth_date IS DISTINCT FROM y.birth_date
+   OR x.created IS DISTINCT FROM y.created"""
+
+EXPORT_WALLETS_SQL = f"""
+SELECT wallet_no, card_num, client_id, upper({_TRIM.format(x='series')}) AS series,
+       strftime(created_at, '%d.%m.%Y %H:%M:%S') AS created
+FROM wallets
+WHERE created_at <= TIMESTAMP '{DEFAULT_CUTOFF}' AND (closed_at IS NULL OR closed_at > TIMESTAMP '{DEFAULT_CUTOFF}')"""
+
+EXPORT_OPERATIONS_SQL = _ophist_sql(f"WHERE calc_date = TIMESTAMP '{DEFAULT_CUTOFF}'")
+
+EXPORT_HISTORY_BACKFILL_SQL = _ophist_sql("")
+
+_STAGED = f"""
+    SELECT DISTINCT l.id, l.date_of, l.card_num, l.amount FROM card_ledger l
+    WHERE l.d = 0 AND l.date_of <= TIMESTAMP '{{cutoff}}' AND l.card_num IS NOT NULL
+      AND l.id NOT IN (
+        SELECT TRY_CAST(b AS BIGINT) FROM (
+            SELECT CASE WHEN contains(doc_no, '_') THEN substr(doc_no, 1, length(doc_no) - 2) ELSE doc_no END AS b
+            FROM export_messages)
+        WHERE regexp_matches(b, '^[+-]?[0-9]+$') AND TRY_CAST(b AS BIGINT) IS NOT NULL)"""
+
+
+def _stage_sql(cutoff: str) -> str:
+    return f"""
+    SELECT CAST(s.id AS VARCHAR) AS doc_no, TIMESTAMP '{cutoff}' AS calc_date, s.date_of AS value_date, s.card_num,
+           CAST(CASE WHEN EXISTS (
+                    SELECT 1 FROM wallets w
+                    WHERE w.card_num = s.card_num AND upper({_TRIM.format(x='w.series')}) = 'SL')
+                THEN {SL_FARE} ELSE s.amount END AS DECIMAL(18,2)) AS credit_value
+    FROM ({_STAGED.format(cutoff=cutoff)}) s"""
+
+
+STAGE_MESSAGES_SQL = _stage_sql(DEFAULT_CUTOFF)
+
+_RUN_CUTOFF = cutoff_for_run(DEFAULT_RUN_DAY)
+
+DAILY_EXPORT_SQL = f"""
+SELECT 'client' AS feed, '{feed_file_name(naming.CLIENT_FEED, _RUN_CUTOFF)}' AS file_name,
+       (SELECT count(*) FROM ({_clients_sql(_RUN_CUTOFF)})) AS row_count
+UNION ALL
+SELECT 'wallet', '{feed_file_name(naming.WALLET_FEED, _RUN_CUTOFF)}',
+       (SELECT count(*) FROM wallets WHERE created_at <= TIMESTAMP '{_RUN_CUTOFF}'
+          AND (closed_at IS NULL OR closed_at > TIMESTAMP '{_RUN_CUTOFF}'))
+UNION ALL
+SELECT 'ophist', '{feed_file_name(naming.OPHIST_FEED, _RUN_CUTOFF)}',
+       (SELECT count(*) FROM export_messages WHERE calc_date = TIMESTAMP '{_RUN_CUTOFF}')
+       + (SELECT count(*) FROM ({_stage_sql(_RUN_CUTOFF)}))"""

@@ -85,7 +85,7 @@ SHREDDED_FEEDS_SQL = SHREDDED_FEEDS_SQL.format(
     repeated=" OR ".join(f"n_{c} > 1" for c in FEED_COLUMNS),
 )
 
-_TIME = r"'^(\d{1,2})\.(\d{1,2})\.(\d{4})(?: (\d{1,2}):(\d{1,2}):(\d{1,2}))?$'"
+TIME_PATTERN_SQL = _TIME = r"'^(\d{1,2})\.(\d{1,2})\.(\d{4})(?: (\d{1,2}):(\d{1,2}):(\d{1,2}))?$'"
 
 # Typed operations: records without repeated elements, dates and amounts typed.
 TYPED_OPERATIONS_CTE = SHREDDED_FEEDS_SQL + f""",
@@ -107,7 +107,7 @@ typed_operations AS (
            END AS value_date,
            CASE WHEN regexp_matches(credit_value, '^-?([0-9]{{1,16}}(\\.[0-9]{{1,2}})?|\\.[0-9]{{1,2}})$')
                 THEN CAST(credit_value AS DECIMAL(18,2)) END AS credit_value,
-           debit_wallet_no, credit_wallet_no
+           debit_wallet_no, credit_wallet_no, credit_value AS credit_value_text
     FROM typed_parts
 )"""
 
@@ -134,6 +134,34 @@ unmatched_operations AS (
 )"""
 
 
+# Fields parsed from delivered file names, one row per distinct file name.
+FILE_NAME_FIELDS_CTE = r"""
+file_names AS (
+    SELECT DISTINCT file_name FROM ophist_feeds
+),
+name_fields AS (
+    SELECT file_name,
+           regexp_matches(file_name, '^(.+)_transport_(\d{8}_\d{6})_(\d{4}-\d{2}-\d{2} \d{2}-\d{2}-\d{2})\.xml$')
+             AS full_form,
+           regexp_extract(file_name, '^(.+)_transport_(\d{8}_\d{6})_(\d{4}-\d{2}-\d{2} \d{2}-\d{2}-\d{2})\.xml$',
+                          ['kind', 'cut', 'exp']) AS parts
+    FROM file_names
+),
+file_fields AS (
+    SELECT file_name,
+           CASE WHEN full_form THEN parts.kind END AS kind,
+           CASE WHEN full_form THEN CAST(try_strptime(parts.cut, '%d%m%Y_%H%M%S') AS TIMESTAMP) END AS cutoff,
+           CASE WHEN full_form THEN CAST(try_strptime(parts.exp, '%Y-%m-%d %H-%M-%S') AS TIMESTAMP) END
+             AS exported_at
+    FROM name_fields
+)"""
+
+# Business day stamped after '03_ophist_transport_' in a file name.
+OPHIST_DAY_SQL = (
+    "CAST(try_strptime(regexp_extract({x}, '^03_ophist_transport_([0-9]{{8}})', 1), '%d%m%Y') AS DATE)"
+)
+
+
 def with_ctes(ctes: str, select: str) -> str:
     """A full statement: the given CTE chain followed by a final SELECT."""
     return f"WITH {ctes.strip()}\n{select.strip()}\n"

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgerfeed.functions import naming
 from ledgerfeed.operators import feed_quality as fq
+from ledgerfeed.plans.feed_sql import (
+    FILE_NAME_FIELDS_CTE, SHREDDED_FEEDS_SQL, TIME_PATTERN_SQL, TYPED_OPERATIONS_CTE, with_ctes,
+)
 from ledgerfeed.schemas import FARE_TRAN_TYPE, OPERATION_COLUMNS
 from ledgerfeed.session import new_run_dir
 from ledgerfeed.sources import feeds as feed_src
@@ -104,3 +107,110 @@ def xml_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out = out_dir or new_run_dir(spark, "xml-roundtrip")
     xml_files.write_feed_per_file(typed_operations(spark, data_dir), out)
     return xml_files.read_feed_partitions(spark, out, "file_name").select(*OPERATION_COLUMNS)
+
+
+# DuckDB statements stating what the jobs above return, used by the tests.
+
+_OPS = "file_name, tran_type, doc_no, value_date, credit_value, debit_wallet_no, credit_wallet_no"
+
+TYPED_OPERATIONS_SQL = with_ctes(TYPED_OPERATIONS_CTE, f"SELECT {_OPS} FROM typed_operations")
+
+XML_SHRED_SQL = with_ctes(SHREDDED_FEEDS_SQL, """
+SELECT file_name, oper_no, doc_no, value_date, credit_value, tran_type, debit_wallet_no, credit_wallet_no, repeated
+FROM raw_records""")
+
+UNION_FEEDS_SQL = TYPED_OPERATIONS_SQL
+
+XML_ROUNDTRIP_SQL = TYPED_OPERATIONS_SQL
+
+XML_FEED_SCAN_SQL = TYPED_OPERATIONS_SQL
+
+REDELIVERED_FILES_SQL = """
+SELECT file_name, count(*) AS deliveries, min(received_at) AS first_received, max(received_at) AS last_received
+FROM ophist_feeds GROUP BY file_name HAVING count(*) > 1
+"""
+
+FEED_FILE_MANIFEST_SQL = with_ctes(SHREDDED_FEEDS_SQL + "," + FILE_NAME_FIELDS_CTE, """
+SELECT f.file_name, n.kind, CAST(n.cutoff AS DATE) AS business_day, n.cutoff, n.exported_at,
+       d.received_at, d.deliveries, s.status = 'ok' AS well_formed,
+       CASE WHEN s.status = 'ok' THEN CAST(len(b.blocks) AS BIGINT) END AS records
+FROM file_names f
+JOIN file_fields n USING (file_name)
+JOIN (SELECT file_name, min(received_at) AS received_at, count(*) AS deliveries
+      FROM ophist_feeds GROUP BY file_name) d USING (file_name)
+JOIN feed_status s USING (file_name)
+LEFT JOIN feed_blocks b USING (file_name)""")
+
+_VALIDATION_FLAGS = TYPED_OPERATIONS_CTE + f""",
+record_flags AS (
+    SELECT r.file_name, r.oper_no, r.repeated, r.doc_no,
+           (r.doc_no IS NULL OR r.value_date IS NULL OR r.credit_value IS NULL OR r.tran_type IS NULL
+            OR r.debit_wallet_no IS NULL OR r.credit_wallet_no IS NULL) AS missing,
+           (r.value_date IS NOT NULL AND t.value_date IS NULL) AS bad_date,
+           (r.credit_value IS NOT NULL AND t.credit_value IS NULL) AS bad_amount
+    FROM raw_records r
+    LEFT JOIN (
+        SELECT file_name, oper_no, value_date, credit_value FROM (
+            SELECT file_name, oper_no,
+                   CASE WHEN regexp_matches(value_date, {TIME_PATTERN_SQL})
+                         AND CAST(coalesce(nullif(vd.ss, ''), '0') AS INTEGER) < 60
+                        THEN try_strptime(printf('%02d.%02d.%04d %02d:%02d:%02d',
+                               CAST(vd.d AS INTEGER), CAST(vd.m AS INTEGER), CAST(vd.y AS INTEGER),
+                               CAST(coalesce(nullif(vd.hh, ''), '0') AS INTEGER),
+                               CAST(coalesce(nullif(vd.mi, ''), '0') AS INTEGER),
+                               CAST(coalesce(nullif(vd.ss, ''), '0') AS INTEGER)), '%d.%m.%Y %H:%M:%S')
+                   END AS value_date,
+                   CASE WHEN regexp_matches(credit_value, '^-?([0-9]{{1,16}}(\\.[0-9]{{1,2}})?|\\.[0-9]{{1,2}})$')
+                        THEN 1 END AS credit_value
+            FROM (SELECT *, regexp_extract(value_date, {TIME_PATTERN_SQL}, ['d', 'm', 'y', 'hh', 'mi', 'ss']) AS vd
+                  FROM raw_records)
+        )
+    ) t USING (file_name, oper_no)
+)"""
+
+FEED_VALIDATION_REPORT_SQL = with_ctes(_VALIDATION_FLAGS, """
+SELECT s.file_name, s.status = 'ok' AS well_formed,
+       CASE WHEN s.status = 'ok' THEN CAST(len(b.blocks) AS BIGINT) END AS records,
+       CASE WHEN s.status = 'ok' THEN count(r.oper_no) FILTER (WHERE r.repeated) END AS repeated,
+       CASE WHEN s.status = 'ok' THEN count(r.oper_no) FILTER (WHERE NOT r.repeated AND r.missing) END AS missing,
+       CASE WHEN s.status = 'ok' THEN count(r.oper_no) FILTER (WHERE NOT r.repeated AND r.bad_date) END AS bad_date,
+       CASE WHEN s.status = 'ok' THEN count(r.oper_no) FILTER (WHERE NOT r.repeated AND r.bad_amount) END
+         AS bad_amount
+FROM feed_status s
+LEFT JOIN feed_blocks b USING (file_name)
+LEFT JOIN record_flags r USING (file_name)
+GROUP BY s.file_name, s.status, b.blocks""")
+
+QUARANTINE_KEYS_SQL = with_ctes(_VALIDATION_FLAGS, """
+SELECT file_name, CAST(NULL AS INTEGER) AS oper_no, status AS reason FROM feed_status WHERE status <> 'ok'
+UNION ALL
+SELECT file_name, oper_no,
+       CASE WHEN repeated THEN 'repeated_element' WHEN bad_date THEN 'bad_date'
+            WHEN bad_amount THEN 'bad_amount' WHEN doc_no IS NULL THEN 'missing_doc_no' END AS reason
+FROM record_flags
+WHERE repeated OR bad_date OR bad_amount OR doc_no IS NULL""")
+
+DUPLICATE_DOCUMENTS_SQL = with_ctes(TYPED_OPERATIONS_CTE, """
+SELECT doc_no, count(*) AS occurrences, count(DISTINCT file_name) AS files,
+       min(file_name) AS first_file, max(file_name) AS last_file
+FROM typed_operations WHERE doc_no IS NOT NULL GROUP BY doc_no HAVING count(*) > 1""")
+
+LATE_FEED_OPERATIONS_SQL = with_ctes(TYPED_OPERATIONS_CTE + "," + FILE_NAME_FIELDS_CTE, """
+SELECT o.file_name, o.doc_no, o.value_date, CAST(n.cutoff AS DATE) AS business_day,
+       CAST(date_diff('day', CAST(o.value_date AS DATE), CAST(n.cutoff AS DATE)) AS INTEGER) AS days_late
+FROM typed_operations o JOIN file_fields n USING (file_name)
+WHERE o.value_date IS NOT NULL AND n.cutoff IS NOT NULL
+  AND CAST(n.cutoff AS DATE) > CAST(o.value_date AS DATE)""")
+
+WALLET_LOOKUP_SQL = with_ctes(TYPED_OPERATIONS_CTE, f"""
+SELECT credit_wallet_no, tran_type, value_date, credit_value_text AS credit_value
+FROM typed_operations
+WHERE tran_type = '{FARE_TRAN_TYPE}' AND credit_wallet_no = '{DEFAULT_LOOKUP_WALLET}'""")
+
+FEED_PARTITIONS_SQL = with_ctes(TYPED_OPERATIONS_CTE, """
+SELECT CAST(value_date AS DATE) AS op_day,
+       CASE WHEN value_date IS NOT NULL
+            THEN '03_ophist_transport_' || strftime(CAST(value_date AS DATE), '%d%m%Y') || '_235959.xml' END
+         AS file_name,
+       count(*) AS row_count
+FROM typed_operations GROUP BY 1, 2""")

@@ -83,3 +83,117 @@ def approx_distinct_cards_daily(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_heavy_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return led.heavy_cards(tables.ledger(spark, data_dir))
+
+
+# DuckDB statements stating what the jobs above return, used by the tests.
+
+_LEDGER = "id, date_of, card_num, d, amount, loaded_at"
+_SELECTED = f"""
+    SELECT * FROM card_ledger
+    WHERE card_num = '{DEFAULT_CARD}' AND d = 0
+      AND date_of BETWEEN TIMESTAMP '2017-07-01 00:00:00' AND TIMESTAMP '2017-07-15 00:00:00'"""
+
+LEDGER_SCAN_SQL = f"SELECT {_LEDGER} FROM card_ledger"
+
+ACTIVE_CARD_ROWS_SQL = _SELECTED
+
+DEACTIVATION_TARGETS_SQL = f"""
+SELECT id, count(*) AS row_count, count(*) FILTER (WHERE d = 0 OR d IS NULL) AS flagged
+FROM card_ledger WHERE id IN (SELECT id FROM ({_SELECTED}))
+GROUP BY id"""
+
+SOFT_DELETE_SQL = f"""
+SELECT id, date_of, card_num, CASE WHEN id IN (SELECT id FROM ({_SELECTED})) THEN 1 ELSE d END AS d,
+       amount, loaded_at
+FROM card_ledger"""
+
+_REQUEST_DAY = (
+    "CAST(try_strptime(printf('%02d.%02d.%04d', CAST(p.d AS INTEGER), CAST(p.m AS INTEGER), CAST(p.y AS INTEGER)),"
+    " '%d.%m.%Y') AS TIMESTAMP)"
+)
+
+APPLY_DEACTIVATION_REQUESTS_SQL = rf"""
+WITH req AS (
+    SELECT request_id,
+           regexp_replace(card_num, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS card,
+           regexp_replace(date_from, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS a,
+           regexp_replace(date_to, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS b
+    FROM deactivation_requests
+),
+parsed AS (
+    SELECT request_id, card,
+           CASE WHEN regexp_matches(a, '^(\d{{1,2}})\.(\d{{1,2}})\.(\d{{4}})$') THEN a END AS a,
+           CASE WHEN regexp_matches(b, '^(\d{{1,2}})\.(\d{{1,2}})\.(\d{{4}})$') THEN b END AS b
+    FROM req
+),
+bounds AS (
+    SELECT request_id, card,
+           (SELECT {_REQUEST_DAY} FROM (SELECT regexp_extract(a, '^(\d{{1,2}})\.(\d{{1,2}})\.(\d{{4}})$',
+                                         ['d', 'm', 'y']) AS p)) AS lo,
+           (SELECT {_REQUEST_DAY} FROM (SELECT regexp_extract(b, '^(\d{{1,2}})\.(\d{{1,2}})\.(\d{{4}})$',
+                                         ['d', 'm', 'y']) AS p)) AS hi
+    FROM parsed
+),
+selected AS (
+    SELECT DISTINCT l.id FROM card_ledger l JOIN bounds r
+      ON l.card_num = r.card AND l.d = 0 AND r.lo <= r.hi AND l.date_of BETWEEN r.lo AND r.hi
+)
+SELECT id, date_of, card_num, CASE WHEN id IN (SELECT id FROM selected) THEN 1 ELSE d END AS d, amount, loaded_at
+FROM card_ledger"""
+
+CARD_DAILY_TURNOVER_SQL = """
+SELECT card_num, CAST(date_of AS DATE) AS op_day, count(*) AS row_count,
+       CAST(sum(amount) AS DECIMAL(38,2)) AS total,
+       count(*) FILTER (WHERE d = 0) AS active_rows,
+       CAST(coalesce(sum(amount) FILTER (WHERE d = 0), 0) AS DECIMAL(38,2)) AS active_total
+FROM card_ledger WHERE card_num IS NOT NULL GROUP BY 1, 2"""
+
+DEACTIVATED_ROWS_SUMMARY_SQL = """
+SELECT card_num,
+       count(*) FILTER (WHERE d = 0) AS active,
+       count(*) FILTER (WHERE d = 1) AS deactivated,
+       count(*) FILTER (WHERE d IS NULL OR d NOT IN (0, 1)) AS unknown,
+       CAST(coalesce(sum(amount) FILTER (WHERE d = 0), 0) AS DECIMAL(38,2)) AS active_amount,
+       CAST(coalesce(sum(amount) FILTER (WHERE d = 1), 0) AS DECIMAL(38,2)) AS deactivated_amount
+FROM card_ledger GROUP BY card_num"""
+
+LEDGER_REPEATED_IDS_SQL = """
+SELECT id, count(*) AS row_count,
+       count(DISTINCT struct_pack(date_of := date_of, card_num := card_num, d := d, amount := amount,
+                                  loaded_at := loaded_at)) AS distinct_rows,
+       count(DISTINCT card_num) AS cards
+FROM card_ledger GROUP BY id HAVING count(*) > 1"""
+
+LATE_LEDGER_ROWS_SQL = """
+SELECT id, card_num, date_of, loaded_at, (epoch_us(loaded_at) - epoch_us(date_of)) // 1000000 AS delay_seconds
+FROM card_ledger WHERE epoch_us(loaded_at) - epoch_us(date_of) > CAST(86400 AS BIGINT) * 1000000"""
+
+LEDGER_CARDS_WITHOUT_WALLET_SQL = """
+SELECT card_num, count(*) AS row_count, min(date_of) AS first_date, max(date_of) AS last_date
+FROM card_ledger l
+WHERE card_num IS NOT NULL AND NOT EXISTS (SELECT 1 FROM wallets w WHERE w.card_num = l.card_num)
+GROUP BY card_num"""
+
+CARD_TRIP_SESSIONS_SQL = """
+WITH active AS (
+    SELECT card_num, date_of, amount,
+           lag(date_of) OVER (PARTITION BY card_num ORDER BY date_of) AS prev
+    FROM card_ledger WHERE d = 0 AND card_num IS NOT NULL
+),
+flagged AS (
+    SELECT *, CASE WHEN prev IS NULL OR epoch_us(date_of) - epoch_us(prev) > CAST(3600 AS BIGINT) * 1000000 THEN 1 ELSE 0 END
+           AS starts
+    FROM active
+),
+numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY card_num ORDER BY date_of, starts DESC
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+    FROM flagged
+)
+SELECT card_num, min(date_of) AS session_start, max(date_of) AS session_end, count(*) AS row_count,
+       CAST(sum(amount) AS DECIMAL(38,2)) AS total
+FROM numbered GROUP BY card_num, session_no"""
+
+APPROX_HEAVY_CARDS_SQL = """
+SELECT card_num, count(*) AS rows_est FROM card_ledger WHERE card_num IS NOT NULL GROUP BY card_num
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM card_ledger WHERE card_num IS NOT NULL)"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfeed.operators import reconcile as rec
+from ledgerfeed.plans.feed_sql import MATCH_KEYS_CTE, with_ctes
 from ledgerfeed.schemas import FARE_TRAN_TYPE, OPERATION_COLUMNS
 from ledgerfeed.sources import feeds as feed_src
 from ledgerfeed.sources import tables
@@ -108,3 +109,91 @@ __all__ = [
     "wallet_to_card", "reconcile_daily_status", "ledger_not_in_feeds", "amount_mismatches",
     "operations_without_message", "messages_not_in_feeds",
 ]
+
+
+# DuckDB statements stating what the jobs above return, used by the tests.
+
+_OPS = "file_name, tran_type, doc_no, value_date, credit_value, debit_wallet_no, credit_wallet_no"
+_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in _OPS.split(", "))
+_REPORT_CTE = MATCH_KEYS_CTE + f""",
+report_rows AS (
+    SELECT {', '.join('u.' + c for c in _OPS.split(', '))}
+    FROM unmatched_operations u LEFT JOIN export_messages m ON m.doc_no = u.doc_no
+)"""
+
+MATCH_KEYS_SQL = with_ctes(MATCH_KEYS_CTE, "SELECT file_name, doc_no, value_date, card_key, base_id FROM keyed_operations")
+
+UNMATCHED_OPERATIONS_SQL = with_ctes(MATCH_KEYS_CTE, f"SELECT {_OPS} FROM unmatched_operations")
+
+RECONCILE_SQL = with_ctes(_REPORT_CTE, f"SELECT {_OPS} FROM report_rows ORDER BY {_ORDER}")
+
+RECONCILE_SUMMARY_SQL = with_ctes(_REPORT_CTE, """
+SELECT file_name, tran_type, count(*) AS cnt, CAST(sum(credit_value) AS DECIMAL(38,2)) AS total
+FROM report_rows GROUP BY file_name, tran_type""")
+
+RECONCILE_SORTED_SQL = with_ctes(_REPORT_CTE, f"""
+SELECT row_number() OVER (ORDER BY {_ORDER}) AS pos, {_OPS} FROM report_rows""")
+
+RECONCILE_WINDOW_SQL = with_ctes(_REPORT_CTE, f"""
+SELECT {_OPS} FROM report_rows
+WHERE value_date BETWEEN TIMESTAMP '{DEFAULT_WINDOW[0]}' AND TIMESTAMP '{DEFAULT_WINDOW[1]}'
+ORDER BY {_ORDER}""")
+
+LEDGER_MATCH_SQL = with_ctes(MATCH_KEYS_CTE, f"""
+SELECT {', '.join('o.' + c for c in _OPS.split(', '))},
+       l.id AS ledger_id, l.date_of AS ledger_date, l.card_num AS ledger_card, l.d AS ledger_d,
+       l.amount AS ledger_amount
+FROM keyed_operations o LEFT JOIN card_ledger l
+  ON l.date_of = o.value_date AND l.card_num = o.card_key AND l.id = o.base_id""")
+
+MESSAGE_JOIN_SQL = with_ctes(MATCH_KEYS_CTE, f"""
+SELECT {', '.join('u.' + c for c in _OPS.split(', '))}, m.msg_id
+FROM unmatched_operations u LEFT JOIN export_messages m ON m.doc_no = u.doc_no""")
+
+RECONCILE_MAPPED_SQL = with_ctes(MATCH_KEYS_CTE, f"""
+SELECT {', '.join('o.' + c for c in _OPS.split(', '))}
+FROM keyed_operations o LEFT JOIN wallets w ON w.wallet_no = o.card_key
+WHERE NOT EXISTS (
+    SELECT 1 FROM card_ledger l
+    WHERE l.date_of = o.value_date AND l.card_num = coalesce(w.card_num, o.card_key) AND l.id = o.base_id
+)""")
+
+WALLET_TO_CARD_SQL = with_ctes(MATCH_KEYS_CTE, """
+SELECT k.card_key AS wallet_no, coalesce(w.card_num, k.card_key) AS card_num, w.wallet_no IS NOT NULL AS mapped
+FROM (SELECT DISTINCT card_key FROM keyed_operations WHERE card_key IS NOT NULL) k
+LEFT JOIN wallets w ON w.wallet_no = k.card_key""")
+
+RECONCILE_DAILY_STATUS_SQL = with_ctes(MATCH_KEYS_CTE + """,
+classed AS (
+    SELECT o.*, EXISTS (
+        SELECT 1 FROM card_ledger l
+        WHERE l.date_of = o.value_date AND l.card_num = o.card_key AND l.id = o.base_id) AS matched
+    FROM keyed_operations o
+)""", """
+SELECT CAST(value_date AS DATE) AS op_day, count(*) AS operations,
+       count(*) FILTER (WHERE NOT matched) AS unmatched,
+       CAST(coalesce(sum(credit_value), 0) AS DECIMAL(38,2)) AS amount,
+       CAST(coalesce(sum(credit_value) FILTER (WHERE NOT matched), 0) AS DECIMAL(38,2)) AS unmatched_amount
+FROM classed GROUP BY 1""")
+
+LEDGER_NOT_IN_FEEDS_SQL = with_ctes(MATCH_KEYS_CTE, """
+SELECT l.* FROM card_ledger l
+WHERE NOT EXISTS (
+    SELECT 1 FROM keyed_operations o
+    WHERE l.date_of = o.value_date AND l.card_num = o.card_key AND l.id = o.base_id
+)""")
+
+AMOUNT_MISMATCHES_SQL = with_ctes(MATCH_KEYS_CTE, """
+SELECT o.file_name, o.doc_no, o.value_date, l.card_num, l.id, o.credit_value, l.amount,
+       CAST(o.credit_value - l.amount AS DECIMAL(19,2)) AS diff
+FROM keyed_operations o JOIN card_ledger l
+  ON l.date_of = o.value_date AND l.card_num = o.card_key AND l.id = o.base_id
+WHERE o.credit_value IS DISTINCT FROM l.amount""")
+
+OPERATIONS_WITHOUT_MESSAGE_SQL = with_ctes(MATCH_KEYS_CTE, f"""
+SELECT {_OPS} FROM typed_operations o
+WHERE NOT EXISTS (SELECT 1 FROM export_messages m WHERE m.doc_no = o.doc_no)""")
+
+MESSAGES_NOT_IN_FEEDS_SQL = with_ctes(MATCH_KEYS_CTE, """
+SELECT m.* FROM export_messages m
+WHERE NOT EXISTS (SELECT 1 FROM typed_operations o WHERE o.doc_no = m.doc_no)""")

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfeed.operators import holders as hold
 from ledgerfeed.operators import reports as rep
+from ledgerfeed.plans.feed_sql import TYPED_OPERATIONS_CTE, with_ctes
 from ledgerfeed.plans.feeds import typed_operations
+from ledgerfeed.schemas import FARE_TRAN_TYPE
 from ledgerfeed.sources import tables
 
 # SL-series fare charged per trip.
@@ -65,3 +67,113 @@ def wallets_without_holder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holder_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return hold.duplicate_groups(tables.holders(spark, data_dir))
+
+
+# DuckDB statements stating what the jobs above return, used by the tests.
+
+_OPS = "file_name, tran_type, doc_no, value_date, credit_value, debit_wallet_no, credit_wallet_no"
+
+WALLET_TURNOVER_SQL = with_ctes(TYPED_OPERATIONS_CTE, """
+SELECT credit_wallet_no, tran_type, count(*) AS cnt, CAST(sum(credit_value) AS DECIMAL(38,2)) AS total
+FROM typed_operations GROUP BY 1, 2""")
+
+TYPE_MONTHLY_ROLLUP_SQL = with_ctes(TYPED_OPERATIONS_CTE, """
+SELECT CASE WHEN grouping(op_month) = 1 THEN 'all' WHEN grouping(tran_type) = 1 THEN 'month' ELSE 'type' END
+         AS grouping_level,
+       op_month, tran_type,
+       CASE WHEN grouping(op_month) = 0 AND grouping(tran_type) = 0
+            THEN (SELECT code FROM tran_types t WHERE t.tran_type = g.tran_type) END AS code,
+       count(*) AS cnt, CAST(sum(credit_value) AS DECIMAL(38,2)) AS total
+FROM (SELECT *, CAST(date_trunc('month', value_date) AS DATE) AS op_month
+      FROM typed_operations WHERE value_date IS NOT NULL) g
+GROUP BY ROLLUP (op_month, tran_type)""")
+
+CARD_TOP_SPENDERS_SQL = with_ctes(TYPED_OPERATIONS_CTE, f"""
+SELECT op_month, CAST(spend_rank AS INTEGER) AS spend_rank, card, fares, total FROM (
+    SELECT op_month, card, fares, total,
+           row_number() OVER (PARTITION BY op_month ORDER BY total DESC, card ASC) AS spend_rank
+    FROM (
+        SELECT CAST(date_trunc('month', value_date) AS DATE) AS op_month, debit_wallet_no AS card,
+               count(*) AS fares, CAST(sum(credit_value) AS DECIMAL(38,2)) AS total
+        FROM typed_operations
+        WHERE tran_type = '{FARE_TRAN_TYPE}' AND value_date IS NOT NULL AND debit_wallet_no IS NOT NULL
+          AND credit_value IS NOT NULL
+        GROUP BY 1, 2
+    )
+) WHERE spend_rank <= 10""")
+
+_SIDES = TYPED_OPERATIONS_CTE + """,
+sides AS (
+    SELECT credit_wallet_no AS wallet_no, value_date, credit_value AS credited, 0 AS debited, 1 AS named
+    FROM typed_operations WHERE credit_value IS NOT NULL AND credit_wallet_no IS NOT NULL
+    UNION ALL
+    SELECT debit_wallet_no, value_date, 0, credit_value,
+           CASE WHEN debit_wallet_no IS NOT DISTINCT FROM credit_wallet_no THEN 0 ELSE 1 END
+    FROM typed_operations WHERE credit_value IS NOT NULL AND debit_wallet_no IS NOT NULL
+)"""
+
+WALLET_BALANCES_SQL = with_ctes(_SIDES, """
+SELECT wallet_no, sum(named) AS operations,
+       CAST(sum(credited) AS DECIMAL(38,2)) AS credited, CAST(sum(debited) AS DECIMAL(38,2)) AS debited,
+       CAST(sum(credited) - sum(debited) AS DECIMAL(38,2)) AS balance
+FROM sides GROUP BY wallet_no""")
+
+WALLET_DAILY_BALANCE_SQL = with_ctes(_SIDES, """
+SELECT wallet_no, op_day, net,
+       CAST(sum(net) OVER (PARTITION BY wallet_no ORDER BY op_day) AS DECIMAL(38,2)) AS closing
+FROM (
+    SELECT wallet_no, CAST(value_date AS DATE) AS op_day,
+           CAST(sum(credited) - sum(debited) AS DECIMAL(38,2)) AS net
+    FROM sides WHERE value_date IS NOT NULL GROUP BY 1, 2
+)""")
+
+SL_FARE_DEVIATIONS_SQL = with_ctes(TYPED_OPERATIONS_CTE, f"""
+SELECT {', '.join('o.' + c for c in _OPS.split(', '))}, w.series
+FROM typed_operations o JOIN wallets w ON w.wallet_no = o.debit_wallet_no
+WHERE o.tran_type = '{FARE_TRAN_TYPE}'
+  AND upper(regexp_replace(w.series, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g')) = 'SL'
+  AND o.credit_value IS NOT NULL AND o.credit_value <> {SL_FARE}""")
+
+REPEATED_MESSAGES_SQL = """
+SELECT doc_no, count(*) AS messages, min(calc_date) AS first_calc, max(calc_date) AS last_calc
+FROM export_messages GROUP BY doc_no HAVING count(*) > 1"""
+
+HOLDER_LATEST_SQL = """
+SELECT holder_id, full_name, phone, email, birth_date, created_at, updated_at FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY holder_id
+        ORDER BY updated_at DESC, full_name DESC NULLS LAST, phone DESC NULLS LAST, email DESC NULLS LAST,
+                 birth_date DESC NULLS LAST, created_at DESC NULLS LAST) AS rn
+    FROM holders
+) WHERE rn = 1"""
+
+WALLETS_WITHOUT_HOLDER_SQL = """
+SELECT wallet_no, client_id, CASE WHEN client_id IS NULL THEN 'no_client' ELSE 'unknown_client' END AS reason
+FROM wallets w
+WHERE client_id IS NULL OR NOT EXISTS (SELECT 1 FROM holders h WHERE h.holder_id = w.client_id)"""
+
+HOLDER_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE links AS (
+    SELECT DISTINCT holder_id, contact FROM (
+        SELECT holder_id,
+               'p:' || CASE WHEN length(dg) = 11 AND dg LIKE '8%' THEN '7' || substr(dg, 2)
+                            WHEN length(dg) = 10 THEN '7' || dg ELSE dg END AS contact,
+               dg
+        FROM (SELECT holder_id, regexp_replace(phone, '[^0-9]', '', 'g') AS dg FROM holders)
+        WHERE dg <> ''
+        UNION ALL
+        SELECT holder_id, 'e:' || em, em
+        FROM (SELECT holder_id, lower(regexp_replace(email, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS em FROM holders)
+        WHERE em <> ''
+    )
+),
+edges AS (
+    SELECT DISTINCT a.holder_id AS src, b.holder_id AS dst FROM links a JOIN links b USING (contact)
+),
+reach(src, dst) AS (
+    SELECT src, dst FROM edges
+    UNION
+    SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src
+)
+SELECT src AS holder_id, min(dst) AS group_id, count(DISTINCT dst) AS group_size
+FROM reach GROUP BY src HAVING count(DISTINCT dst) >= 2"""

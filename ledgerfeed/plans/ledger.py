@@ -197,3 +197,5 @@ FROM numbered GROUP BY card_num, session_no"""
 APPROX_HEAVY_CARDS_SQL = """
 SELECT card_num, count(*) AS rows_est FROM card_ledger WHERE card_num IS NOT NULL GROUP BY card_num
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM card_ledger WHERE card_num IS NOT NULL)"""
+
+LEDGER_DISTINCT_ROWS_SQL = f"SELECT DISTINCT {_LEDGER} FROM card_ledger"

@@ -161,10 +161,11 @@ def turnover_forecast(ops: DataFrame, tran_types: DataFrame, horizon_days: int =
     days = types.select(
         "tran_type", F.explode(F.sequence(first_hist, last_day)).alias("op_day"),
     )
-    filled = days.join(daily, ["tran_type", "op_day"], "left").fillna(0, subset=["operations"]).withColumn(
-        "amount", F.coalesce("amount", F.lit(0).cast(TOTAL)),
-    )
-    model = filled.groupBy("tran_type", F.dayofweek("op_day").alias("_dow")).agg(
+    seen = daily.select(F.col("tran_type").alias("_t"), F.col("op_day").alias("_d"), "operations", "amount")
+    filled = days.join(
+        seen, F.col("tran_type").eqNullSafe(F.col("_t")) & (F.col("op_day") == F.col("_d")), "left",
+    ).fillna(0, subset=["operations"]).withColumn("amount", F.coalesce("amount", F.lit(0).cast(TOTAL)))
+    model = filled.groupBy(F.col("tran_type").alias("_mt"), F.dayofweek("op_day").alias("_mdow")).agg(
         F.avg("operations").alias("operations_forecast"),
         F.avg(F.col("amount").cast("double")).alias("_amount"),
     )
@@ -172,8 +173,11 @@ def turnover_forecast(ops: DataFrame, tran_types: DataFrame, horizon_days: int =
         "tran_type",
         F.explode(F.sequence(F.date_add(last_day, 1), F.date_add(last_day, horizon_days))).alias("forecast_day"),
     ).withColumn("_dow", F.dayofweek("forecast_day"))
+    future = future.join(
+        model, F.col("tran_type").eqNullSafe(F.col("_mt")) & (F.col("_dow") == F.col("_mdow")), "left",
+    )
     codes = F.broadcast(tran_types.select(F.col("tran_type").alias("_tt"), "code"))
-    out = future.join(model, ["tran_type", "_dow"], "left").join(codes, F.col("tran_type") == F.col("_tt"), "left")
+    out = future.join(codes, F.col("tran_type") == F.col("_tt"), "left")
     return out.select(
         "tran_type", "code", "forecast_day",
         F.round("operations_forecast", 2).alias("operations_forecast"),

@@ -33,7 +33,7 @@ def _as_col(c: Column | str) -> Column:
 
 def _ts(name: Column, y: int, mo: int, d: int, h: int, mi: int, s: int) -> Column:
     def g(i: int) -> Column:
-        return F.regexp_extract(name, DELIVERED_NAME_PATTERN, i).cast("int")
+        return F.regexp_extract(name, DELIVERED_NAME_PATTERN, i).try_cast("int")
 
     seconds = g(s)
     return F.when(
@@ -67,7 +67,7 @@ def ophist_business_day(file_name: Column | str) -> Column:
     n = _as_col(file_name)
 
     def g(i: int) -> Column:
-        return F.regexp_extract(n, OPHIST_DAY_PATTERN, i).cast("int")
+        return F.regexp_extract(n, OPHIST_DAY_PATTERN, i).try_cast("int")
 
     return F.when(
         n.rlike(OPHIST_DAY_PATTERN),

@@ -34,21 +34,21 @@ def _as_col(c: Column | str) -> Column:
 
 
 def parse_feed_time(text: Column | str) -> Column:
-    """Feed VALUEDATE text as timestamp_ntz; null when absent, malformed or impossible."""
-    t = _as_col(text)
+    """Feed VALUEDATE text as timestamp_ntz; null when absent, malformed or impossible.
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, FEED_TIME_PATTERN, i)
+    One pattern check, then a single split into fields; impossible dates
+    and times (31.02, 24:00, :60) give null.
+    """
+    t = _as_col(text)
+    parts = F.split(t, r"[. :]")
 
-    def clock(i: int) -> Column:
-        return F.when(part(i) == "", F.lit(0)).otherwise(part(i).cast("int"))
+    def field(i: int) -> Column:
+        return F.coalesce(F.try_element_at(parts, F.lit(i)).try_cast("int"), F.lit(0))
 
-    seconds = clock(6)
+    seconds = field(6)
     return F.when(
         t.rlike(FEED_TIME_PATTERN) & (seconds < 60),
-        F.try_make_timestamp_ntz(
-            part(3).cast("int"), part(2).cast("int"), part(1).cast("int"), clock(4), clock(5), seconds,
-        ),
+        F.try_make_timestamp_ntz(field(3), field(2), field(1), field(4), field(5), seconds),
     )
 
 
@@ -57,7 +57,7 @@ def parse_day(text: Column | str) -> Column:
     t = _as_col(text)
 
     def part(i: int) -> Column:
-        return F.regexp_extract(t, DAY_PATTERN, i).cast("int")
+        return F.regexp_extract(t, DAY_PATTERN, i).try_cast("int")
 
     return F.when(
         t.rlike(DAY_PATTERN),

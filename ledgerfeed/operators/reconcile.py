@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerfeed.functions.parsing import base_id, card_key
 from ledgerfeed.schemas import FARE_TRAN_TYPE, OPERATION_COLUMNS, REPORT_ORDER, TOTAL
+from ledgerfeed.session import cut_lineage
 
 _LEDGER_KEYS = ("date_of", "card_num", "id")
 
@@ -136,8 +137,13 @@ def report_order(df: DataFrame) -> list[Column]:
 
 
 def reconcile(ops: DataFrame, ledger: DataFrame, messages: DataFrame, fare_type: str = FARE_TRAN_TYPE) -> DataFrame:
-    """The reconciliation report, sorted ascending on its seven columns with nulls last."""
-    rows = report_rows(unmatched_operations(ops, ledger, fare_type), messages)
+    """The reconciliation report, sorted ascending on its seven columns with nulls last.
+
+    The report rows are checkpointed before the sort: a global sort samples
+    its input in a separate pass, and without the checkpoint that pass
+    would parse the feeds again.
+    """
+    rows = cut_lineage(report_rows(unmatched_operations(ops, ledger, fare_type), messages))
     return rows.orderBy(*report_order(rows))
 
 
@@ -166,8 +172,6 @@ def with_positions(sorted_df: DataFrame, order: list[Column], pos_col: str = "po
     turned into offsets and broadcast; each row's position is its partition's
     offset plus its index inside the partition.
     """
-    from ledgerfeed.session import cut_lineage
-
     ordered = cut_lineage(
         sorted_df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())
@@ -188,7 +192,7 @@ def with_positions(sorted_df: DataFrame, order: list[Column], pos_col: str = "po
 def reconcile_sorted(ops: DataFrame, ledger: DataFrame, messages: DataFrame,
                      fare_type: str = FARE_TRAN_TYPE) -> DataFrame:
     """The report rows with ``pos``, their 1-based position in report order."""
-    rows = report_rows(unmatched_operations(ops, ledger, fare_type), messages)
+    rows = cut_lineage(report_rows(unmatched_operations(ops, ledger, fare_type), messages))
     positioned = with_positions(rows, report_order(rows))
     return positioned.select("pos", *OPERATION_COLUMNS)
 

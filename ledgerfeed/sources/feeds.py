@@ -16,6 +16,7 @@ import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,95 +37,119 @@ _ELEMENT_INDEX = {tag: i for i, tag in enumerate(FEED_ELEMENTS)}
 _FLUSH_ROWS = 20_000
 
 
-def distinct_files(feeds: DataFrame) -> DataFrame:
+def distinct_files(feeds: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per file_name: rows that share a file_name are copies of one file.
 
-    The aggregation runs partially on the map side, so a copy that shares a
-    partition with its original is dropped before the shuffle; the shuffle
-    also spreads the documents over tasks for parsing.
+    The documents are hash-partitioned on file_name into ``partitions``
+    tasks (by default twice the cluster's cores), which both brings copies
+    together and spreads the parse over the cluster; the de-duplication then
+    reuses that partitioning without a second shuffle. The count is explicit
+    so adaptive execution does not merge the parse into a few large tasks.
     """
-    return feeds.select("file_name", "payload").dropDuplicates(["file_name"])
+    n = partitions or max(2, feeds.sparkSession.sparkContext.defaultParallelism * 2)
+    return feeds.select("file_name", "payload").repartition(n, "file_name").dropDuplicates(["file_name"])
+
+
+_FIELDS = [f.name for f in SHREDDED.fields]
 
 
 class _Rows:
     """Column buffers for one output batch of the shredder."""
 
     def __init__(self) -> None:
-        self.cols: dict[str, list] = {f.name: [] for f in SHREDDED.fields}
+        self.cols: dict[str, list] = {name: [] for name in _FIELDS}
         self.size = 0
 
-    def add(self, file_name, kind, status, records, oper_no, values, repeated, raw) -> None:
+    def add_file(self, file_name: str, status: str, records: int | None) -> None:
         c = self.cols
-        c["file_name"].append(file_name)
-        c["kind"].append(kind)
-        c["status"].append(status)
-        c["records"].append(records)
-        c["oper_no"].append(oper_no)
-        for name, value in zip(FEED_COLUMNS, values):
-            c[name].append(value)
-        c["repeated"].append(repeated)
-        c["raw"].append(raw)
+        for name in _FIELDS:
+            c[name].append(None)
+        c["file_name"][-1] = file_name
+        c["kind"][-1] = "file"
+        c["status"][-1] = status
+        c["records"][-1] = records
         self.size += 1
 
+    def batch(self) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict(self.cols, schema=_ARROW_SCHEMA)
+
     def frame(self) -> pd.DataFrame:
-        pdf = pd.DataFrame(self.cols)
-        pdf["records"] = pdf["records"].astype("Int64")
-        pdf["oper_no"] = pdf["oper_no"].astype("Int32")
-        pdf["repeated"] = pdf["repeated"].astype("boolean")
-        return pdf
+        return self.batch().to_pandas()
+
+
+_ARROW_SCHEMA = pa.schema(
+    [pa.field(f.name, {"LongType": pa.int64(), "IntegerType": pa.int32(), "BooleanType": pa.bool_()}.get(
+        type(f.dataType).__name__, pa.string())) for f in SHREDDED.fields]
+)
 
 
 def _element_text(elem: ET.Element) -> str | None:
-    text = "".join(elem.itertext()).strip(_WHITE_SPACE)
-    return text or None
+    text = elem.text if len(elem) == 0 else "".join(elem.itertext())
+    if text is None:
+        return None
+    return text.strip(_WHITE_SPACE) or None
+
+
+def _parse(payload: str) -> ET.Element:
+    if payload.startswith("\ufeff"):
+        payload = payload[1:]
+    return ET.fromstring(payload)
 
 
 def shred_document(file_name: str, payload: str | None, rows: _Rows, with_raw: bool) -> None:
     """Append the file row and one row per OPER child of the root of one document."""
     if payload is None:
-        rows.add(file_name, "file", NOT_WELL_FORMED, None, None, (None,) * 6, None, None)
+        rows.add_file(file_name, NOT_WELL_FORMED, None)
         return
     try:
-        root = ET.fromstring(payload.encode("utf-8"))
+        root = _parse(payload)
     except ET.ParseError:
-        rows.add(file_name, "file", NOT_WELL_FORMED, None, None, (None,) * 6, None, None)
+        rows.add_file(file_name, NOT_WELL_FORMED, None)
         return
     if root.tag != ROOT_TAG:
-        rows.add(file_name, "file", WRONG_ROOT, None, None, (None,) * 6, None, None)
+        rows.add_file(file_name, WRONG_ROOT, None)
         return
+    c = rows.cols
+    names, kinds, statuses, records, opers = c["file_name"], c["kind"], c["status"], c["records"], c["oper_no"]
+    value_cols = [c[col] for col in FEED_COLUMNS]
+    repeated_col, raw_col = c["repeated"], c["raw"]
     oper_no = 0
-    for oper in root:
-        if oper.tag != RECORD_TAG:
-            continue
+    for oper in root.iterfind(RECORD_TAG):
         oper_no += 1
-        counts = [0] * 6
-        texts: list[str | None] = [None] * 6
-        for child in oper:
-            i = _ELEMENT_INDEX.get(child.tag)
-            if i is not None:
-                counts[i] += 1
-                texts[i] = _element_text(child)
-        repeated = any(n > 1 for n in counts)
-        if repeated:
-            texts = [t if n == 1 else None for t, n in zip(texts, counts)]
-        raw = None
+        repeated = False
+        for tag, out in zip(FEED_ELEMENTS, value_cols):
+            found = oper.findall(tag)
+            if len(found) == 1:
+                out.append(_element_text(found[0]))
+            else:
+                out.append(None)
+                if found:
+                    repeated = True
+        names.append(file_name)
+        kinds.append("record")
+        statuses.append(OK)
+        records.append(None)
+        opers.append(oper_no)
+        repeated_col.append(repeated)
         if with_raw:
             oper.tail = None
-            raw = ET.tostring(oper, encoding="unicode")
-        rows.add(file_name, "record", OK, None, oper_no, texts, repeated, raw)
-    rows.add(file_name, "file", OK, oper_no, None, (None,) * 6, None, None)
+            raw_col.append(ET.tostring(oper, encoding="unicode"))
+        else:
+            raw_col.append(None)
+    rows.size += oper_no
+    rows.add_file(file_name, OK, oper_no)
 
 
-def _shred_batches(batches: Iterator[pd.DataFrame], with_raw: bool) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
+def _shred_batches(batches: Iterator[pa.RecordBatch], with_raw: bool) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
         rows = _Rows()
-        for name, payload in zip(pdf["file_name"], pdf["payload"]):
+        for name, payload in zip(batch.column("file_name").to_pylist(), batch.column("payload").to_pylist()):
             shred_document(name, payload, rows, with_raw)
             if rows.size >= _FLUSH_ROWS:
-                yield rows.frame()
+                yield rows.batch()
                 rows = _Rows()
         if rows.size:
-            yield rows.frame()
+            yield rows.batch()
 
 
 def shred(files: DataFrame, with_raw: bool = False) -> DataFrame:
@@ -135,10 +160,11 @@ def shred(files: DataFrame, with_raw: bool = False) -> DataFrame:
     and, for good files, the number of OPER records. Record rows (kind
     'record') give oper_no, the six element texts -- unescaped, trimmed, null
     when missing, empty or repeated -- and whether any element was repeated.
-    ``raw`` holds the record's XML text when ``with_raw`` is set.
+    ``raw`` holds the record's XML text when ``with_raw`` is set. The parse
+    runs in Arrow batches inside the tasks (``mapInArrow``).
     """
     ship_package(files.sparkSession)
-    return files.select("file_name", "payload").mapInPandas(
+    return files.select("file_name", "payload").mapInArrow(
         lambda it: _shred_batches(it, with_raw), schema=SHREDDED,
     )
 

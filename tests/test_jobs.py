@@ -209,9 +209,9 @@ def test_plans_push_filters_and_avoid_slow_paths(spark, small):
     scan = ledger.active_card_rows(spark, small)
     plan = _plan(scan)
     assert "PushedFilters: [IsNotNull(card_num), IsNotNull(date_of), IsNotNull(d), EqualTo(card_num" in plan
-    report = _plan(reconciliation.reconcile(spark, small))
+    report = _plan(reconciliation.unmatched_operations(spark, small))
     assert "BroadcastNestedLoopJoin" not in report and "CartesianProduct" not in report
-    assert "BatchEvalPython" not in report
-    assert "MapInPandas" in report
+    assert "BatchEvalPython" not in report and "ArrowEvalPython" not in report
+    assert "MapInArrow" in report
     window = _plan(reconciliation.reconcile_window(spark, small))
     assert "GreaterThanOrEqual(date_of" in window

@@ -213,5 +213,5 @@ def test_plans_push_filters_and_avoid_slow_paths(spark, small):
     assert "BroadcastNestedLoopJoin" not in report and "CartesianProduct" not in report
     assert "BatchEvalPython" not in report and "ArrowEvalPython" not in report
     assert "MapInArrow" in report
-    window = _plan(reconciliation.reconcile_window(spark, small))
-    assert "GreaterThanOrEqual(date_of" in window
+    window = _plan(ledger.ledger_scan(spark, small, *reconciliation.DEFAULT_WINDOW))
+    assert "GreaterThanOrEqual(date_of" in window and "LessThanOrEqual(date_of" in window

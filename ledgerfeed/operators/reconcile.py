@@ -121,15 +121,37 @@ def with_message_multiplicity(unmatched: DataFrame, messages: DataFrame) -> Data
     ).drop("_messages")
 
 
-def report_rows(unmatched: DataFrame, messages: DataFrame) -> DataFrame:
-    """Each unmatched operation repeated once per export message with its doc_no (once if none).
+# Report rows are generated in chunks of at most this many copies of one operation.
+REPEAT_CHUNK = 4096
+
 
-    Messages are counted per doc_no before the join, so a document with many
-    messages is one join row, and the repeat happens locally after the join.
+def report_chunks(unmatched: DataFrame, messages: DataFrame, chunk: int = REPEAT_CHUNK) -> DataFrame:
+    """Unmatched operations as chunks of their report rows: (operation, ``_chunk``, ``_len``).
+
+    An operation appears once per export message with its doc_no (once if
+    none). Messages are counted per doc_no before the join, so a document
+    with many messages is one join row; its copies are then described by
+    chunks of at most ``chunk`` rows, which later stages can spread over
+    tasks instead of generating every copy in one task.
     """
     rep = with_message_multiplicity(unmatched, messages)
-    return rep.select(*OPERATION_COLUMNS, F.explode(F.array_repeat(F.lit(0), F.col("_times").cast("int"))).alias("_r")
-                      ).drop("_r")
+    chunks = F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col("_times") / F.lit(chunk)).cast("bigint") - 1)
+    return rep.select(*OPERATION_COLUMNS, "_times", F.explode(chunks).alias("_chunk")).select(
+        *OPERATION_COLUMNS, "_chunk",
+        F.least(F.lit(chunk).cast("bigint"), F.col("_times") - F.col("_chunk") * chunk).alias("_len"),
+    )
+
+
+def expand_chunks(chunks: DataFrame) -> DataFrame:
+    """One row per report row of each chunk (narrow: keeps the chunks' partitioning and order)."""
+    return chunks.select(
+        *OPERATION_COLUMNS, F.explode(F.array_repeat(F.lit(0), F.col("_len").cast("int"))).alias("_r"),
+    ).drop("_r")
+
+
+def report_rows(unmatched: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each unmatched operation repeated once per export message with its doc_no (once if none)."""
+    return expand_chunks(report_chunks(unmatched, messages))
 
 
 def report_order(df: DataFrame) -> list[Column]:
@@ -139,12 +161,13 @@ def report_order(df: DataFrame) -> list[Column]:
 def reconcile(ops: DataFrame, ledger: DataFrame, messages: DataFrame, fare_type: str = FARE_TRAN_TYPE) -> DataFrame:
     """The reconciliation report, sorted ascending on its seven columns with nulls last.
 
-    The report rows are checkpointed before the sort: a global sort samples
-    its input in a separate pass, and without the checkpoint that pass
-    would parse the feeds again.
+    Chunks of report rows are checkpointed, range-sorted with the chunk index
+    as the last key (so the copies of one operation can fall into several
+    partitions), and expanded after the sort, which keeps the order. The
+    checkpoint also spares the sort's sampling pass a second parse of the feeds.
     """
-    rows = cut_lineage(report_rows(unmatched_operations(ops, ledger, fare_type), messages))
-    return rows.orderBy(*report_order(rows))
+    chunks = cut_lineage(report_chunks(unmatched_operations(ops, ledger, fare_type), messages))
+    return expand_chunks(chunks.orderBy(*report_order(chunks), F.col("_chunk")))
 
 
 def reconcile_summary(ops: DataFrame, ledger: DataFrame, messages: DataFrame,
@@ -158,43 +181,61 @@ def reconcile_summary(ops: DataFrame, ledger: DataFrame, messages: DataFrame,
 
 
 def message_join(unmatched: DataFrame, messages: DataFrame) -> DataFrame:
-    """Unmatched operations paired with each message sharing their doc_no (null msg_id when none)."""
+    """Unmatched operations paired with each message sharing their doc_no (null msg_id when none).
+
+    Written as an inner join plus an anti join rather than a left outer
+    join: adaptive execution can split a skewed document on either side of
+    an inner join, but only on the left side of an outer one, and a document
+    with very many messages sits on the message side. The unmatched rows
+    are checkpointed so the two joins do not parse the feeds twice.
+    """
+    ops = cut_lineage(unmatched.select(*OPERATION_COLUMNS))
     side = messages.where(F.col("doc_no").isNotNull()).select(F.col("doc_no").alias("_doc"), "msg_id")
-    return unmatched.join(side, unmatched["doc_no"] == side["_doc"], "left").select(*OPERATION_COLUMNS, "msg_id")
+    paired = ops.join(side, ops["doc_no"] == side["_doc"], "inner").select(*OPERATION_COLUMNS, "msg_id")
+    docs = side.select("_doc").distinct()
+    alone = ops.join(docs, ops["doc_no"] == docs["_doc"], "left_anti").select(
+        *OPERATION_COLUMNS, F.lit(None).cast("bigint").alias("msg_id"),
+    )
+    return paired.unionByName(alone)
 
 
-def with_positions(sorted_df: DataFrame, order: list[Column], pos_col: str = "pos") -> DataFrame:
-    """Add a 1-based position in ``order`` without pulling rows into one partition.
+def with_positions(chunks: DataFrame, order: list[Column], pos_col: str = "pos") -> DataFrame:
+    """Expand report chunks in ``order`` with a 1-based position, without a single-partition window.
 
-    The rows are range-partitioned and sorted, then cut from their lineage
-    with a reliable checkpoint so both passes below see the same partitions.
-    Per-partition row counts (one row per partition, a proven small size) are
-    turned into offsets and broadcast; each row's position is its partition's
-    offset plus its index inside the partition.
+    The chunks are range-partitioned and sorted, then checkpointed so every
+    pass below sees the same partitions. Per-partition row totals (one row
+    per partition, a proven small size) become broadcast offsets; inside a
+    partition a running sum of chunk lengths gives each chunk's first
+    position, and the chunk expands to consecutive positions.
     """
     ordered = cut_lineage(
-        sorted_df.orderBy(*order)
+        chunks.orderBy(*order, F.col("_chunk"))
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
     )
-    counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
+    totals = ordered.groupBy("_pid").agg(F.sum("_len").alias("_n"))
+    offsets = totals.select(
         "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna(0, subset=["_off"])
-    positioned = ordered.join(F.broadcast(offsets), "_pid").withColumn(
-        pos_col,
-        (F.col("_off") + (F.col("_mono") - F.shiftleft(F.col("_pid").cast("bigint"), 33)) + 1).cast("bigint"),
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0),
+        ).alias("_off"),
+    )
+    in_part = Window.partitionBy("_pid").orderBy("_mono").rowsBetween(Window.unboundedPreceding, -1)
+    based = ordered.withColumn("_before", F.coalesce(F.sum("_len").over(in_part), F.lit(0)))
+    based = based.join(F.broadcast(offsets), "_pid")
+    expanded = based.select(
+        *OPERATION_COLUMNS,
+        (F.col("_off") + F.col("_before")).alias("_base"),
+        F.posexplode(F.array_repeat(F.lit(0), F.col("_len").cast("int"))).alias("_i", "_r"),
     )
-    return positioned.drop("_pid", "_mono", "_off")
+    return expanded.select((F.col("_base") + F.col("_i") + 1).cast("bigint").alias(pos_col), *OPERATION_COLUMNS)
 
 
 def reconcile_sorted(ops: DataFrame, ledger: DataFrame, messages: DataFrame,
                      fare_type: str = FARE_TRAN_TYPE) -> DataFrame:
     """The report rows with ``pos``, their 1-based position in report order."""
-    rows = cut_lineage(report_rows(unmatched_operations(ops, ledger, fare_type), messages))
-    positioned = with_positions(rows, report_order(rows))
-    return positioned.select("pos", *OPERATION_COLUMNS)
+    chunks = cut_lineage(report_chunks(unmatched_operations(ops, ledger, fare_type), messages))
+    return with_positions(chunks, report_order(chunks))
 
 
 def reconcile_window(ops: DataFrame, ledger: DataFrame, messages: DataFrame, start, end,

@@ -105,3 +105,26 @@ def test_amount_mismatch_and_reverse_direction(spark):
     mism = rec.amount_mismatches(ops, ledger).collect()
     assert sorted((r.id, r.diff) for r in mism) == [(1, Decimal("-1.00")), (2, None)]
     assert [r.id for r in rec.ledger_not_in_feeds(ops, ledger).collect()] == [3]
+
+
+def test_document_with_many_messages_is_split_into_chunks(spark):
+    ops, ledger = _ops(spark), _ledger(spark)
+    many = spark.createDataFrame(
+        [(i, "98", T0, T0, Decimal("19.00"), FARE, "C1", "M") for i in range(9000)], MESSAGES,
+    )
+    chunks = rec.report_chunks(rec.unmatched_operations(ops, ledger), many).where("doc_no = '98'").collect()
+    assert sorted(r._len for r in chunks) == [808, 4096, 4096]
+    report = rec.reconcile(ops, ledger, many).collect()
+    assert len(report) == 9004
+    assert [r.doc_no for r in report[:3]] == ["5_10", "6", "7"] and report[-1].doc_no is None
+    positioned = rec.reconcile_sorted(ops, ledger, many).collect()
+    assert sorted(r.pos for r in positioned) == list(range(1, 9005))
+    by_pos = {r.pos: r.doc_no for r in positioned}
+    assert by_pos[1] == "5_10" and by_pos[4] == "98" and by_pos[9003] == "98" and by_pos[9004] is None
+
+
+def test_message_join_pairs_each_message(spark):
+    ops, ledger, msgs = _ops(spark), _ledger(spark), _messages(spark)
+    got = sorted((r.doc_no or "", r.msg_id or 0) for r in rec.message_join(rec.unmatched_operations(ops, ledger),
+                                                                           msgs).collect())
+    assert got == [("", 0), ("5_10", 0), ("6", 0), ("7", 0), ("98", 1), ("98", 2)]

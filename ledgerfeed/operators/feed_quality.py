@@ -25,6 +25,23 @@ def redelivered_files(feeds: DataFrame) -> DataFrame:
     return deliveries(feeds).where(F.col("deliveries") > 1)
 
 
+def export_lag(feeds: DataFrame) -> DataFrame:
+    """Per delivered file: cut-off, export time and first arrival from its name, and the delays between them."""
+    per_file = deliveries(feeds)
+    return per_file.select(
+        "file_name",
+        naming.name_business_day("file_name").alias("business_day"),
+        naming.name_cutoff("file_name").alias("cutoff"),
+        naming.name_exported_at("file_name").alias("exported_at"),
+        F.col("first_received").alias("received_at"),
+        "deliveries",
+    ).select(
+        "*",
+        F.timestamp_diff("SECOND", F.col("cutoff"), F.col("exported_at")).alias("export_delay_seconds"),
+        F.timestamp_diff("SECOND", F.col("exported_at"), F.col("received_at")).alias("delivery_delay_seconds"),
+    )
+
+
 def file_manifest(feeds: DataFrame, shredded: DataFrame) -> DataFrame:
     """One row per distinct file: name fields, arrivals, and whether and how many records it reads."""
     files = feed_src.file_rows(shredded).select(

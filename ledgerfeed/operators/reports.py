@@ -130,6 +130,18 @@ def sl_fare_deviations(ops: DataFrame, wallets: DataFrame, fare: float = 19.0,
     return fares.join(sl, fares["debit_wallet_no"] == sl["_w"]).select(*OPERATION_COLUMNS, "series")
 
 
+def fare_revenue_by_series(ops: DataFrame, wallets: DataFrame, fare_type: str = FARE_TRAN_TYPE) -> DataFrame:
+    """Fare payments per month and card series (trimmed, upper-cased; null when the card has no wallet)."""
+    fares = ops.where(
+        (F.col("tran_type") == F.lit(fare_type)) & F.col("value_date").isNotNull() & F.col("credit_value").isNotNull()
+    )
+    series = wallets.select(F.col("wallet_no").alias("_w"), F.upper(trim_space("series")).alias("series"))
+    joined = fares.join(series, fares["debit_wallet_no"] == series["_w"], "left")
+    return joined.groupBy(F.trunc(F.to_date("value_date"), "month").alias("op_month"), "series").agg(
+        F.count(F.lit(1)).alias("fares"), _total().alias("total"),
+    )
+
+
 def repeated_messages(messages: DataFrame) -> DataFrame:
     """Document numbers with more than one export message."""
     return (

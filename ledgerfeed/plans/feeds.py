@@ -51,6 +51,11 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return fq.redelivered_files(tables.feeds(spark, data_dir))
 
 
+def feed_export_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: delay from cut-off to export and from export to first arrival (names only)."""
+    return fq.export_lag(tables.feeds(spark, data_dir))
+
+
 def feed_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = tables.feeds(spark, data_dir)
     return fq.file_manifest(feeds, feed_src.shred_feeds(feeds))
@@ -214,3 +219,11 @@ SELECT CAST(value_date AS DATE) AS op_day,
          AS file_name,
        count(*) AS row_count
 FROM typed_operations GROUP BY 1, 2""")
+
+FEED_EXPORT_LAG_SQL = with_ctes(FILE_NAME_FIELDS_CTE, """
+SELECT n.file_name, CAST(n.cutoff AS DATE) AS business_day, n.cutoff, n.exported_at, d.received_at, d.deliveries,
+       date_diff('second', n.cutoff, n.exported_at) AS export_delay_seconds,
+       date_diff('second', n.exported_at, d.received_at) AS delivery_delay_seconds
+FROM file_fields n
+JOIN (SELECT file_name, min(received_at) AS received_at, count(*) AS deliveries
+      FROM ophist_feeds GROUP BY file_name) d USING (file_name)""")

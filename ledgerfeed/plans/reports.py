@@ -43,6 +43,11 @@ def sl_fare_deviations(spark: SparkSession, data_dir: str, fare: float = SL_FARE
     return rep.sl_fare_deviations(typed_operations(spark, data_dir), tables.wallets(spark, data_dir), fare)
 
 
+def fare_revenue_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare count and amount per month and card series, to check the SL fare policy."""
+    return rep.fare_revenue_by_series(typed_operations(spark, data_dir), tables.wallets(spark, data_dir))
+
+
 def repeated_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.repeated_messages(tables.messages(spark, data_dir))
 
@@ -177,3 +182,11 @@ reach(src, dst) AS (
 )
 SELECT src AS holder_id, min(dst) AS group_id, count(DISTINCT dst) AS group_size
 FROM reach GROUP BY src HAVING count(DISTINCT dst) >= 2"""
+
+FARE_REVENUE_BY_SERIES_SQL = with_ctes(TYPED_OPERATIONS_CTE, f"""
+SELECT CAST(date_trunc('month', o.value_date) AS DATE) AS op_month,
+       upper(regexp_replace(w.series, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g')) AS series,
+       count(*) AS fares, CAST(sum(o.credit_value) AS DECIMAL(38,2)) AS total
+FROM typed_operations o LEFT JOIN wallets w ON w.wallet_no = o.debit_wallet_no
+WHERE o.tran_type = '{FARE_TRAN_TYPE}' AND o.value_date IS NOT NULL AND o.credit_value IS NOT NULL
+GROUP BY 1, 2""")

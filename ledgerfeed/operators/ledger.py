@@ -121,8 +121,11 @@ def apply_requests(ledger: DataFrame, requests: DataFrame) -> tuple[DataFrame, D
     selections = request_selections(ledger, requests)
     new_ledger = flag_ids(ledger, selections)
     pairs = selections.distinct()
-    changing = ledger.where(F.col("d").isNull() | (F.col("d") != 1)).groupBy("id").agg(
-        F.count(F.lit(1)).alias("_rows")
+    chosen = pairs.select("id").distinct()
+    changing = (
+        ledger.where(F.col("d").isNull() | (F.col("d") != 1))
+        .join(chosen, "id", "left_semi")
+        .groupBy("id").agg(F.count(F.lit(1)).alias("_rows"))
     )
     per_request = pairs.join(changing, "id", "left").groupBy("request_id").agg(
         F.count(F.lit(1)).alias("selected_ids"),

@@ -27,12 +27,12 @@ def _element(tag: str) -> tuple[str, str]:
     return count, value
 
 
-def _raw_records_select() -> str:
+def _raw_records_select() -> tuple[list[str], list[str]]:
     counts, values = [], []
     for tag, col in zip(FEED_ELEMENTS, FEED_COLUMNS):
         n, v = _element(tag)
         counts.append(f"{n} AS n_{col}")
-        values.append(f"CASE WHEN n_{col} = 1 THEN {v.replace('block', 'block')} END AS {col}")
+        values.append(f"CASE WHEN n_{col} = 1 THEN {v} END AS {col}")
     return counts, values
 
 

@@ -215,3 +215,25 @@ def test_plans_push_filters_and_avoid_slow_paths(spark, small):
     assert "MapInArrow" in report
     window = _plan(ledger.ledger_scan(spark, small, *reconciliation.DEFAULT_WINDOW))
     assert "GreaterThanOrEqual(date_of" in window and "LessThanOrEqual(date_of" in window
+
+
+def test_folder_scan_reports_unreadable_files(spark, scratch):
+    from ledgerfeed.sources import xml_files
+
+    folder = os.path.join(scratch, "mixed")
+    os.makedirs(folder)
+    # Made-up documents for the test: one good, one cut short, one with another root.
+    docs = {
+        "good.xml": "<LIST><OPER><DOCNO>1</DOCNO></OPER></LIST>",
+        "cut.xml": "<LIST><OPER><DOCNO>2</DOCNO></OPER>",
+        "other.xml": "<LST><OPER><DOCNO>3</DOCNO></OPER></LST>",
+    }
+    for name, text in docs.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    report = os.path.join(scratch, "report")
+    ops = xml_files.read_feed_folder(spark, folder, report_path=report).collect()
+    assert [(r.file_name, r.doc_no) for r in ops] == [("good.xml", "1")]
+    assert sorted(tuple(r) for r in spark.read.parquet(report).collect()) == [
+        ("cut.xml", "not_well_formed"), ("other.xml", "wrong_root"),
+    ]

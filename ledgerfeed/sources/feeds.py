@@ -90,54 +90,98 @@ def _element_text(elem: ET.Element) -> str | None:
     return text.strip(_WHITE_SPACE) or None
 
 
-def _parse(payload: str) -> ET.Element:
-    if payload.startswith("\ufeff"):
-        payload = payload[1:]
-    return ET.fromstring(payload)
+# Documents longer than this (in characters) are parsed incrementally, one record at a time.
+WHOLE_PARSE_LIMIT = 64 << 20
+_FEED_CHUNK = 1 << 20
 
 
-def shred_document(file_name: str, payload: str | None, rows: _Rows, with_raw: bool) -> None:
-    """Append the file row and one row per OPER child of the root of one document."""
+def _strip_bom(payload: str) -> str:
+    return payload[1:] if payload.startswith("\ufeff") else payload
+
+
+def _record(oper: ET.Element, with_raw: bool) -> tuple[list[str | None], bool, str | None]:
+    """The six element texts of one OPER (null when missing, empty or repeated), the repeat flag, raw XML."""
+    values: list[str | None] = []
+    repeated = False
+    for tag in FEED_ELEMENTS:
+        found = oper.findall(tag)
+        if len(found) == 1:
+            values.append(_element_text(found[0]))
+        else:
+            values.append(None)
+            if found:
+                repeated = True
+    raw = None
+    if with_raw:
+        oper.tail = None
+        raw = ET.tostring(oper, encoding="unicode")
+    return values, repeated, raw
+
+
+def _records_whole(payload: str, with_raw: bool):
+    root = ET.fromstring(payload)
+    if root.tag != ROOT_TAG:
+        return WRONG_ROOT, []
+    return OK, [_record(oper, with_raw) for oper in root.iterfind(RECORD_TAG)]
+
+
+def _records_incremental(payload: str, with_raw: bool):
+    """Pull-parse a large document; each record is extracted and dropped as soon as it ends."""
+    parser = ET.XMLPullParser(events=("start", "end"))
+    depth, root, wrong = 0, None, False
+    out = []
+    for i in range(0, len(payload), _FEED_CHUNK):
+        parser.feed(payload[i:i + _FEED_CHUNK])
+        for event, elem in parser.read_events():
+            if event == "start":
+                depth += 1
+                if depth == 1:
+                    root, wrong = elem, elem.tag != ROOT_TAG
+                continue
+            if depth == 2:
+                if not wrong and elem.tag == RECORD_TAG:
+                    out.append(_record(elem, with_raw))
+                root.remove(elem)
+            depth -= 1
+    parser.close()
+    return (WRONG_ROOT, []) if wrong else (OK, out)
+
+
+def shred_document(file_name: str, payload: str | None, rows: _Rows, with_raw: bool,
+                   whole_limit: int = WHOLE_PARSE_LIMIT) -> None:
+    """Append the file row and one row per OPER child of the root of one document.
+
+    A file is skipped whole when it is not well-formed or its root is not
+    LIST; records are only appended once the whole document has parsed.
+    """
     if payload is None:
         rows.add_file(file_name, NOT_WELL_FORMED, None)
         return
+    doc = _strip_bom(payload)
     try:
-        root = _parse(payload)
+        status, found = (_records_whole if len(doc) <= whole_limit else _records_incremental)(doc, with_raw)
     except ET.ParseError:
         rows.add_file(file_name, NOT_WELL_FORMED, None)
         return
-    if root.tag != ROOT_TAG:
-        rows.add_file(file_name, WRONG_ROOT, None)
+    if status != OK:
+        rows.add_file(file_name, status, None)
         return
     c = rows.cols
     names, kinds, statuses, records, opers = c["file_name"], c["kind"], c["status"], c["records"], c["oper_no"]
     value_cols = [c[col] for col in FEED_COLUMNS]
     repeated_col, raw_col = c["repeated"], c["raw"]
-    oper_no = 0
-    for oper in root.iterfind(RECORD_TAG):
-        oper_no += 1
-        repeated = False
-        for tag, out in zip(FEED_ELEMENTS, value_cols):
-            found = oper.findall(tag)
-            if len(found) == 1:
-                out.append(_element_text(found[0]))
-            else:
-                out.append(None)
-                if found:
-                    repeated = True
+    for oper_no, (values, repeated, raw) in enumerate(found, 1):
+        for out, value in zip(value_cols, values):
+            out.append(value)
         names.append(file_name)
         kinds.append("record")
         statuses.append(OK)
         records.append(None)
         opers.append(oper_no)
         repeated_col.append(repeated)
-        if with_raw:
-            oper.tail = None
-            raw_col.append(ET.tostring(oper, encoding="unicode"))
-        else:
-            raw_col.append(None)
-    rows.size += oper_no
-    rows.add_file(file_name, OK, oper_no)
+        raw_col.append(raw)
+    rows.size += len(found)
+    rows.add_file(file_name, OK, len(found))
 
 
 def _shred_batches(batches: Iterator[pa.RecordBatch], with_raw: bool) -> Iterator[pa.RecordBatch]:

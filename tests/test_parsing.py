@@ -110,3 +110,18 @@ def test_export_file_name_of_run(spark):
     assert feed_file_name("03_ophist", cutoff) == "03_ophist_transport_14082017_235959.xml"
     got = spark.range(1).select(naming.export_file_name("01_client", F.lit(cutoff).cast("timestamp_ntz"))).first()[0]
     assert got == "01_client_transport_14082017_235959.xml"
+
+
+def test_incremental_parse_gives_the_same_rows(spark):
+    import pandas as pd
+
+    from ledgerfeed.sources import tables
+    from tests.conftest import data_dir
+
+    docs = tables.feeds(spark, data_dir("odd")).select("file_name", "payload").dropDuplicates(["file_name"]).collect()
+    whole, pieces = feed_src._Rows(), feed_src._Rows()
+    for r in docs:
+        feed_src.shred_document(r.file_name, r.payload, whole, with_raw=True)
+        feed_src.shred_document(r.file_name, r.payload, pieces, with_raw=True, whole_limit=0)
+    pd.testing.assert_frame_equal(whole.frame(), pieces.frame())
+    assert set(whole.frame()["status"]) == {"ok", "not_well_formed", "wrong_root"}

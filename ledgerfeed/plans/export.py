@@ -19,6 +19,7 @@ from ledgerfeed.operators import export as exp
 from ledgerfeed.session import cut_lineage, new_run_dir
 from ledgerfeed.sources import feeds as feed_src
 from ledgerfeed.sources import tables, xml_files
+from ledgerfeed.sources.writes import clustered_for_write
 
 # Default run: the export of 15 August 2017, whose cut-off is 14 August 23:59:59.
 DEFAULT_RUN_DAY = "2017-08-15"
@@ -128,7 +129,9 @@ def export_history_backfill(spark: SparkSession, data_dir: str, out_dir: str | N
     records read back from the written feeds.
     """
     out = out_dir or new_run_dir(spark, "export-history")
-    recs = exp.feed_elements(exp.operation_records(tables.messages(spark, data_dir)))
+    recs = clustered_for_write(
+        exp.feed_elements(exp.operation_records(tables.messages(spark, data_dir))), "file_name", "DOCNO",
+    )
     (
         recs.write.format("xml").option("rootTag", xml_files.ROOT_TAG).option("rowTag", OPHIST_ROW)
         .option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("file_name").save(out)

@@ -17,9 +17,10 @@ from ledgerfeed.plans.feed_sql import (
     FILE_NAME_FIELDS_CTE, SHREDDED_FEEDS_SQL, TIME_PATTERN_SQL, TYPED_OPERATIONS_CTE, with_ctes,
 )
 from ledgerfeed.schemas import FARE_TRAN_TYPE, OPERATION_COLUMNS
-from ledgerfeed.session import new_run_dir
+from ledgerfeed.session import cut_lineage, new_run_dir
 from ledgerfeed.sources import feeds as feed_src
 from ledgerfeed.sources import tables, xml_files
+from ledgerfeed.sources.writes import clustered_for_write
 
 # Wallet of the default wallet lookup.
 DEFAULT_LOOKUP_WALLET = "MN000001"
@@ -97,10 +98,12 @@ def feed_partitions(spark: SparkSession, data_dir: str, out_dir: str | None = No
     back from what was written.
     """
     out = out_dir or new_run_dir(spark, "feed-partitions")
-    ops = typed_operations(spark, data_dir).withColumn("feed_file", naming.daily_file_name(F.to_date("value_date")))
+    ops = cut_lineage(typed_operations(spark, data_dir)).withColumn(
+        "feed_file", naming.daily_file_name(F.to_date("value_date")),
+    )
     recs = xml_files.operation_records(ops).select("feed_file", "file_name", "DOCNO", "VALUEDATE", "CREDITVALUE",
                                                    "TRANTYPE", "DEBITWALLETNO", "CREDITWALLETNO")
-    xml_files.write_xml(recs, out, partition_by=["feed_file"])
+    xml_files.write_xml(clustered_for_write(recs, "feed_file", "DOCNO", "file_name"), out, partition_by=["feed_file"])
     written = xml_files.read_feed_partitions(spark, out, "feed_file")
     return written.groupBy(
         F.to_date("value_date").alias("op_day"), F.col("file_name"),

@@ -77,14 +77,18 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of the application.
 
-    Operators that run Python inside tasks (``mapInPandas``) need the package
-    on the executors. It is zipped once per application on the driver and
+    Operators that run Python inside tasks (``mapInArrow``) need the package
+    on the executors. When it was not deployed with the application
+    (``--py-files``), it is zipped once per application on the driver and
     handed to ``addPyFile``, which serves it to every executor.
     """
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _SHIPPED:
         return
+    if "ledgerfeed" in (sc.getConf().get("spark.submit.pyFiles", "") or ""):
+        _SHIPPED.add(key)
+        return
     import shutil
 
     import ledgerfeed

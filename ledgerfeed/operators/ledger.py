@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerfeed.functions.parsing import parse_day, trim_space
 from ledgerfeed.schemas import TOTAL
+from ledgerfeed.session import cut_lineage
 
 LEDGER_COLUMNS = ("id", "date_of", "card_num", "d", "amount", "loaded_at")
 
@@ -116,9 +117,10 @@ def apply_requests(ledger: DataFrame, requests: DataFrame) -> tuple[DataFrame, D
     Returns the new ledger (ids selected by any request get d = 1), the
     per-request counts (selected ids and ledger rows newly flagged, judged on
     the input ledger) and the requests that select nothing because their
-    dates do not parse or are reversed.
+    dates do not parse or are reversed. The (request, id) selections are
+    checkpointed once, since all three results use them.
     """
-    selections = request_selections(ledger, requests)
+    selections = cut_lineage(request_selections(ledger, requests))
     new_ledger = flag_ids(ledger, selections)
     pairs = selections.distinct()
     chosen = pairs.select("id").distinct()

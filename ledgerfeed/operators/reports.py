@@ -142,6 +142,39 @@ def fare_revenue_by_series(ops: DataFrame, wallets: DataFrame, fare_type: str =
     )
 
 
+def card_reissue_chains(ops: DataFrame, ledger: DataFrame, wallets: DataFrame,
+                        fare_type: str = FARE_TRAN_TYPE) -> DataFrame:
+    """For reissued cards (wallet_no differs from card_num): activity under the old and the new number.
+
+    Ledger rows and operations are counted per card number first (map-side),
+    so the joins with the wallets see one row per number.
+    """
+    reissued = wallets.where(F.col("wallet_no") != F.col("card_num")).select("wallet_no", "card_num")
+    per_card = ledger.where(F.col("card_num").isNotNull()).groupBy(F.col("card_num").alias("_card")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.max("date_of").alias("_last"),
+    )
+    per_side = (
+        ops.select(card_key("tran_type", "debit_wallet_no", "credit_wallet_no", fare_type).alias("_card"))
+        .where(F.col("_card").isNotNull()).groupBy("_card").agg(F.count(F.lit(1)).alias("_ops"))
+    )
+    old = per_card.select(F.col("_card").alias("_old"), F.col("_rows").alias("old_ledger_rows"),
+                          F.col("_last").alias("last_old_ledger_date"))
+    new = per_card.select(F.col("_card").alias("_new"), F.col("_rows").alias("new_ledger_rows"))
+    joined = (
+        reissued.join(old, reissued["wallet_no"] == old["_old"], "left")
+        .join(new, reissued["card_num"] == new["_new"], "left")
+        .join(per_side, reissued["wallet_no"] == per_side["_card"], "left")
+    )
+    zero = F.lit(0).cast("bigint")
+    return joined.select(
+        "wallet_no", "card_num",
+        F.coalesce("old_ledger_rows", zero).alias("old_ledger_rows"),
+        F.coalesce("new_ledger_rows", zero).alias("new_ledger_rows"),
+        F.coalesce("_ops", zero).alias("feed_operations"),
+        "last_old_ledger_date",
+    )
+
+
 def repeated_messages(messages: DataFrame) -> DataFrame:
     """Document numbers with more than one export message."""
     return (

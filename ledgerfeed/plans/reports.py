@@ -48,6 +48,13 @@ def fare_revenue_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.fare_revenue_by_series(typed_operations(spark, data_dir), tables.wallets(spark, data_dir))
 
 
+def card_reissue_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reissued cards: ledger rows still under the old number, under the new one, and feed operations naming the old."""
+    return rep.card_reissue_chains(
+        typed_operations(spark, data_dir), tables.ledger(spark, data_dir), tables.wallets(spark, data_dir),
+    )
+
+
 def repeated_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.repeated_messages(tables.messages(spark, data_dir))
 
@@ -190,3 +197,13 @@ SELECT CAST(date_trunc('month', o.value_date) AS DATE) AS op_month,
 FROM typed_operations o LEFT JOIN wallets w ON w.wallet_no = o.debit_wallet_no
 WHERE o.tran_type = '{FARE_TRAN_TYPE}' AND o.value_date IS NOT NULL AND o.credit_value IS NOT NULL
 GROUP BY 1, 2""")
+
+CARD_REISSUE_CHAINS_SQL = with_ctes(TYPED_OPERATIONS_CTE, f"""
+SELECT w.wallet_no, w.card_num,
+       (SELECT count(*) FROM card_ledger l WHERE l.card_num = w.wallet_no) AS old_ledger_rows,
+       (SELECT count(*) FROM card_ledger l WHERE l.card_num = w.card_num) AS new_ledger_rows,
+       (SELECT count(*) FROM typed_operations o
+         WHERE CASE WHEN o.tran_type = '{FARE_TRAN_TYPE}' THEN o.debit_wallet_no ELSE o.credit_wallet_no END
+               = w.wallet_no) AS feed_operations,
+       (SELECT max(date_of) FROM card_ledger l WHERE l.card_num = w.wallet_no) AS last_old_ledger_date
+FROM wallets w WHERE w.wallet_no <> w.card_num""")

@@ -29,6 +29,8 @@ def build_session(app_name: str = "ledgerfeed", master: str | None = None, **con
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Batches of feed documents sent to the parser are cut at this size, not only by row count.
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(256 << 20),
     }
     defaults.update(conf)
     for key, value in defaults.items():

@@ -175,6 +175,36 @@ def card_reissue_chains(ops: DataFrame, ledger: DataFrame, wallets: DataFrame,
     )
 
 
+def wallet_dormancy(ops: DataFrame, ledger: DataFrame, wallets: DataFrame, cutoff: str,
+                    idle_days: int = 30) -> DataFrame:
+    """Wallets open at ``cutoff`` with no feed operation or ledger row in the ``idle_days`` before it.
+
+    Last activity up to the cut-off is aggregated per wallet (either side of
+    an operation) and per ledger card first, so the joins with the open
+    wallets see one row per number. days_idle counts from the later of the
+    two to the cut-off's day; it is null for a wallet with no activity.
+    """
+    k = F.lit(cutoff).cast("timestamp_ntz")
+    since = k - F.make_dt_interval(F.lit(idle_days))
+    open_ = wallets.where((F.col("created_at") <= k) & (F.col("closed_at").isNull() | (F.col("closed_at") > k)))
+    sides = ops.where(F.col("value_date") <= k).select(
+        "value_date", F.explode(F.array("credit_wallet_no", "debit_wallet_no")).alias("_w"),
+    ).where(F.col("_w").isNotNull())
+    last_op = sides.groupBy("_w").agg(F.max("value_date").alias("last_operation"))
+    last_row = ledger.where((F.col("date_of") <= k) & F.col("card_num").isNotNull()).groupBy(
+        F.col("card_num").alias("_c"),
+    ).agg(F.max("date_of").alias("last_ledger_row"))
+    joined = open_.join(last_op, open_["wallet_no"] == last_op["_w"], "left").join(
+        last_row, open_["card_num"] == last_row["_c"], "left",
+    )
+    latest = F.greatest("last_operation", "last_ledger_row")
+    idle = joined.where(latest.isNull() | (latest <= since))
+    return idle.select(
+        "wallet_no", "card_num", "last_operation", "last_ledger_row",
+        F.datediff(F.to_date(k), F.to_date(latest)).alias("days_idle"),
+    )
+
+
 def repeated_messages(messages: DataFrame) -> DataFrame:
     """Document numbers with more than one export message."""
     return (

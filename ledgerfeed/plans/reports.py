@@ -14,6 +14,10 @@ from ledgerfeed.sources import tables
 # SL-series fare charged per trip.
 SL_FARE = 19.0
 
+# Default cut-off of the dormancy report: the end of the data, 31 August 2017.
+DORMANCY_CUTOFF = "2017-08-31 23:59:59"
+DORMANCY_DAYS = 7
+
 
 def wallet_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.wallet_turnover(typed_operations(spark, data_dir))
@@ -55,6 +59,15 @@ def card_reissue_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def wallet_dormancy(spark: SparkSession, data_dir: str, cutoff: str = DORMANCY_CUTOFF,
+                    idle_days: int = DORMANCY_DAYS) -> DataFrame:
+    """Open wallets with no operation or ledger row in the ``idle_days`` before the cut-off."""
+    return rep.wallet_dormancy(
+        typed_operations(spark, data_dir), tables.ledger(spark, data_dir), tables.wallets(spark, data_dir),
+        cutoff, idle_days,
+    )
+
+
 def repeated_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.repeated_messages(tables.messages(spark, data_dir))
 
@@ -207,3 +220,26 @@ SELECT w.wallet_no, w.card_num,
                = w.wallet_no) AS feed_operations,
        (SELECT max(date_of) FROM card_ledger l WHERE l.card_num = w.wallet_no) AS last_old_ledger_date
 FROM wallets w WHERE w.wallet_no <> w.card_num""")
+
+WALLET_DORMANCY_SQL = with_ctes(TYPED_OPERATIONS_CTE + f""",
+sides AS (
+    SELECT value_date, credit_wallet_no AS w FROM typed_operations WHERE credit_wallet_no IS NOT NULL
+    UNION ALL
+    SELECT value_date, debit_wallet_no FROM typed_operations WHERE debit_wallet_no IS NOT NULL
+),
+activity AS (
+    SELECT w.wallet_no, w.card_num,
+           (SELECT max(value_date) FROM sides s
+             WHERE s.w = w.wallet_no AND s.value_date <= TIMESTAMP '{DORMANCY_CUTOFF}') AS last_operation,
+           (SELECT max(date_of) FROM card_ledger l
+             WHERE l.card_num = w.card_num AND l.date_of <= TIMESTAMP '{DORMANCY_CUTOFF}') AS last_ledger_row
+    FROM wallets w
+    WHERE w.created_at <= TIMESTAMP '{DORMANCY_CUTOFF}'
+      AND (w.closed_at IS NULL OR w.closed_at > TIMESTAMP '{DORMANCY_CUTOFF}')
+)""", f"""
+SELECT wallet_no, card_num, last_operation, last_ledger_row,
+       CAST(date_diff('day', CAST(greatest(last_operation, last_ledger_row) AS DATE),
+                      CAST(TIMESTAMP '{DORMANCY_CUTOFF}' AS DATE)) AS INTEGER) AS days_idle
+FROM activity
+WHERE greatest(last_operation, last_ledger_row) IS NULL
+   OR greatest(last_operation, last_ledger_row) <= TIMESTAMP '{DORMANCY_CUTOFF}' - INTERVAL {DORMANCY_DAYS} DAY""")

@@ -237,3 +237,19 @@ def test_folder_scan_reports_unreadable_files(spark, scratch):
     assert sorted(tuple(r) for r in spark.read.parquet(report).collect()) == [
         ("cut.xml", "not_well_formed"), ("other.xml", "wrong_root"),
     ]
+
+
+@pytest.mark.parametrize("job", [
+    feeds.typed_operations, reconciliation.reconcile_daily_status, reconciliation.unmatched_operations,
+    ledger.card_trip_sessions, reports.turnover_forecast, export.export_clients,
+], ids=lambda f: f.__name__)
+def test_results_do_not_depend_on_the_session_time_zone(spark, small, job):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = _counter(job(spark, small))
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        other = _counter(job(spark, small))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == other

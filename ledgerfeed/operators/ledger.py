@@ -226,19 +226,24 @@ def trip_sessions(ledger: DataFrame, gap_seconds: int = 3600) -> DataFrame:
     previous time of the card is more than the gap before it; that previous
     time lies in the same bucket or the one before, so windows run per
     (card, bucket) and only the bucket table (one row per card and bucket)
-    is ordered per card. A heavy card is thus spread over its buckets.
+    is ordered per card. A heavy card is thus spread over its buckets. The
+    rows are partitioned once on (card, bucket), which the distinct-time
+    aggregation, both windows and the bucket aggregate all reuse; the
+    marked times are checkpointed because two branches read them.
     """
     gap_us = gap_seconds * 1_000_000
-    times = (
+    active = (
         ledger.where((F.col("d") == 0) & F.col("card_num").isNotNull())
-        .groupBy("card_num", "date_of")
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col("amount").cast(TOTAL)).alias("_sum"))
         .withColumn("_us", F.timestamp_diff("MICROSECOND", _epoch(), F.col("date_of")))
         .withColumn("_bucket", F.floor(F.col("_us") / F.lit(gap_us)).cast("bigint"))
+        .repartition("card_num", "_bucket")
+    )
+    times = active.groupBy("card_num", "_bucket", "_us", "date_of").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("amount").cast(TOTAL)).alias("_sum"),
     )
     in_bucket = Window.partitionBy("card_num", "_bucket").orderBy("_us")
     bucket_last = times.groupBy("card_num", "_bucket").agg(F.max("_us").alias("_prev_bucket_last"))
-    bucket_last = bucket_last.withColumn("_bucket", F.col("_bucket") + 1)
+    bucket_last = bucket_last.select("card_num", (F.col("_bucket") + 1).alias("_bucket"), "_prev_bucket_last")
     marked = (
         times.withColumn("_prev", F.lag("_us").over(in_bucket))
         .join(bucket_last, ["card_num", "_bucket"], "left")
@@ -246,7 +251,7 @@ def trip_sessions(ledger: DataFrame, gap_seconds: int = 3600) -> DataFrame:
         .withColumn("_start", F.when(F.col("_prev").isNull() | (F.col("_us") - F.col("_prev") > gap_us), F.col("_us")))
     )
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = marked.withColumn("_start_in_bucket", F.max("_start").over(running))
+    marked = cut_lineage(marked.withColumn("_start_in_bucket", F.max("_start").over(running)))
     per_bucket = marked.groupBy("card_num", "_bucket").agg(F.max("_start").alias("_bucket_start"))
     earlier = Window.partitionBy("card_num").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.withColumn("_carry", F.max("_bucket_start").over(earlier)).select(

@@ -49,6 +49,7 @@ def union_feeds(spark: SparkSession, data_dir: str, file_names: Sequence[str] |
 
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed files delivered more than once under the same name."""
     return fq.redelivered_files(tables.feeds(spark, data_dir))
 
 
@@ -58,23 +59,28 @@ def feed_export_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue of delivered files: name fields, arrivals, well-formedness and record count."""
     feeds = tables.feeds(spark, data_dir)
     return fq.file_manifest(feeds, feed_src.shred_feeds(feeds))
 
 
 def feed_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed file, counts of each kind of record defect."""
     return fq.validation_report(feed_src.shred_feeds(tables.feeds(spark, data_dir)))
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that cannot be read and records that cannot be loaded, with their reasons."""
     return fq.quarantine(feed_src.shred_feeds(tables.feeds(spark, data_dir), with_raw=True))
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document numbers carried by more than one operation, with how often and in which files."""
     return fq.duplicate_documents(typed_operations(spark, data_dir))
 
 
 def late_feed_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operations delivered in a file for a later business day than the day they happened."""
     return fq.late_operations(typed_operations(spark, data_dir))
 
 

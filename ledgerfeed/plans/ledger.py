@@ -21,11 +21,13 @@ def ledger_scan(spark: SparkSession, data_dir: str, start: str | None = None, en
 
 def active_card_rows(spark: SparkSession, data_dir: str, card: str = DEFAULT_CARD,
                      day_from: str = DEFAULT_DAY_FROM, day_to: str = DEFAULT_DAY_TO) -> DataFrame:
+    """Active ledger rows of one card within an inclusive day range."""
     return led.active_card_rows(tables.ledger(spark, data_dir), card, day_from, day_to)
 
 
 def deactivation_targets(spark: SparkSession, data_dir: str, card: str = DEFAULT_CARD,
                          day_from: str = DEFAULT_DAY_FROM, day_to: str = DEFAULT_DAY_TO) -> DataFrame:
+    """Ids a soft delete selects, with how many ledger rows carry each and will change."""
     return led.deactivation_targets(tables.ledger(spark, data_dir), card, day_from, day_to)
 
 
@@ -54,34 +56,42 @@ def apply_deactivation_requests(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def card_daily_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card and day: count and total of all ledger rows and of active ones."""
     return led.card_daily_turnover(tables.ledger(spark, data_dir))
 
 
 def deactivated_rows_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card: active, deactivated and unknown-state rows and amounts."""
     return led.deactivated_rows_summary(tables.ledger(spark, data_dir))
 
 
 def ledger_repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger ids carried by more than one row, telling exact repeats from reused ids."""
     return led.repeated_ids(tables.ledger(spark, data_dir))
 
 
 def late_ledger_rows(spark: SparkSession, data_dir: str, delay_seconds: int = 86_400) -> DataFrame:
+    """Ledger rows that reached the ledger more than ``delay_seconds`` after the operation."""
     return led.late_rows(tables.ledger(spark, data_dir), delay_seconds)
 
 
 def ledger_cards_without_wallet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger card numbers that belong to no wallet, with their activity."""
     return led.cards_without_wallet(tables.ledger(spark, data_dir), tables.wallets(spark, data_dir))
 
 
 def card_trip_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 3600) -> DataFrame:
+    """Each card's active rows split into sessions at gaps longer than ``gap_seconds``."""
     return led.trip_sessions(tables.ledger(spark, data_dir), gap_seconds)
 
 
 def approx_distinct_cards_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of distinct cards in the ledger per day."""
     return led.approx_distinct_cards_daily(tables.ledger(spark, data_dir))
 
 
 def approx_heavy_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards carrying at least one percent of the ledger rows, with their row counts."""
     return led.heavy_cards(tables.ledger(spark, data_dir))
 
 

@@ -25,19 +25,23 @@ def operations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each operation's ledger join keys: its card side and its base document id."""
     keyed = rec.match_keys(operations(spark, data_dir))
     return keyed.select("file_name", "doc_no", "value_date", "card_key", "base_id")
 
 
 def unmatched_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed operations with no matching ledger row, one row per operation."""
     return rec.unmatched_operations(operations(spark, data_dir), tables.ledger(spark, data_dir))
 
 
 def ledger_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every operation paired with each ledger row it matches, and unmatched operations once."""
     return rec.ledger_match(operations(spark, data_dir), tables.ledger(spark, data_dir))
 
 
 def message_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmatched operations paired with each export message of their doc_no (null msg_id when none)."""
     return rec.message_join(unmatched_operations(spark, data_dir), tables.messages(spark, data_dir))
 
 
@@ -47,12 +51,14 @@ def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and total of report rows per feed file and transaction type."""
     return rec.reconcile_summary(
         operations(spark, data_dir), tables.ledger(spark, data_dir), tables.messages(spark, data_dir),
     )
 
 
 def reconcile_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reconciliation report with each row's 1-based position in report order."""
     return rec.reconcile_sorted(
         operations(spark, data_dir), tables.ledger(spark, data_dir), tables.messages(spark, data_dir),
     )
@@ -60,6 +66,7 @@ def reconcile_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_window(spark: SparkSession, data_dir: str, start: str = DEFAULT_WINDOW[0],
                      end: str = DEFAULT_WINDOW[1]) -> DataFrame:
+    """The report for operations in a time window, reading only that window of the ledger."""
     return rec.reconcile_window(
         operations(spark, data_dir), tables.ledger(spark, data_dir), tables.messages(spark, data_dir), start, end,
     )
@@ -74,18 +81,22 @@ def reconcile_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wallet_to_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card-side wallet of the operations mapped to its wallet's current ledger card."""
     return rec.wallet_to_card(operations(spark, data_dir), tables.wallets(spark, data_dir))
 
 
 def reconcile_daily_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of operation time: operations and amount, matched or not."""
     return rec.daily_status(operations(spark, data_dir), tables.ledger(spark, data_dir))
 
 
 def ledger_not_in_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows that no feed operation matches (the reverse direction)."""
     return rec.ledger_not_in_feeds(operations(spark, data_dir), tables.ledger(spark, data_dir))
 
 
 def amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched operation and ledger pairs whose amounts differ."""
     return rec.amount_mismatches(operations(spark, data_dir), tables.ledger(spark, data_dir))
 
 

@@ -20,30 +20,37 @@ DORMANCY_DAYS = 7
 
 
 def wallet_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and total of operations per credit wallet and transaction type."""
     return rep.wallet_turnover(typed_operations(spark, data_dir))
 
 
 def type_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly count and amount per transaction type, with month subtotals and a grand total."""
     return rep.type_monthly_rollup(typed_operations(spark, data_dir), tables.tran_types(spark, data_dir))
 
 
 def card_top_spenders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per month, the ``k`` cards that paid the most in fares."""
     return rep.card_top_spenders(typed_operations(spark, data_dir), k)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of amounts per transaction type."""
     return rep.amount_quantiles(typed_operations(spark, data_dir))
 
 
 def wallet_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net position of every wallet: credited minus debited over all operations."""
     return rep.wallet_balances(typed_operations(spark, data_dir))
 
 
 def wallet_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily net movement and running closing balance of every wallet."""
     return rep.wallet_daily_balance(typed_operations(spark, data_dir))
 
 
 def sl_fare_deviations(spark: SparkSession, data_dir: str, fare: float = SL_FARE) -> DataFrame:
+    """Fare payments from SL-series wallets whose amount is not the SL fare."""
     return rep.sl_fare_deviations(typed_operations(spark, data_dir), tables.wallets(spark, data_dir), fare)
 
 
@@ -69,28 +76,34 @@ def wallet_dormancy(spark: SparkSession, data_dir: str, cutoff: str = DORMANCY_C
 
 
 def repeated_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document numbers with more than one export message."""
     return rep.repeated_messages(tables.messages(spark, data_dir))
 
 
 def turnover_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 7) -> DataFrame:
+    """Forecast of each type's daily operations and amount for the days after the data."""
     return rep.turnover_forecast(typed_operations(spark, data_dir), tables.tran_types(spark, data_dir), horizon_days)
 
 
 def operation_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each operation scored by how unusual it is for its card, type and hour."""
     return rep.anomaly_scores(
         typed_operations(spark, data_dir), tables.ledger(spark, data_dir), tables.wallets(spark, data_dir),
     )
 
 
 def holder_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of every card holder."""
     return hold.latest_versions(tables.holders(spark, data_dir))
 
 
 def wallets_without_holder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wallets whose holder is missing or unknown."""
     return hold.wallets_without_holder(tables.wallets(spark, data_dir), tables.holders(spark, data_dir))
 
 
 def holder_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holders linked, transitively, by a shared normalized phone or email."""
     return hold.duplicate_groups(tables.holders(spark, data_dir))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerfeed.operators import reconcile as rec
 from ledgerfeed.plans.feed_sql import MATCH_KEYS_CTE, with_ctes
-from ledgerfeed.schemas import FARE_TRAN_TYPE, OPERATION_COLUMNS
+from ledgerfeed.schemas import OPERATION_COLUMNS
 from ledgerfeed.sources import feeds as feed_src
 from ledgerfeed.sources import tables
 
@@ -115,7 +115,7 @@ def messages_not_in_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [
-    "FARE_TRAN_TYPE", "operations", "match_keys", "unmatched_operations", "ledger_match", "message_join",
+    "operations", "match_keys", "unmatched_operations", "ledger_match", "message_join",
     "reconcile", "reconcile_summary", "reconcile_sorted", "reconcile_window", "reconcile_mapped",
     "wallet_to_card", "reconcile_daily_status", "ledger_not_in_feeds", "amount_mismatches",
     "operations_without_message", "messages_not_in_feeds",

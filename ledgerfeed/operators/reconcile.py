@@ -71,12 +71,17 @@ def split_matched(ops: DataFrame, ledger: DataFrame, fare_type: str = FARE_TRAN_
     return joined.select(*ops.columns, F.coalesce(F.col("_hit"), F.lit(False)).alias("matched"))
 
 
+def unmatched_against_keys(ops: DataFrame, keys: DataFrame, fare_type: str = FARE_TRAN_TYPE,
+                           wallet_cards: DataFrame | None = None) -> DataFrame:
+    """Operations whose keys are absent from ``keys`` (distinct date_of, card_num, id of a ledger)."""
+    keyed = match_keys(ops, fare_type, wallet_cards)
+    return keyed.join(keys, _join_condition(keyed, keys), "left_anti").select(*ops.columns)
+
+
 def unmatched_operations(ops: DataFrame, ledger: DataFrame, fare_type: str = FARE_TRAN_TYPE,
                          wallet_cards: DataFrame | None = None) -> DataFrame:
     """Operations that match no ledger row (anti join), one row per operation."""
-    keyed = match_keys(ops, fare_type, wallet_cards)
-    keys = ledger_keys(ledger)
-    return keyed.join(keys, _join_condition(keyed, keys), "left_anti").select(*ops.columns)
+    return unmatched_against_keys(ops, ledger_keys(ledger), fare_type, wallet_cards)
 
 
 def ledger_match(ops: DataFrame, ledger: DataFrame, fare_type: str = FARE_TRAN_TYPE) -> DataFrame:

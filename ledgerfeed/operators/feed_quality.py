@@ -75,6 +75,22 @@ def _record_flags(shredded: DataFrame) -> DataFrame:
     )
 
 
+def keep_raw_for_rejects(shredded: DataFrame) -> DataFrame:
+    """Shredded rows with the raw XML kept only on records the quarantine will list.
+
+    The raw text of every record roughly doubles the shredded data; dropping
+    it from loadable records before the rows are materialised keeps what is
+    written small.
+    """
+    rejected = (
+        F.col("repeated")
+        | (F.col("value_date").isNotNull() & parse_feed_time("value_date").isNull())
+        | (F.col("credit_value").isNotNull() & parse_feed_amount("credit_value").isNull())
+        | F.col("doc_no").isNull()
+    )
+    return shredded.withColumn("raw", F.when((F.col("kind") == "record") & rejected, F.col("raw")))
+
+
 def validation_report(shredded: DataFrame) -> DataFrame:
     """Per distinct file: well_formed and, for good files, counts of each record defect.
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerfeed.session import checkpoint_root, new_run_dir
+from ledgerfeed.session import checkpoint_root, new_run_dir, ship_package
 
 LAST = 2**63 - 1
 
@@ -43,3 +46,28 @@ def store(df: DataFrame, job: str) -> DataFrame:
     path = new_run_dir(spark, job)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def map_texts(docs: DataFrame, text: str, function: Callable[..., list[pa.Array]], added: str, also: Sequence[str] = ()) -> DataFrame:
+    """Add columns that a function computes from whole texts, without a shuffle.
+
+    ``function`` gets the texts of up to 1,000 rows, and their columns ``also``, and returns one array for
+    each column of ``added`` (a DDL string). Columns of ``docs`` with these names give way, except the text.
+    """
+    ship_package(docs.sparkSession)
+    new = T.StructType.fromDDL(added)
+    rest = without(docs, *[f.name for f in new if f.name.lower() != text.lower()])
+    schema = T.StructType([T.StructField("_row", rest.select(F.struct("*").alias("_row")).schema[0].dataType), *new])
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                yield pa.RecordBatch.from_arrays([part.column(0), *function(*part.columns[1:])], [f.name for f in schema])
+
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in rest.columns]).alias("_row"), F.col(f"`{text}`").alias("_text"), *also
+    )
+    found = rows.mapInArrow(compute, schema)
+    names = {f.name.lower() for f in new}
+    return found.select(*[F.col("_row")[c].alias(c) for c in rest.columns if c.lower() not in names], *[f.name for f in new])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerfeed.llm.corpus import without
 from ledgerfeed.session import ship_package
 
-GROUP = 10_000  # pieces packed together in one task
+GROUP = 2_000  # pieces packed together in one task
 
 
 def cost(capacity: int) -> float:
@@ -75,7 +75,7 @@ def pack_sequences(docs: DataFrame, size: Column, capacities: Sequence[int] = (2
     ``position`` in it and its ``capacity``. Documents without tokens take part in no sequence: their length is
     0 and the last three are null. Columns of ``docs`` with these names give way.
 
-    Pieces are dealt into groups of about 10,000 by a hash, and each group is packed by one task. This costs at most a few
+    Pieces are dealt into groups of about 2,000 by a hash, and each group is packed by one task. This costs at most a few
     part-filled sequences a group.
     """
     ship_package(docs.sparkSession)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,17 +65,16 @@ def file_manifest(feeds: DataFrame, shredded: DataFrame) -> DataFrame:
     )
 
 
-def _record_flags(shredded: DataFrame) -> DataFrame:
-    recs = feed_src.records(shredded)
-    any_null = F.lit(False)
-    for c in FEED_COLUMNS:
-        any_null = any_null | F.col(c).isNull()
-    return recs.select(
-        "file_name", "oper_no", "repeated", "raw", "doc_no",
-        any_null.alias("_missing"),
-        (F.col("value_date").isNotNull() & parse_feed_time("value_date").isNull()).alias("_bad_date"),
-        (F.col("credit_value").isNotNull() & parse_feed_amount("credit_value").isNull()).alias("_bad_amount"),
-    )
+def _is(kind: str):
+    return F.col("kind") == F.lit(kind)
+
+
+def _bad_date():
+    return F.col("value_date").isNotNull() & parse_feed_time("value_date").isNull()
+
+
+def _bad_amount():
+    return F.col("credit_value").isNotNull() & parse_feed_amount("credit_value").isNull()
 
 
 def keep_raw_for_rejects(shredded: DataFrame) -> DataFrame:
@@ -84,8 +86,8 @@ def keep_raw_for_rejects(shredded: DataFrame) -> DataFrame:
     """
     rejected = (
         F.col("repeated")
-        | (F.col("value_date").isNotNull() & parse_feed_time("value_date").isNull())
-        | (F.col("credit_value").isNotNull() & parse_feed_amount("credit_value").isNull())
+        | _bad_date()
+        | _bad_amount()
         | F.col("doc_no").isNull()
     )
     return shredded.withColumn("raw", F.when((F.col("kind") == "record") & rejected, F.col("raw")))
@@ -98,47 +100,30 @@ def validation_report(shredded: DataFrame) -> DataFrame:
     and bad_amount count the other records with a null element, an unparseable
     date and an unparseable amount (a record can count in several of these).
     """
-    flags = _record_flags(shredded)
-    ok = ~F.col("repeated")
-    per_file = flags.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("_records"),
-        F.count(F.when(F.col("repeated"), 1)).alias("repeated"),
-        F.count(F.when(ok & F.col("_missing"), 1)).alias("missing"),
-        F.count(F.when(ok & F.col("_bad_date"), 1)).alias("bad_date"),
-        F.count(F.when(ok & F.col("_bad_amount"), 1)).alias("bad_amount"),
-    )
-    files = feed_src.file_rows(shredded).select(
-        "file_name", (F.col("status") == feed_src.OK).alias("well_formed"), "records",
-    )
     good = F.col("well_formed")
-    zero = F.lit(0).cast("bigint")
-    return files.join(per_file, "file_name", "left").select(
-        "file_name",
-        "well_formed",
-        F.when(good, F.col("records")).alias("records"),
-        *[F.when(good, F.coalesce(F.col(c), zero)).alias(c) for c in ("repeated", "missing", "bad_date", "bad_amount")],
-    )
+    single = _is("record") & ~F.col("repeated")
+    missing = reduce(or_, [F.col(c).isNull() for c in FEED_COLUMNS])
+    counts = {
+        "repeated": _is("record") & F.col("repeated"), "missing": single & missing,
+        "bad_date": single & _bad_date(), "bad_amount": single & _bad_amount(),
+    }
+    return shredded.groupBy("file_name").agg(
+        F.bool_or(_is("file") & (F.col("status") == feed_src.OK)).alias("well_formed"),
+        F.max("records").alias("records"),
+        *[F.count_if(c).alias(f"_{name}") for name, c in counts.items()],
+    ).select("file_name", "well_formed", *[F.when(good, F.col(c)).alias(c.lstrip("_")) for c in ("records", *[f"_{n}" for n in counts])])
 
 
 def quarantine(shredded: DataFrame) -> DataFrame:
     """Files that cannot be read and records that cannot be loaded, each with its first reason."""
-    bad_files = feed_src.file_rows(shredded).where(F.col("status") != feed_src.OK).select(
-        "file_name",
-        F.lit(None).cast("int").alias("oper_no"),
-        F.col("status").alias("reason"),
-        F.lit(None).cast("string").alias("raw"),
-    )
-    flags = _record_flags(shredded)
-    reason = (
+    record_reason = (
         F.when(F.col("repeated"), F.lit("repeated_element"))
-        .when(F.col("_bad_date"), F.lit("bad_date"))
-        .when(F.col("_bad_amount"), F.lit("bad_amount"))
+        .when(_bad_date(), F.lit("bad_date"))
+        .when(_bad_amount(), F.lit("bad_amount"))
         .when(F.col("doc_no").isNull(), F.lit("missing_doc_no"))
     )
-    bad_records = flags.select("file_name", "oper_no", reason.alias("reason"), "raw").where(
-        F.col("reason").isNotNull()
-    )
-    return bad_files.unionByName(bad_records)
+    reason = F.when(_is("record"), record_reason).when(F.col("status") != feed_src.OK, F.col("status"))
+    return shredded.select("file_name", "oper_no", reason.alias("reason"), "raw").where(F.col("reason").isNotNull())
 
 
 def duplicate_documents(ops: DataFrame) -> DataFrame:

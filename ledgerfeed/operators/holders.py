@@ -63,27 +63,27 @@ def contact_links(holders: DataFrame) -> DataFrame:
     return phones.unionByName(emails).where(F.col("contact").isNotNull()).distinct()
 
 
-def duplicate_groups(holders: DataFrame, max_rounds: int = 100) -> DataFrame:
+def duplicate_groups(holders: DataFrame) -> DataFrame:
     """Holders linked, transitively, by a shared normalized phone or email.
 
-    Connected components of the holder-contact graph by min-label
-    propagation: each round a contact takes the least label of its holders
-    and a holder the least label of its contacts, until no label changes.
-    Every round is a pair of joins and aggregations over the link table;
-    labels are checkpointed each round to keep the plan short. Returns one
+    Connected components of the holder-contact graph: each round a contact takes
+    the least label of its holders, a holder the least label of its contacts,
+    and then the label of the holder that its label names. That last step doubles the
+    reach of a round, so long chains need few. Rounds go on until no label
+    changes; labels are checkpointed each round to keep the plan short. Returns one
     row per holder in a group of two or more, with the group's least id.
     """
     links = cut_lineage(contact_links(holders))
     labels = cut_lineage(links.select("holder_id").distinct().withColumn("label", F.col("holder_id")))
-    for _ in range(max_rounds):
+    while True:
         contact_label = links.join(labels, "holder_id").groupBy("contact").agg(F.min("label").alias("clabel"))
-        new_labels = links.join(contact_label, "contact").groupBy("holder_id").agg(F.min("clabel").alias("label"))
-        new_labels = cut_lineage(new_labels)
-        changed = new_labels.alias("n").join(labels.alias("o"), "holder_id").where(
-            F.col("n.label") != F.col("o.label")
-        ).limit(1).count()
+        near = links.join(contact_label, "contact").groupBy("holder_id").agg(F.min("clabel").alias("near"))
+        named = labels.select(F.col("holder_id").alias("near"), F.col("label").alias("far"))
+        new_labels = cut_lineage(near.join(named, "near").select("holder_id", F.least("near", "far").alias("label")))
+        changed = new_labels.alias("n").join(labels.alias("o"), "holder_id").where("n.label <> o.label")
+        settled = changed.isEmpty()
         labels = new_labels
-        if changed == 0:
+        if settled:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     grouped = labels.join(sizes, "label").where(F.col("group_size") >= 2)

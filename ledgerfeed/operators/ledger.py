@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerfeed.functions.parsing import parse_day, trim_space
 from ledgerfeed.schemas import TOTAL
-from ledgerfeed.session import cut_lineage
+from ledgerfeed.session import cut_lineage, write_and_read
 
 LEDGER_COLUMNS = ("id", "date_of", "card_num", "d", "amount", "loaded_at")
 
@@ -38,8 +38,11 @@ def active_card_rows(ledger: DataFrame, card: str, day_from: str, day_to: str) -
 
 
 def selected_ids(ledger: DataFrame, card: str, day_from: str, day_to: str) -> DataFrame:
-    """Distinct ids a soft delete of one card and day range selects."""
-    return active_card_rows(ledger, card, day_from, day_to).select("id").distinct()
+    """Distinct ids a soft delete of one card and day range selects.
+
+    They are written and read back, so that joins of the ledger with these few ids need not shuffle it.
+    """
+    return write_and_read(active_card_rows(ledger, card, day_from, day_to).select("id").distinct(), "selected-ids")
 
 
 def deactivation_targets(ledger: DataFrame, card: str, day_from: str, day_to: str) -> DataFrame:
@@ -97,18 +100,22 @@ def request_selections(ledger: DataFrame, requests: DataFrame) -> DataFrame:
 
     Each request is expanded to the days of its range and joined on
     (card, day), so a card with many rows is spread over its days instead of
-    landing in one task; the exact bound (day_to at 00:00:00) is then checked.
+    landing in one task; the exact bound (day_to at 00:00:00) is then checked. Ranges
+    are cut to the days that the ledger has, and each pair is returned once.
     """
-    valid = parsed_requests(requests).where("valid")
+    first, last = ledger.agg(F.min("date_of"), F.max("date_of")).first()
+    valid = parsed_requests(requests).where("valid").where((F.col("range_from") <= F.lit(last)) & (F.col("range_to") >= F.lit(first)))
     days = valid.select(
         "request_id", "card", "range_from", "range_to",
-        F.explode(F.sequence(F.to_date("range_from"), F.to_date("range_to"))).alias("_day"),
+        F.explode(F.sequence(
+            F.to_date(F.greatest("range_from", F.lit(first))), F.to_date(F.least("range_to", F.lit(last))),
+        )).alias("_day"),
     )
     active = ledger.where(F.col("d") == 0).select("id", "card_num", "date_of", F.to_date("date_of").alias("_day"))
     joined = active.join(days, (active["card_num"] == days["card"]) & (active["_day"] == days["_day"]))
     return joined.where(
         (F.col("date_of") >= F.col("range_from")) & (F.col("date_of") <= F.col("range_to"))
-    ).select("request_id", "id")
+    ).select("request_id", "id").distinct()
 
 
 def apply_requests(ledger: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -118,11 +125,10 @@ def apply_requests(ledger: DataFrame, requests: DataFrame) -> tuple[DataFrame, D
     per-request counts (selected ids and ledger rows newly flagged, judged on
     the input ledger) and the requests that select nothing because their
     dates do not parse or are reversed. The (request, id) selections are
-    checkpointed once, since all three results use them.
+    written once, since all three results use them.
     """
-    selections = cut_lineage(request_selections(ledger, requests))
-    new_ledger = flag_ids(ledger, selections)
-    pairs = selections.distinct()
+    pairs = write_and_read(request_selections(ledger, requests), "request-selections")
+    new_ledger = flag_ids(ledger, pairs)
     chosen = pairs.select("id").distinct()
     changing = (
         ledger.where(F.col("d").isNull() | (F.col("d") != 1))

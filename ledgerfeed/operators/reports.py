@@ -182,11 +182,12 @@ def wallet_dormancy(ops: DataFrame, ledger: DataFrame, wallets: DataFrame, cutof
     Last activity up to the cut-off is aggregated per wallet (either side of
     an operation) and per ledger card first, so the joins with the open
     wallets see one row per number. days_idle counts from the later of the
-    two to the cut-off's day; it is null for a wallet with no activity.
+    two to the cut-off's day; it is null for a wallet with no activity. Wallets opened
+    within the ``idle_days`` are too new to be dormant.
     """
     k = F.lit(cutoff).cast("timestamp_ntz")
     since = k - F.make_dt_interval(F.lit(idle_days))
-    open_ = wallets.where((F.col("created_at") <= k) & (F.col("closed_at").isNull() | (F.col("closed_at") > k)))
+    open_ = wallets.where((F.col("created_at") <= since) & (F.col("closed_at").isNull() | (F.col("closed_at") > k)))
     sides = ops.where(F.col("value_date") <= k).select(
         "value_date", F.explode(F.array("credit_wallet_no", "debit_wallet_no")).alias("_w"),
     ).where(F.col("_w").isNotNull())

@@ -16,9 +16,11 @@ from pyspark.sql import types as T
 
 from ledgerfeed.functions import naming
 from ledgerfeed.operators import export as exp
+from ledgerfeed.schemas import AMOUNT
 from ledgerfeed.session import cut_lineage, new_run_dir
 from ledgerfeed.sources import feeds as feed_src
 from ledgerfeed.sources import tables, xml_files
+from ledgerfeed.sources.runs import latest_runs, new_run_id, read_runs, read_written
 from ledgerfeed.sources.writes import clustered_for_write
 
 # Default run: the export of 15 August 2017, whose cut-off is 14 August 23:59:59.
@@ -37,6 +39,15 @@ MARKER_SCHEMA = T.StructType([
     T.StructField("row_count", T.LongType()),
 ])
 
+STAGED_SCHEMA = T.StructType([
+    T.StructField("doc_no", T.StringType()),
+    T.StructField("calc_date", T.TimestampNTZType()),
+    T.StructField("value_date", T.TimestampNTZType()),
+    T.StructField("card_num", T.StringType()),
+    T.StructField("credit_value", AMOUNT),
+])
+COMMIT_SCHEMA = T.StructType([T.StructField("calc_date", T.TimestampNTZType())])
+
 
 def cutoff_for_run(run_day: str) -> str:
     """'yyyy-MM-dd HH:mm:ss' of the cut-off of a run day: the day before at 23:59:59."""
@@ -142,51 +153,73 @@ def export_history_backfill(spark: SparkSession, data_dir: str, out_dir: str | N
     return feed_src.records(feed_src.shred(docs)).select(*exp.OPHIST_COLUMNS)
 
 
+def committed_messages(spark: SparkSession, out: str, but: str | None = None) -> DataFrame:
+    """Staged messages of committed runs, of each cut-off the latest, leaving out the cut-off ``but``."""
+    latest = latest_runs(read_runs(spark, f"{out}/commits", COMMIT_SCHEMA), "calc_date")
+    if but is not None:
+        latest = latest.where(F.col("calc_date") != F.lit(but).cast("timestamp_ntz"))
+    return read_runs(spark, f"{out}/staged_messages", STAGED_SCHEMA).join(latest, ["run_id", "calc_date"], "left_semi")
+
+
+def _stage(spark: SparkSession, data_dir: str, cutoff: str, fare: float, out: str, run_id: str) -> DataFrame:
+    """Write the messages of a run; they count only once the run is committed."""
+    earlier = committed_messages(spark, out, but=cutoff)
+    messaged = tables.messages(spark, data_dir).select("doc_no").unionByName(earlier.select("doc_no"))
+    staged = exp.stage_messages(tables.ledger(spark, data_dir), messaged, tables.wallets(spark, data_dir), cutoff, fare)
+    staged.write.parquet(f"{out}/staged_messages/run_id={run_id}")
+    return read_written(spark, f"{out}/staged_messages/run_id={run_id}", STAGED_SCHEMA)
+
+
+def _commit(spark: SparkSession, cutoff: str, out: str, run_id: str) -> None:
+    commit = spark.range(1).select(F.lit(cutoff).cast("timestamp_ntz").alias("calc_date"))
+    commit.write.parquet(f"{out}/commits/run_id={run_id}")
+
+
 def stage_messages(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, fare: float = SL_FARE,
                    out_dir: str | None = None) -> DataFrame:
-    """Stage messages for a cut-off and append them to the run's message table; returns the staged rows."""
-    out = out_dir or new_run_dir(spark, "stage-messages")
-    staged = exp.stage_messages(
-        tables.ledger(spark, data_dir), tables.messages(spark, data_dir), tables.wallets(spark, data_dir),
-        cutoff, fare,
-    )
-    staged.write.mode("append").parquet(f"{out}/staged_messages")
-    return spark.read.parquet(f"{out}/staged_messages").where(
-        F.col("calc_date") == F.lit(cutoff).cast("timestamp_ntz")
-    )
+    """Stage messages for a cut-off and append them to the message table in ``out_dir``; returns the staged rows.
+
+    The table lasts between runs: documents messaged by other cut-offs are left out, and staging a
+    cut-off again takes the place of its earlier messages.
+    """
+    out, run_id = out_dir or new_run_dir(spark, "stage-messages"), new_run_id()
+    staged = _stage(spark, data_dir, cutoff, fare, out, run_id)
+    _commit(spark, cutoff, out, run_id)
+    return staged
 
 
 def daily_export(spark: SparkSession, data_dir: str, run_day: str = DEFAULT_RUN_DAY, fare: float = SL_FARE,
                  out_dir: str | None = None) -> DataFrame:
     """The daily batch: stage messages, write client, wallet and operation-history feeds, then the marker.
 
-    The marker (feed, file_name, row_count) is written only after all three
-    feeds; any failure raises before it, so a run without a marker is
-    incomplete. Staged messages join the run's operation-history feed.
+    Feeds and marker (feed, file_name, row_count) lie in the run's own folder, ``runs/<run id>``. The
+    marker is written only after all three feeds; any failure raises before it, and the run's messages
+    then don't count, so that it can simply be run again. Staged messages join the
+    operation-history feed with their card as the credit wallet.
     """
-    out = out_dir or new_run_dir(spark, "daily-export")
-    cutoff = cutoff_for_run(run_day)
-    staged = stage_messages(spark, data_dir, cutoff, fare, out_dir=out)
+    out, run_id = out_dir or new_run_dir(spark, "daily-export"), new_run_id()
+    cutoff, run = cutoff_for_run(run_day), f"{out}/runs/{run_id}"
+    staged = _stage(spark, data_dir, cutoff, fare, out, run_id)
     messages = tables.messages(spark, data_dir).unionByName(
         staged.select(
             F.lit(None).cast("bigint").alias("msg_id"), "doc_no", "calc_date", "value_date", "credit_value",
             F.lit(None).cast("string").alias("tran_type"),
-            F.col("card_num").alias("debit_wallet_no"),
-            F.lit(None).cast("string").alias("credit_wallet_no"),
+            F.lit(None).cast("string").alias("debit_wallet_no"),
+            F.col("card_num").alias("credit_wallet_no"),
         )
     )
     counts = []
     clients = exp.client_records(tables.holders(spark, data_dir), cutoff)
     name = feed_file_name(naming.CLIENT_FEED, cutoff)
-    counts.append(("client", name, write_feed(_upper_elements(clients), f"{out}/feeds/{name}", CLIENT_ROW)))
+    counts.append(("client", name, write_feed(_upper_elements(clients), f"{run}/feeds/{name}", CLIENT_ROW)))
     wallets = exp.wallet_records(tables.wallets(spark, data_dir), cutoff)
     name = feed_file_name(naming.WALLET_FEED, cutoff)
-    counts.append(("wallet", name, write_feed(_upper_elements(wallets), f"{out}/feeds/{name}", WALLET_ROW)))
-    name, n = _write_ophist(spark, messages, cutoff, f"{out}/feeds")
+    counts.append(("wallet", name, write_feed(_upper_elements(wallets), f"{run}/feeds/{name}", WALLET_ROW)))
+    name, n = _write_ophist(spark, messages, cutoff, f"{run}/feeds")
     counts.append(("ophist", name, n))
-    marker = spark.createDataFrame(counts, MARKER_SCHEMA)
-    marker.coalesce(1).write.parquet(f"{out}/_marker")
-    return spark.read.parquet(f"{out}/_marker")
+    spark.createDataFrame(counts, MARKER_SCHEMA).coalesce(1).write.parquet(f"{run}/marker")
+    _commit(spark, cutoff, out, run_id)
+    return read_written(spark, f"{run}/marker", MARKER_SCHEMA)
 
 
 # DuckDB statements stating what the jobs above return, used by the tests.

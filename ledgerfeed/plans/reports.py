@@ -247,7 +247,7 @@ activity AS (
            (SELECT max(date_of) FROM card_ledger l
              WHERE l.card_num = w.card_num AND l.date_of <= TIMESTAMP '{DORMANCY_CUTOFF}') AS last_ledger_row
     FROM wallets w
-    WHERE w.created_at <= TIMESTAMP '{DORMANCY_CUTOFF}'
+    WHERE w.created_at <= TIMESTAMP '{DORMANCY_CUTOFF}' - INTERVAL {DORMANCY_DAYS} DAY
       AND (w.closed_at IS NULL OR w.closed_at > TIMESTAMP '{DORMANCY_CUTOFF}')
 )""", f"""
 SELECT wallet_no, card_num, last_operation, last_ledger_row,

@@ -70,6 +70,22 @@ OPERATIONS = T.StructType([
     T.StructField("credit_wallet_no", T.StringType()),
 ])
 
+# Tables that the ingest jobs write: operations, quarantined files and records, counts per file.
+INGESTED = T.StructType([*OPERATIONS.fields, T.StructField("business_day", T.DateType())])
+INGESTED_COLUMNS = tuple(INGESTED.names)
+QUARANTINE = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("oper_no", T.IntegerType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("raw", T.StringType()),
+])
+FILE_COUNTS = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("records", T.LongType()),
+    T.StructField("loaded", T.LongType()),
+])
+
 # Report order of the reconciliation: ascending on these columns, nulls last.
 REPORT_ORDER = (
     "file_name", "tran_type", "doc_no", "value_date", "credit_value", "debit_wallet_no", "credit_wallet_no",

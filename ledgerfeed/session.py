@@ -3,8 +3,8 @@
 Jobs that write tables (new ledger versions, feeds, markers, ingest state)
 write under the cluster's checkpoint folder, which every executor can reach.
 The folder comes from the session (``spark.checkpoint.dir`` or the
-SparkContext's checkpoint dir); only when neither is set, as in a local test
-session, is a fresh local folder created and installed.
+SparkContext's checkpoint dir). When neither is set, a local session gets a fresh
+local folder; on a cluster that is an error, as executors could not share it.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ def build_session(app_name: str = "ledgerfeed", master: str | None = None, **con
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Batches of feed documents sent to the parser are cut at this size, not only by row count.
         "spark.sql.execution.arrow.maxBytesPerBatch": str(256 << 20),
     }
@@ -49,6 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="ledgerfeed-checkpoints-")
     sc.setCheckpointDir(local)
     return local
@@ -73,6 +76,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def write_and_read(df: DataFrame, job: str) -> DataFrame:
+    """Write a table into the shared folder and read it back.
+
+    Like a checkpoint this cuts the lineage; besides, Spark then knows the table's size and can
+    broadcast it by itself when it is small.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -37,16 +37,28 @@ _ELEMENT_INDEX = {tag: i for i, tag in enumerate(FEED_ELEMENTS)}
 _FLUSH_ROWS = 20_000
 
 
+_STORED_BYTES_PER_TASK = 16 << 20
+_UNKNOWN_SIZE = 1 << 60
+
+
+def parse_partitions(feeds: DataFrame) -> int:
+    """How many tasks parse a feeds table, from the optimizer's estimate of its size."""
+    size = int(feeds._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    by_size = -(-size // _STORED_BYTES_PER_TASK) if size < _UNKNOWN_SIZE else 0
+    return max(2, feeds.sparkSession.sparkContext.defaultParallelism * 2, by_size)
+
+
 def distinct_files(feeds: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per file_name: rows that share a file_name are copies of one file.
 
     The documents are hash-partitioned on file_name into ``partitions``
-    tasks (by default twice the cluster's cores), which both brings copies
-    together and spreads the parse over the cluster; the de-duplication then
-    reuses that partitioning without a second shuffle. The count is explicit
-    so adaptive execution does not merge the parse into a few large tasks.
+    tasks, which both brings copies together and spreads the parse over the
+    cluster; the de-duplication then reuses that partitioning without a second
+    shuffle. By default a task gets about 16 MB of the stored table, and there are
+    at least twice as many tasks as cores. The count is explicit so adaptive
+    execution does not merge the parse into a few large tasks.
     """
-    n = partitions or max(2, feeds.sparkSession.sparkContext.defaultParallelism * 2)
+    n = partitions or parse_partitions(feeds)
     return feeds.select("file_name", "payload").repartition(n, "file_name").dropDuplicates(["file_name"])
 
 
@@ -90,8 +102,6 @@ def _element_text(elem: ET.Element) -> str | None:
     return text.strip(_WHITE_SPACE) or None
 
 
-# Documents longer than this (in characters) are parsed incrementally, one record at a time.
-WHOLE_PARSE_LIMIT = 64 << 20
 _FEED_CHUNK = 1 << 20
 
 
@@ -118,37 +128,32 @@ def _record(oper: ET.Element, with_raw: bool) -> tuple[list[str | None], bool, s
     return values, repeated, raw
 
 
-def _records_whole(payload: str, with_raw: bool):
-    root = ET.fromstring(payload)
-    if root.tag != ROOT_TAG:
-        return WRONG_ROOT, []
-    return OK, [_record(oper, with_raw) for oper in root.iterfind(RECORD_TAG)]
+def _records(payload: str, with_raw: bool) -> tuple[str, list]:
+    """Parse a document piece by piece; records are extracted and dropped as soon as they are complete."""
+    parser = ET.XMLPullParser(events=("start",))
+    root = None
+    out = []
 
+    def take(last: bool) -> None:
+        nonlocal root
+        for _, elem in parser.read_events():
+            if root is None:
+                root = elem
+        if root is not None:
+            complete = root[:] if last else root[:-1]  # the last child may still be open
+            if root.tag == ROOT_TAG:
+                out.extend(_record(child, with_raw) for child in complete if child.tag == RECORD_TAG)
+            del root[:len(complete)]
 
-def _records_incremental(payload: str, with_raw: bool):
-    """Pull-parse a large document; each record is extracted and dropped as soon as it ends."""
-    parser = ET.XMLPullParser(events=("start", "end"))
-    depth, root, wrong = 0, None, False
-    out = []
     for i in range(0, len(payload), _FEED_CHUNK):
         parser.feed(payload[i:i + _FEED_CHUNK])
-        for event, elem in parser.read_events():
-            if event == "start":
-                depth += 1
-                if depth == 1:
-                    root, wrong = elem, elem.tag != ROOT_TAG
-                continue
-            if depth == 2:
-                if not wrong and elem.tag == RECORD_TAG:
-                    out.append(_record(elem, with_raw))
-                root.remove(elem)
-            depth -= 1
+        take(last=False)
     parser.close()
-    return (WRONG_ROOT, []) if wrong else (OK, out)
+    take(last=True)  # closing can complete further elements
+    return (OK, out) if root.tag == ROOT_TAG else (WRONG_ROOT, [])
 
 
-def shred_document(file_name: str, payload: str | None, rows: _Rows, with_raw: bool,
-                   whole_limit: int = WHOLE_PARSE_LIMIT) -> None:
+def shred_document(file_name: str, payload: str | None, rows: _Rows, with_raw: bool) -> None:
     """Append the file row and one row per OPER child of the root of one document.
 
     A file is skipped whole when it is not well-formed or its root is not
@@ -159,7 +164,7 @@ def shred_document(file_name: str, payload: str | None, rows: _Rows, with_raw: b
         return
     doc = _strip_bom(payload)
     try:
-        status, found = (_records_whole if len(doc) <= whole_limit else _records_incremental)(doc, with_raw)
+        status, found = _records(doc, with_raw)
     except ET.ParseError:
         rows.add_file(file_name, NOT_WELL_FORMED, None)
         return

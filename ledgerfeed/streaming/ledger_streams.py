@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerfeed.schemas import LEDGER, TOTAL
+from ledgerfeed.sources.runs import read_written
 
 LEDGER_COLUMNS = [f.name for f in LEDGER.fields]
 
@@ -66,16 +68,22 @@ def daily_turnover_stream(stream: DataFrame, watermark: str = "2 days") -> DataF
     return agg.select("card_num", F.to_date(wall_clock(F.col("window.start"))).alias("op_day"), "total", "row_count")
 
 
-def dedupe_stream(stream: DataFrame, watermark: str = "1 hour") -> DataFrame:
-    """Drop rows equal in all columns to one already emitted (nulls equal).
+def _dedupe_batch(out_dir: str):
+    """Write a batch's rows that no earlier batch has written; a repeated batch replaces its own rows."""
+    stored = T.StructType([*LEDGER.fields, T.StructField("batch_id", T.LongType()), T.StructField("loaded_day", T.DateType())])
 
-    Exact repeats share loaded_at, so the key includes the event time and
-    state for a row is released once the watermark on loaded_at passes it.
-    """
-    timed = stream.withColumn("_loaded", event_time("loaded_at"))
-    return timed.withWatermark("_loaded", watermark).dropDuplicates([*LEDGER_COLUMNS, "_loaded"]).select(
-        *LEDGER_COLUMNS,
-    )
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*LEDGER_COLUMNS).distinct().withColumn("loaded_day", F.to_date("loaded_at"))
+        first, last = batch.agg(F.to_date(F.min("loaded_at")), F.to_date(F.max("loaded_at"))).first()
+        # Exact repeats share loaded_at, so only partitions of the batch's own days are read.
+        seen = read_written(batch.sparkSession, out_dir, stored).where(
+            (F.col("batch_id") != batch_id) & (F.col("loaded_day").between(F.lit(first), F.lit(last)) | F.col("loaded_day").isNull())
+        ).alias("seen")
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"seen.{c}")) for c in LEDGER_COLUMNS]
+        new = rows.alias("new").join(seen, same, "left_anti")
+        new.write.mode("overwrite").partitionBy("loaded_day").parquet(f"{out_dir}/batch_id={batch_id}")
+
+    return handle
 
 
 def sessions_stream(stream: DataFrame, gap: str = "1 hour", watermark: str = "2 days") -> DataFrame:
@@ -96,8 +104,13 @@ def run_daily_turnover(spark: SparkSession, landing_dir: str, out_dir: str, chec
 
 
 def run_dedupe(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
-    _run(dedupe_stream(ledger_stream(spark, landing_dir)), out_dir, checkpoint_dir)
-    return spark.read.parquet(out_dir)
+    """Every distinct ledger row once, however late its repeats arrive and in whatever order."""
+    query = (
+        ledger_stream(spark, landing_dir).writeStream.foreachBatch(_dedupe_batch(out_dir))
+        .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    return read_written(spark, out_dir, LEDGER)
 
 
 def run_sessions(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import math
 import os
+import pathlib
 
 import pandas as pd
 import pytest
@@ -74,7 +75,36 @@ def test_daily_export_marker_and_failure(spark, small, scratch, monkeypatch):
     failed = os.path.join(scratch, "failed")
     with pytest.raises(OSError):
         export.daily_export(spark, small, out_dir=failed)
-    assert not os.path.exists(os.path.join(failed, "_marker"))
+    assert not list(pathlib.Path(failed).glob("runs/*/marker"))
+    monkeypatch.undo()
+    # The failed run's messages don't count: the next attempt stages them again.
+    again = export.daily_export(spark, small, out_dir=failed).collect()
+    assert _counter_of(again) == _counter_of(marker)
+
+
+def _counter_of(rows):
+    return collections.Counter(tuple(r) for r in rows)
+
+
+def test_messages_are_staged_once(spark, small, scratch):
+    first = export.stage_messages(spark, small, out_dir=scratch).count()
+    assert export.stage_messages(spark, small, out_dir=scratch).count() == first > 0
+    assert export.committed_messages(spark, scratch).count() == first
+    staged = {r.doc_no for r in export.committed_messages(spark, scratch).collect()}
+    next_day = export.stage_messages(spark, small, cutoff="2017-08-15 23:59:59", out_dir=scratch).collect()
+    assert next_day and not staged & {r.doc_no for r in next_day}
+
+
+def test_staged_messages_match_their_ledger_rows(spark, small, scratch):
+    from ledgerfeed.operators import reconcile
+
+    export.daily_export(spark, small, out_dir=scratch)
+    (feed,) = pathlib.Path(scratch).glob("runs/*/feeds/03_*")
+    docs = spark.read.format("binaryFile").load(str(feed)).select(F.lit("x").alias("file_name"), F.col("content").cast("string").alias("payload"))
+    operations = feed_src.type_records(feed_src.shred(docs)).where(F.col("tran_type").isNull())
+    assert operations.count() == export.committed_messages(spark, scratch).count()
+    ledger = tables.ledger(spark, small)
+    assert reconcile.unmatched_operations(operations, ledger).count() == 0
 
 
 def test_empty_feed_writes_no_file(spark, small, scratch):

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
+import decimal
 import os
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerfeed.operators.holders import duplicate_groups
 from ledgerfeed.plans import feeds, ingest, reconciliation, reports
+from ledgerfeed.schemas import FEEDS, LEDGER
 from ledgerfeed.sources import tables
 from tests.conftest import data_dir
 
@@ -72,8 +76,33 @@ def test_rerunning_a_day_replaces_only_that_day(spark, odd, scratch):
     out = os.path.join(scratch, "daily")
     feeds_df, ledger = tables.feeds(spark, odd), tables.ledger(spark, odd)
     ingest.reconcile_days(feeds_df, ledger, None, out)
-    before = collections.Counter(tuple(r) for r in spark.read.parquet(out).collect())
+    before = collections.Counter(tuple(r) for r in ingest.daily_report(spark, out).collect())
     ingest.reconcile_days(feeds_df, ledger, ["2017-07-01"], out)
     ingest.reconcile_days(feeds_df, ledger, ["2017-07-01"], out)
-    after = collections.Counter(tuple(r) for r in spark.read.parquet(out).collect())
+    after = collections.Counter(tuple(r) for r in ingest.daily_report(spark, out).collect())
     assert before == after
+
+
+def test_a_day_with_nothing_left_is_replaced(spark, scratch):
+    names = [f"03_ophist_transport_0{d}072017_235959_2017-07-0{d + 1} 01-00-00.xml" for d in (1, 2)]
+    oper = "<LIST><OPER><DOCNO>7</DOCNO><VALUEDATE>01.07.2017 10:00:00</VALUEDATE><CREDITWALLETNO>01</CREDITWALLETNO></OPER></LIST>"
+    time = dt.datetime(2017, 7, 1, 10)
+    delivered = spark.createDataFrame([(n, oper, time) for n in names], FEEDS)
+    row = (7, time, "01", 0, decimal.Decimal(1), time)
+    ingest.reconcile_days(delivered, spark.createDataFrame([], LEDGER), None, scratch)
+    assert ingest.daily_report(spark, scratch).count() == 2
+    ingest.reconcile_days(delivered, spark.createDataFrame([row], LEDGER), ["2017-07-01"], scratch)
+    assert [str(r.business_day) for r in ingest.daily_report(spark, scratch).collect()] == ["2017-07-02"]
+
+
+def test_empty_deliveries_give_empty_tables(spark, scratch):
+    written = ingest.ingest_files(spark.createDataFrame([], FEEDS), scratch)
+    assert {name: table.count() for name, table in written.items()} == {"operations": 0, "quarantine": 0, "file_counts": 0}
+
+
+def test_long_chain_of_holders_is_one_group(spark):
+    rows = [(i, f"+7 900 000 {i:04}", f"{i + 1}@x") for i in range(130)] + [(1000 + i, None, f"{i}@X ") for i in range(130)]
+    links = spark.createDataFrame([(h, p, e) for h, p, e in rows], "holder_id long, phone string, email string")
+    chained = links.union(spark.createDataFrame([(1000 + i, f"8900000{i:04}", None) for i in range(130)], links.schema))
+    found = duplicate_groups(chained).collect()
+    assert {(r.group_id, r.group_size) for r in found} == {(0, 260)}

@@ -112,16 +112,24 @@ def test_export_file_name_of_run(spark):
     assert got == "01_client_transport_14082017_235959.xml"
 
 
-def test_incremental_parse_gives_the_same_rows(spark):
-    import pandas as pd
-
-    from ledgerfeed.sources import tables
-    from tests.conftest import data_dir
-
-    docs = tables.feeds(spark, data_dir("odd")).select("file_name", "payload").dropDuplicates(["file_name"]).collect()
-    whole, pieces = feed_src._Rows(), feed_src._Rows()
-    for r in docs:
-        feed_src.shred_document(r.file_name, r.payload, whole, with_raw=True)
-        feed_src.shred_document(r.file_name, r.payload, pieces, with_raw=True, whole_limit=0)
-    pd.testing.assert_frame_equal(whole.frame(), pieces.frame())
-    assert set(whole.frame()["status"]) == {"ok", "not_well_formed", "wrong_root"}
+def test_records_across_piece_borders(monkeypatch):
+    # Made-up documents: a long comment or a long note in the last record reaches over a border.
+    for size in (7, 64, 1000):
+        monkeypatch.setattr(feed_src, "_FEED_CHUNK", size)
+        for inner in (f"<!--{'x' * 500}-->", f"<NOTE>{'y &amp; ' * 90}</NOTE>"):
+            rows = feed_src._Rows()
+            opers = "".join(f"<OPER><DOCNO>{i}</DOCNO></OPER>" for i in range(20))
+            feed_src.shred_document("f", f"<LIST>{opers}<OPER><DOCNO>20</DOCNO>{inner}</OPER></LIST>", rows, with_raw=True)
+            assert [d for d in rows.cols["doc_no"] if d] == [str(i) for i in range(21)]
+            assert (rows.cols["status"][-1], rows.cols["records"][-1]) == ("ok", 21)
+        for text, status in (("<LIST><OPER/>", "not_well_formed"), ("<X><OPER/></X>", "wrong_root"), ("", "not_well_formed")):
+            rows = feed_src._Rows()
+            feed_src.shred_document("f", text, rows, with_raw=False)
+            assert (rows.size, rows.cols["status"]) == (1, [status])
+
+
+def test_parse_tasks_grow_with_the_table(spark, monkeypatch):
+    table = spark.range(1000).selectExpr("string(id) file_name", "repeat('x', 100) payload")
+    few = feed_src.parse_partitions(table)
+    monkeypatch.setattr(feed_src, "_STORED_BYTES_PER_TASK", 500)
+    assert feed_src.parse_partitions(table) > few >= 8

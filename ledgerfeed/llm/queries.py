@@ -18,7 +18,7 @@ from ledgerfeed.llm.simhash import near_duplicates
 from ledgerfeed.llm.substring_dedup import remove_repeated_words
 from ledgerfeed.llm.suffix_dedup import remove_repeated_bytes
 from ledgerfeed.llm.warc import read_archives, write_archives
-from ledgerfeed.session import checkpoint_root, new_run_dir
+from ledgerfeed.session import new_run_dir, write_and_read
 from ledgerfeed.sources.tables import read_table
 
 
@@ -84,7 +84,6 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: how it is recorded once all pages are written as WARC archives and read back."""
     pages = read_table(spark, data_dir, "pages")
-    checkpoint_root(spark)
     path = new_run_dir(spark, "archives")
     write_archives(pages, path)
     kind = pages.schema["page_id"].dataType
@@ -120,6 +119,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id", "source", "lang", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
     )
+    docs = write_and_read(docs, "document-metadata")  # the steps below then don't read the texts again
     return shard_by_curve(docs, ("source", "lang", "size"), shards=40, ties=("text_crc32", "doc_id")).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )

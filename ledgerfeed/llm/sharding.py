@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerfeed.llm.corpus import store, without
-from ledgerfeed.session import ship_package
+from ledgerfeed.llm.corpus import without
+from ledgerfeed.session import ship_package, write_and_read
 
 BITS = 6
 
@@ -74,7 +74,7 @@ def shard_by_curve(docs: DataFrame, dimensions: Sequence[str], shards: int, ties
         _place, T.StructType([row.schema[0], T.StructField("_place", T.LongType())])
     )
     order = ["_place", *[F.col("_row")[t] for t in ties]]
-    ordered = store(
+    ordered = write_and_read(
         placed.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()), "curve-order"
     )
     part = F.shiftright("_at", 33)

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from ledgerfeed.llm import arrays
 from ledgerfeed.llm.components import components
-from ledgerfeed.llm.corpus import map_texts, store, without
-from ledgerfeed.session import ship_package
+from ledgerfeed.llm.corpus import map_texts, without
+from ledgerfeed.session import ship_package, write_and_read
 
 CROWD = 32  # members of a grid point up to which every two are compared
 _ONE = np.uint64(1)
@@ -154,7 +154,7 @@ def near_duplicates(
     """
     ship_package(docs.sparkSession)
     ids = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text"))
-    prints = store(map_texts(ids, "_text", _fingerprints(shingle), "code long").select("_id", "code"), "simhash-fingerprints")
+    prints = write_and_read(map_texts(ids, "_text", _fingerprints(shingle), "code long").select("_id", "code"), "simhash-fingerprints")
     codes = prints.groupBy("code").agg(F.min("_id").alias("first"))
     met = codes.select("code").mapInArrow(_visit(-(-distance // 2)), "point long, code long")
     links = met.repartition("point").sortWithinPartitions("point").mapInArrow(_link(distance), "a long, b long")
@@ -163,7 +163,7 @@ def near_duplicates(
         "code", "first", F.coalesce("root", F.xxhash64("code")).alias("root")
     )
     names = named.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = store(named.join(names, "root").select("code", "component_id"), "simhash-components")
+    named = write_and_read(named.join(names, "root").select("code", "component_id"), "simhash-components")
     return prints.join(named, "code").select(
         F.col("_id").alias(id_column), F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id"
     )

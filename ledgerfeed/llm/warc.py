@@ -20,8 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfeed.llm.corpus import store
-from ledgerfeed.session import ship_package
+from ledgerfeed.session import ship_package, write_and_read
 
 ARCHIVE_BYTES = 32 << 20
 LEAST_REVISIT = 100
@@ -44,7 +43,7 @@ def write_archives(
     payload = F.coalesce(F.col(payload_column).cast("binary"), F.lit("").cast("binary"))
     url = F.regexp_replace(F.col(url_column), r"[\x00-\x20\x7F]", "")
     own = pages.select(F.col(id_column).alias("id"), url.alias("url"), payload.alias("payload")).withColumn("digest", F.sha2("payload", 256))
-    sized = store(own.select("id", "digest", F.octet_length("payload").alias("n")), "warc-digests")
+    sized = write_and_read(own.select("id", "digest", F.octet_length("payload").alias("n")), "warc-digests")
     count, total = sized.agg(F.count("*"), F.sum("n")).first()
     first = sized.where(F.col("n") >= LEAST_REVISIT).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("times")).where("times > 1")
     revisit = F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfeed.llm.corpus import store
 from ledgerfeed.llm.decontamination import remove_benchmark_text
 from ledgerfeed.llm.packing import pack_sequences
 from ledgerfeed.llm.quality_rules import POLICIES, keep_good
 from ledgerfeed.llm.simhash import drop_near_duplicates
 from ledgerfeed.llm.suffix_dedup import remove_repeated_bytes
+from ledgerfeed.session import write_and_read
 from ledgerfeed.sources.tables import read_table
 
 
@@ -66,5 +66,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table; returns the pieces of documents in their sequences."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        docs = write_and_read(stage(spark, docs, sf_dir), name)
     return docs

@@ -73,7 +73,7 @@ def split_matched(ops: DataFrame, ledger: DataFrame, fare_type: str = FARE_TRAN_
 
 def unmatched_against_keys(ops: DataFrame, keys: DataFrame, fare_type: str = FARE_TRAN_TYPE,
                            wallet_cards: DataFrame | None = None) -> DataFrame:
-    """Operations whose keys are absent from ``keys`` (distinct date_of, card_num, id of a ledger)."""
+    """Operations whose keys are absent from ``keys`` (date_of, card_num, id of a ledger, repeats allowed)."""
     keyed = match_keys(ops, fare_type, wallet_cards)
     return keyed.join(keys, _join_condition(keyed, keys), "left_anti").select(*ops.columns)
 
@@ -81,7 +81,7 @@ def unmatched_against_keys(ops: DataFrame, keys: DataFrame, fare_type: str = FAR
 def unmatched_operations(ops: DataFrame, ledger: DataFrame, fare_type: str = FARE_TRAN_TYPE,
                          wallet_cards: DataFrame | None = None) -> DataFrame:
     """Operations that match no ledger row (anti join), one row per operation."""
-    return unmatched_against_keys(ops, ledger_keys(ledger), fare_type, wallet_cards)
+    return unmatched_against_keys(ops, ledger.select(*_LEDGER_KEYS), fare_type, wallet_cards)
 
 
 def ledger_match(ops: DataFrame, ledger: DataFrame, fare_type: str = FARE_TRAN_TYPE) -> DataFrame:

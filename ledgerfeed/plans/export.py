@@ -145,7 +145,7 @@ def export_history_backfill(spark: SparkSession, data_dir: str, out_dir: str | N
     )
     (
         recs.write.format("xml").option("rootTag", xml_files.ROOT_TAG).option("rowTag", OPHIST_ROW)
-        .option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("file_name").save(out)
+        .option("maxRecordsPerFile", xml_files.DOCUMENT_RECORDS).option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("file_name").save(out)
     )
     docs = spark.read.format("binaryFile").load(out).select(
         "file_name", F.col("content").cast("string").alias("payload"),

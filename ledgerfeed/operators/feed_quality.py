@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerfeed.functions import naming
 from ledgerfeed.functions.parsing import parse_feed_amount, parse_feed_time
-from ledgerfeed.schemas import FEED_COLUMNS, OPERATION_COLUMNS
+from ledgerfeed.schemas import FEED_COLUMNS, OPERATION_COLUMNS, REPORT_ORDER
 from ledgerfeed.sources import feeds as feed_src
 
 
@@ -151,6 +151,23 @@ def late_operations(ops: DataFrame) -> DataFrame:
     return late.where(F.col("days_late") > 0)
 
 
+def current_operations(ops: DataFrame) -> DataFrame:
+    """One row per operation over all files, so that re-exported and repeated records count once.
+
+    Rows with one document number are versions of one operation; without a number, rows are alike when all
+    other values are equal. The version in the file exported last counts (of files exported at one time the one with
+    the greatest name), and within a file the first in report order. Both steps reduce their
+    rows before the shuffle, so a document that is exported over and over stays cheap.
+    """
+    values = [c for c in OPERATION_COLUMNS if c not in ("file_name", "doc_no")]
+    unnumbered = F.when(F.col("doc_no").isNull(), F.struct(*values)).alias("_values")
+    order = F.struct(*[x for c in REPORT_ORDER if c != "file_name" for x in (F.col(c).isNull(), F.col(c))])
+    per_file = ops.groupBy("doc_no", unnumbered, "file_name").agg(F.min_by(F.struct(*values), order).alias("_v"))
+    rank = F.struct(naming.name_exported_at("file_name"), F.col("file_name"))
+    current = per_file.groupBy("doc_no", "_values").agg(F.max_by(F.struct("file_name", "_v"), rank).alias("_c"))
+    return current.select("_c.file_name", "doc_no", "_c._v.*").select(*OPERATION_COLUMNS)
+
+
 def wallet_lookup(shredded: DataFrame, tran_type: str, credit_wallet: str) -> DataFrame:
     """Records of one type credited to one wallet; the amount stays the feed's text."""
     recs = feed_src.records(shredded).where(~F.col("repeated"))

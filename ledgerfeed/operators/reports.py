@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfeed.functions.parsing import card_key, trim_space
-from ledgerfeed.schemas import FARE_TRAN_TYPE, OPERATION_COLUMNS, TOTAL
+from ledgerfeed.schemas import AMOUNT, FARE_TRAN_TYPE, OPERATION_COLUMNS, TOTAL
 from ledgerfeed.operators.reconcile import split_matched
 from ledgerfeed.session import cut_lineage
 
@@ -142,6 +142,25 @@ def fare_revenue_by_series(ops: DataFrame, wallets: DataFrame, fare_type: str =
     )
 
 
+def sl_fare_by_holder(ops: DataFrame, wallets: DataFrame, fare: float = 19.0, fare_type: str = FARE_TRAN_TYPE) -> DataFrame:
+    """Per holder and month, the fares paid from SL-series wallets, and those above the SL fare.
+
+    ``ops`` holds each operation once. Fares are summed per wallet before the join with the wallets.
+    """
+    full = F.col("credit_value") > F.lit(fare).cast(AMOUNT)
+    per_wallet = ops.where(
+        (F.col("tran_type") == F.lit(fare_type)) & F.col("value_date").isNotNull() & F.col("credit_value").isNotNull()
+    ).groupBy("debit_wallet_no", F.trunc(F.to_date("value_date"), "month").alias("op_month")).agg(
+        F.count("*").alias("fares"), _total().alias("total"), F.count_if(full).alias("full_fares"),
+        F.sum(F.when(full, F.col("credit_value")).otherwise(0).cast(TOTAL)).alias("full_total"),
+    )
+    sl = sl_series(wallets).select("wallet_no", F.col("client_id").alias("holder_id"))
+    joined = per_wallet.join(sl, per_wallet["debit_wallet_no"] == sl["wallet_no"])
+    return joined.groupBy("holder_id", "op_month").agg(
+        *[F.sum(c).cast(kind).alias(c) for c, kind in (("fares", "bigint"), ("total", TOTAL), ("full_fares", "bigint"), ("full_total", TOTAL))]
+    )
+
+
 def card_reissue_chains(ops: DataFrame, ledger: DataFrame, wallets: DataFrame,
                         fare_type: str = FARE_TRAN_TYPE) -> DataFrame:
     """For reissued cards (wallet_no differs from card_num): activity under the old and the new number.

@@ -84,6 +84,11 @@ def late_feed_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     return fq.late_operations(typed_operations(spark, data_dir))
 
 
+def current_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of every operation over all delivered feeds."""
+    return fq.current_operations(typed_operations(spark, data_dir))
+
+
 def wallet_lookup(spark: SparkSession, data_dir: str, tran_type: str = FARE_TRAN_TYPE,
                   credit_wallet: str = DEFAULT_LOOKUP_WALLET, business_day: str | None = None) -> DataFrame:
     """Operations of one type credited to one wallet, optionally from one business day's files.
@@ -236,3 +241,12 @@ SELECT n.file_name, CAST(n.cutoff AS DATE) AS business_day, n.cutoff, n.exported
 FROM file_fields n
 JOIN (SELECT file_name, min(received_at) AS received_at, count(*) AS deliveries
       FROM ophist_feeds GROUP BY file_name) d USING (file_name)""")
+
+CURRENT_OPERATIONS_SQL = with_ctes(TYPED_OPERATIONS_CTE + "," + FILE_NAME_FIELDS_CTE, """
+SELECT file_name, tran_type, doc_no, value_date, credit_value, debit_wallet_no, credit_wallet_no
+FROM typed_operations o LEFT JOIN file_fields n USING (file_name)
+QUALIFY row_number() OVER (
+    PARTITION BY doc_no, CASE WHEN doc_no IS NULL
+        THEN struct_pack(a := tran_type, b := value_date, c := credit_value, d := debit_wallet_no, e := credit_wallet_no) END
+    ORDER BY n.exported_at DESC NULLS LAST, file_name DESC, tran_type NULLS LAST, value_date NULLS LAST,
+             credit_value NULLS LAST, debit_wallet_no NULLS LAST, credit_wallet_no NULLS LAST) = 1""")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerfeed.operators import holders as hold
 from ledgerfeed.operators import reports as rep
 from ledgerfeed.plans.feed_sql import TYPED_OPERATIONS_CTE, with_ctes
-from ledgerfeed.plans.feeds import typed_operations
+from ledgerfeed.plans.feeds import CURRENT_OPERATIONS_SQL, current_operations, typed_operations
 from ledgerfeed.schemas import FARE_TRAN_TYPE
 from ledgerfeed.sources import tables
 
@@ -54,6 +54,11 @@ def sl_fare_deviations(spark: SparkSession, data_dir: str, fare: float = SL_FARE
     return rep.sl_fare_deviations(typed_operations(spark, data_dir), tables.wallets(spark, data_dir), fare)
 
 
+def sl_fare_by_holder(spark: SparkSession, data_dir: str, fare: float = SL_FARE) -> DataFrame:
+    """Fares from SL-series wallets per holder and month, to find holders who pay the full fare."""
+    return rep.sl_fare_by_holder(current_operations(spark, data_dir), tables.wallets(spark, data_dir), fare)
+
+
 def fare_revenue_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare count and amount per month and card series, to check the SL fare policy."""
     return rep.fare_revenue_by_series(typed_operations(spark, data_dir), tables.wallets(spark, data_dir))
@@ -224,6 +229,15 @@ FROM typed_operations o LEFT JOIN wallets w ON w.wallet_no = o.debit_wallet_no
 WHERE o.tran_type = '{FARE_TRAN_TYPE}' AND o.value_date IS NOT NULL AND o.credit_value IS NOT NULL
 GROUP BY 1, 2""")
 
+SL_FARE_BY_HOLDER_SQL = f"""
+SELECT w.client_id AS holder_id, CAST(date_trunc('month', o.value_date) AS DATE) AS op_month, count(*) AS fares,
+       CAST(sum(o.credit_value) AS DECIMAL(38,2)) AS total, count(*) FILTER (o.credit_value > {SL_FARE}) AS full_fares,
+       CAST(coalesce(sum(o.credit_value) FILTER (o.credit_value > {SL_FARE}), 0) AS DECIMAL(38,2)) AS full_total
+FROM ({CURRENT_OPERATIONS_SQL}) o JOIN wallets w ON w.wallet_no = o.debit_wallet_no
+WHERE o.tran_type = '{FARE_TRAN_TYPE}' AND o.value_date IS NOT NULL AND o.credit_value IS NOT NULL
+  AND upper(regexp_replace(w.series, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g')) = 'SL'
+GROUP BY 1, 2"""
+
 CARD_REISSUE_CHAINS_SQL = with_ctes(TYPED_OPERATIONS_CTE, f"""
 SELECT w.wallet_no, w.card_num,
        (SELECT count(*) FROM card_ledger l WHERE l.card_num = w.wallet_no) AS old_ledger_rows,

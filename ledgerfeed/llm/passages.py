@@ -11,6 +11,10 @@ at first, and text only where a key occurs in more than one document:
 4. a matcher compares the pieces of a bucket exactly and reports repeated windows;
 5. blocks cut the repeated units out of their documents.
 
+A phrase that stands in very many different contexts would gather all of them in one bucket. Buckets
+recognise such crowded keys in step 2, and windows with these keys then go to buckets one by
+one, by a hash of the whole window.
+
 The text itself is shuffled once, into blocks; steps 1, 3 and 5 share that shuffle.
 """
 
@@ -34,9 +38,12 @@ from ledgerfeed.session import ship_package
 Matcher = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 _ANNOUNCED = "bucket int, block int, keys binary"
-_SHARED = "block int, bucket int, keys binary"
+_SHARED = "block int, bucket int, keys binary, crowded binary"
 _PIECES = "bucket int, block int, codes binary, docs binary, sizes binary, text binary"
-_REPEATS = "block int, codes binary, first binary, last binary"
+_REPEATS = "block int, codes binary, first binary, last binary, crowded binary"
+
+CROWD = 10_000  # contexts of a key from which on its windows are dealt one by one; more on corpora of more blocks
+_NAMED = 16  # how often a block names a key at most
 
 
 @dataclass(frozen=True)
@@ -54,9 +61,12 @@ class Windows:
             return codes, start, end, firsts
         return data, None, None, offsets
 
-    def runs(self, units: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, ...]:
+    def runs(
+        self, units: np.ndarray, firsts: np.ndarray, crowded: Callable[[np.ndarray], np.ndarray] | None = None
+    ) -> tuple[np.ndarray, ...]:
         """Runs of neighbouring windows with one key: first window, number of windows, key, and a
-        code of all units that the run covers."""
+        code of all units that the run covers. Windows whose keys are ``crowded`` are runs of their own, with
+        their code as key; the last array marks them."""
         width = self.length - self.shingle + 1
         ends = np.repeat(firsts[1:].astype(np.int32), np.diff(firsts))
         found = []
@@ -76,12 +86,19 @@ class Windows:
                 pieces = -(-size // width)
                 step = arrays.within(pieces) * width
                 start, size = np.repeat(start, pieces) + step, np.minimum(np.repeat(size, pieces) - step, width)
+            key = arrays.mix(keys[start])
+            alone = crowded(key) if crowded else np.zeros(len(key), bool)
+            if alone.any():
+                pieces = np.where(alone, size, 1)
+                start = np.repeat(start, pieces) + arrays.within(pieces)
+                size, key, alone = np.repeat(np.where(alone, 1, size), pieces), np.repeat(key, pieces), np.repeat(alone, pieces)
             code, span = size.astype(np.uint64), size + self.length - 1
             for j in range(-(-(width + self.length - 1) // self.shingle)):
                 code = code * arrays.FACTOR + codes[start + np.minimum(j * self.shingle, span - self.shingle)]
-            found.append((start + at, size, arrays.mix(keys[start]), arrays.mix(code)))
+            code = arrays.mix(code)
+            found.append((start + at, size, np.where(alone, code, key), code, alone))
         if not found:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+            return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.uint64, np.uint64, bool))
         return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
@@ -93,6 +110,11 @@ def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
+def _names(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Bucket and lower half of each key, which is what blocks and buckets call it."""
+    return _bucket(keys, buckets).astype(np.uint64) << np.uint64(32) | keys & np.uint64(0xFFFFFFFF)
+
+
 def _groups(sorted_values: np.ndarray) -> np.ndarray:
     """Where each group of equal values begins."""
     new = np.ones(len(sorted_values), bool)
@@ -117,13 +139,16 @@ def _firsts(codes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _announce(windows: Windows, buckets: int):
     def announce(table: pa.Table) -> pa.Table:
         units, _, _, firsts = windows.units(*arrays.utf8(table["_text"]))
-        start, _, keys, _ = windows.runs(units, firsts)
+        start, _, keys, codes, _ = windows.runs(units, firsts)
         docs = np.searchsorted(firsts, start, "right")
-        order = np.lexsort((docs, keys)) if len(docs) else docs
-        keys, docs = keys[order], docs[order]
+        order = np.lexsort((codes, keys))
+        keys, codes, docs = keys[order], codes[order], docs[order]
         begin = _groups(keys)
-        several = docs[begin] != docs[np.append(begin[1:], len(docs))[: len(begin)] - 1]
-        keys = np.repeat(keys[begin], 1 + several)  # a key of several documents is named twice
+        contexts = np.ones(len(keys), np.int64)
+        contexts[1:] = (codes[1:] != codes[:-1]) | (keys[1:] != keys[:-1])
+        if len(keys):  # a key of several documents is named at least twice, and more often if its contexts differ
+            several = np.minimum.reduceat(docs, begin) != np.maximum.reduceat(docs, begin)
+            keys = np.repeat(keys[begin], np.where(several, np.clip(np.add.reduceat(contexts, begin), 2, _NAMED), 1))
         to = _bucket(keys, buckets)
         cut = _groups(to)
         return pa.table({
@@ -135,16 +160,26 @@ def _announce(windows: Windows, buckets: int):
     return announce
 
 
-def _share(table: pa.Table) -> pa.Table:
-    """Of the keys announced to a bucket, return to each block those named more than once."""
-    sent = [np.frombuffer(x, np.uint32) for x in table["keys"].to_pylist()]
-    keys, times = np.unique(np.concatenate(sent), return_counts=True)
-    shared = keys[times > 1]
-    answers = [np.intersect1d(x, shared) for x in sent]
-    return pa.table({
-        "block": table["block"], "bucket": table["bucket"],
-        "keys": pa.array([x.tobytes() for x in answers], pa.binary()),
-    }).filter(pa.array([len(x) > 0 for x in answers]))
+def _share(crowd: int):
+    def share(table: pa.Table) -> pa.Table:
+        """Of the keys announced to a bucket, return to each block those named more than once, crowded ones apart."""
+        sent = [np.frombuffer(x, np.uint32) for x in table["keys"].to_pylist()]
+        keys, times = np.unique(np.concatenate(sent), return_counts=True)
+        answers = {
+            "keys": [np.intersect1d(x, keys[(times > 1) & (times <= crowd)]) for x in sent],
+            "crowded": [np.intersect1d(x, keys[times > crowd]) for x in sent],
+        }
+        return pa.table({
+            "block": table["block"], "bucket": table["bucket"],
+            **{n: pa.array([x.tobytes() for x in own], pa.binary()) for n, own in answers.items()},
+        }).filter(pa.array([len(a) + len(b) > 0 for a, b in zip(*answers.values(), strict=True)]))
+
+    return share
+
+
+def _member(names: np.ndarray, buckets: int) -> Callable[[np.ndarray], np.ndarray] | None:
+    """Tells which keys are among the names."""
+    return (lambda keys: np.isin(_names(keys, buckets), names)) if len(names) else None
 
 
 def _send(windows: Windows, buckets: int):
@@ -154,14 +189,16 @@ def _send(windows: Windows, buckets: int):
             return pa.table({n: pa.array([], t) for n, t in schema.items()})
         data, offsets = arrays.utf8(table["_text"])
         units, begin, end, firsts = windows.units(data, offsets)
-        start, size, keys, codes = windows.runs(units, firsts)
+        names, crowded = (
+            np.concatenate([
+                np.frombuffer(k, np.uint32).astype(np.uint64) | np.uint64(b << 32)
+                for b, k in zip(shared["bucket"].to_pylist(), shared[column].to_pylist(), strict=True)
+            ])
+            for column in ("keys", "crowded")
+        )
+        start, size, keys, codes, alone = windows.runs(units, firsts, _member(crowded, buckets))
         to = _bucket(keys, buckets)
-        names = np.concatenate([
-            np.frombuffer(k, np.uint32).astype(np.uint64) | np.uint64(b << 32)
-            for b, k in zip(shared["bucket"].to_pylist(), shared["keys"].to_pylist(), strict=True)
-        ])
-        own = to.astype(np.uint64) << np.uint64(32) | keys & np.uint64(0xFFFFFFFF)
-        some = np.flatnonzero(np.isin(own, names))
+        some = np.flatnonzero(np.isin(_names(keys, buckets), names) | alone)
         docs = _ids(table)[np.searchsorted(firsts, start[some], "right") - 1]
         one, _ = _firsts(codes[some], docs)
         docs, some = docs[one], some[one]
@@ -181,13 +218,27 @@ def _send(windows: Windows, buckets: int):
             rows["docs"].append(docs[a:b].tobytes())
             rows["sizes"].append(sizes.astype(np.uint32).tobytes())
             rows["text"].append(pa.compress(text.tobytes(), "zstd", asbytes=True))
+        if len(crowded):  # a note that the block gets back with the repeats
+            note = {"bucket": table["_block"][0].as_py(), "block": table["_block"][0].as_py(), "codes": crowded.tobytes()}
+            for n in schema:
+                rows[n].append(note.get(n))
         return pa.table({n: pa.array(rows[n], t) for n, t in schema.items()})
 
     return send
 
 
+_NO_REPEATS = pa.schema([("block", pa.int32()), *[(n, pa.binary()) for n in ("codes", "first", "last", "crowded")]]).empty_table()
+
+
 def _match(matcher: Matcher, windows: Windows):
     def match(table: pa.Table) -> pa.Table:
+        noted = table.filter(table["text"].is_null())
+        notes = pa.table({"block": noted["block"], "crowded": noted["codes"]})
+        table = table.filter(table["text"].is_valid())
+        found = compare(table) if len(table) else _NO_REPEATS
+        return pa.concat_tables([found, notes], promote_options="default").select(_NO_REPEATS.column_names)
+
+    def compare(table: pa.Table) -> pa.Table:
         def read(name: str, kind: type) -> list[np.ndarray]:
             return [np.frombuffer(x, kind) for x in table[name].to_pylist()]
 
@@ -226,6 +277,7 @@ def _match(matcher: Matcher, windows: Windows):
             "codes": _split(codes[index], cut),
             "first": _split(first.astype(np.uint16), cut),
             "last": _split(last.astype(np.uint16), cut),
+            "crowded": pa.nulls(len(cut), pa.binary()),
         })
 
     return match
@@ -248,11 +300,14 @@ def _spans(marked: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.flatnonzero(marked & ~before), np.flatnonzero(marked & ~after) + 1
 
 
-def _cut(windows: Windows):
+def _cut(windows: Windows, buckets: int):
     def cut(table: pa.Table, repeats: pa.Table) -> pa.Table:
         data, offsets = arrays.utf8(table["_text"])
         units, begin, end, firsts = windows.units(data, offsets)
-        start, size, _, codes = windows.runs(units, firsts)
+        noted = repeats["crowded"].drop_null().to_pylist()
+        repeats = repeats.filter(repeats["crowded"].is_null())
+        crowded = _member(np.frombuffer(b"".join(noted), np.uint64), buckets)
+        start, size, _, codes, _ = windows.runs(units, firsts, crowded)
         docs = _ids(table)[np.searchsorted(firsts, start, "right") - 1] if len(start) else start
         one, group = _firsts(codes, docs)
         lead = docs == docs[one][group]
@@ -318,7 +373,7 @@ def remove_repeats(docs: DataFrame, windows: Windows, matcher: Matcher, id_colum
         F.col(text_column).alias("_text"), row.alias("_row"),
     ).groupBy("_block")
     announced = dealt.applyInArrow(_announce(windows, buckets), _ANNOUNCED)
-    shared = announced.groupBy("bucket").applyInArrow(_share, _SHARED)
+    shared = announced.groupBy("bucket").applyInArrow(_share(max(CROWD, blocks)), _SHARED)
     pieces = dealt.cogroup(shared.groupBy("block")).applyInArrow(_send(windows, buckets), _PIECES)
     repeats = pieces.groupBy("bucket").applyInArrow(_match(matcher, windows), _REPEATS)
     schema = T.StructType([
@@ -327,4 +382,4 @@ def remove_repeats(docs: DataFrame, windows: Windows, matcher: Matcher, id_colum
         T.StructField("kept", T.BinaryType()),
         T.StructField("removed", T.ArrayType(T.ArrayType(T.LongType()))),
     ])
-    return dealt.cogroup(repeats.groupBy("block")).applyInArrow(_cut(windows), schema).select("row.*", "n_units", "kept", "removed")
+    return dealt.cogroup(repeats.groupBy("block")).applyInArrow(_cut(windows, buckets), schema).select("row.*", "n_units", "kept", "removed")

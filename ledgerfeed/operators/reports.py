@@ -286,7 +286,8 @@ def anomaly_scores(ops: DataFrame, ledger: DataFrame, wallets: DataFrame,
                    fare_type: str = FARE_TRAN_TYPE) -> DataFrame:
     """Score each operation by how unusual it is for its card, type and hour.
 
-    Components, each from per-group statistics joined back (no per-card window):
+    The statistics are combined into one profile row per card, type and hour, which the operations
+    are joined with once, so a card with very many operations spreads over its types and hours. Components:
 
     * amount_z: |amount - mean| / stddev of the card's amounts for that type;
     * hour_rarity: 1 - share of the card's operations in that hour of day;
@@ -298,22 +299,29 @@ def anomaly_scores(ops: DataFrame, ledger: DataFrame, wallets: DataFrame,
     classed = cut_lineage(split_matched(ops, ledger, fare_type).withColumn(
         "card", card_key("tran_type", "debit_wallet_no", "credit_wallet_no", fare_type),
     ).withColumn("_hour", F.hour("value_date")))
-    stats = classed.groupBy("card", "tran_type").agg(
+    stats = classed.groupBy(F.col("card").alias("_c"), F.col("tran_type").alias("_t")).agg(
         F.avg(F.col("credit_value").cast("double")).alias("_mean"),
         F.stddev_pop(F.col("credit_value").cast("double")).alias("_sd"),
     )
-    hours = classed.groupBy("card", "_hour").agg(F.count(F.lit(1)).alias("_in_hour"))
-    per_card = classed.groupBy("card").agg(F.count(F.lit(1)).alias("_card_ops"))
     known = wallets.select(F.col("wallet_no").alias("_w")).distinct()
-    scored = (
-        classed.join(stats, classed["card"].eqNullSafe(stats["card"]) & classed["tran_type"].eqNullSafe(stats["tran_type"]),
-                     "left").drop(stats["card"]).drop(stats["tran_type"])
-        .join(hours, ["card", "_hour"], "left")
-        .join(per_card, "card", "left")
-        .join(known, F.col("card") == F.col("_w"), "left")
+    groups = classed.groupBy("card", "tran_type", "_hour").agg(F.count(F.lit(1)).alias("_n")).select(
+        "card", "tran_type", "_hour",
+        F.sum("_n").over(Window.partitionBy("card", "_hour")).alias("_in_hour"),
+        F.sum("_n").over(Window.partitionBy("card")).alias("_card_ops"),
+    )
+    profile = groups.join(
+        stats, F.col("card").eqNullSafe(F.col("_c")) & F.col("tran_type").eqNullSafe(F.col("_t")),
+    ).join(known, F.col("card") == F.col("_w"), "left").select(
+        F.col("card").alias("_c"), F.col("tran_type").alias("_t"), F.col("_hour").alias("_h"),
+        "_in_hour", "_card_ops", "_mean", "_sd", "_w",
+    )
+    scored = classed.join(
+        profile,
+        F.col("card").eqNullSafe(F.col("_c")) & F.col("tran_type").eqNullSafe(F.col("_t")) & F.col("_hour").eqNullSafe(F.col("_h")),
     )
     z = F.when(F.col("_sd") > 0, F.abs(F.col("credit_value").cast("double") - F.col("_mean")) / F.col("_sd")).otherwise(0.0)
-    rarity = F.when(F.col("_in_hour").isNotNull(), 1 - F.col("_in_hour") / F.col("_card_ops")).otherwise(0.0)
+    placed = F.col("card").isNotNull() & F.col("_hour").isNotNull()
+    rarity = F.when(placed, 1 - F.col("_in_hour") / F.col("_card_ops")).otherwise(0.0)
     scored = scored.select(
         *OPERATION_COLUMNS,
         F.coalesce(z, F.lit(0.0)).alias("amount_z"),

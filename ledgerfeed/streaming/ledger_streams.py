@@ -57,8 +57,8 @@ def _run(df: DataFrame, out_dir: str, checkpoint_dir: str, mode: str = "append")
 def daily_turnover_stream(stream: DataFrame, watermark: str = "2 days") -> DataFrame:
     """Per card and day of date_of, amount and row count; rows later than the watermark are dropped.
 
-    A day is emitted once the watermark (the greatest operation time seen,
-    less ``watermark``) has passed its end, and its state is then released.
+    The state of a day is released once the watermark (the greatest operation time seen,
+    less ``watermark``) has passed its end.
     """
     timed = stream.where(F.col("card_num").isNotNull()).withColumn("_t", event_time("date_of"))
     agg = timed.withWatermark("_t", watermark).groupBy("card_num", F.window("_t", "1 day")).agg(
@@ -68,6 +68,11 @@ def daily_turnover_stream(stream: DataFrame, watermark: str = "2 days") -> DataF
     return agg.select("card_num", F.to_date(wall_clock(F.col("window.start"))).alias("op_day"), "total", "row_count")
 
 
+def _write_batch(out_dir: str):
+    """Write a batch into a folder of its own; a repeated batch replaces itself."""
+    return lambda batch, batch_id: batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+
+
 def _dedupe_batch(out_dir: str):
     """Write a batch's rows that no earlier batch has written; a repeated batch replaces its own rows."""
     stored = T.StructType([*LEDGER.fields, T.StructField("batch_id", T.LongType()), T.StructField("loaded_day", T.DateType())])
@@ -99,8 +104,19 @@ def sessions_stream(stream: DataFrame, gap: str = "1 hour", watermark: str = "2
 
 
 def run_daily_turnover(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
-    _run(daily_turnover_stream(ledger_stream(spark, landing_dir)), out_dir, checkpoint_dir)
-    return spark.read.parquet(out_dir)
+    """Turnover of every card and day so far, days that may still grow included.
+
+    Each batch writes the days that it changed; the latest figures of a day count.
+    """
+    days = daily_turnover_stream(ledger_stream(spark, landing_dir))
+    query = (
+        days.writeStream.outputMode("update").foreachBatch(_write_batch(out_dir))
+        .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    written = read_written(spark, out_dir, T.StructType([*days.schema, T.StructField("batch_id", T.LongType())]))
+    latest = F.max_by(F.struct("total", "row_count"), "batch_id").alias("latest")
+    return written.groupBy("card_num", "op_day").agg(latest).select("card_num", "op_day", "latest.*")
 
 
 def run_dedupe(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import collections
 import math
+import operator
 import os
 import pathlib
+import statistics
 
 import pandas as pd
 import pytest
@@ -15,6 +17,7 @@ from ledgerfeed.operators import feed_quality as fq
 from ledgerfeed.operators import holders as hold
 from ledgerfeed.operators import reports as rep
 from ledgerfeed.plans import export, feeds, ingest, ledger, reconciliation, reports
+from ledgerfeed.schemas import FARE_TRAN_TYPE
 from ledgerfeed.sources import feeds as feed_src
 from ledgerfeed.sources import tables
 from ledgerfeed.streaming import feed_streams
@@ -196,11 +199,30 @@ def test_forecast_matches_brute_force(spark, small):
         assert value == pytest.approx(round(sum(same) / len(same), 2))
 
 
-def test_anomaly_scores_cover_every_operation(spark, small):
-    scored = reports.operation_anomaly_scores(spark, small)
-    assert scored.count() == feeds.typed_operations(spark, small).count()
-    low = scored.agg(F.min("score")).first()[0]
-    assert low >= 0
+def test_anomaly_scores_match_plain_statistics(spark, odd):
+    scored = reports.operation_anomaly_scores(spark, odd).collect()
+    names = feeds.typed_operations(spark, odd).columns
+    key = operator.itemgetter(*names)
+    assert collections.Counter(map(key, scored)) == collections.Counter(tuple(r) for r in feeds.typed_operations(spark, odd).collect())
+    missing = {tuple(r) for r in reconciliation.unmatched_operations(spark, odd).select(*names).collect()}
+    wallets = {r.wallet_no for r in tables.wallets(spark, odd).collect()}
+    amounts, hours = collections.defaultdict(list), collections.defaultdict(list)
+
+    def card(r):
+        return r.debit_wallet_no if r.tran_type == FARE_TRAN_TYPE else r.credit_wallet_no
+
+    for r in scored:
+        if r.credit_value is not None:
+            amounts[card(r), r.tran_type].append(float(r.credit_value))
+        hours[card(r)].append(r.value_date and r.value_date.hour)
+    for r in scored:
+        own, day = amounts[card(r), r.tran_type], hours[card(r)]
+        spread = statistics.pstdev(own) if own else 0
+        z = abs(float(r.credit_value) - statistics.fmean(own)) / spread if spread > 0 and r.credit_value is not None else 0
+        rarity = 1 - day.count(r.value_date.hour) / len(day) if card(r) is not None and r.value_date else 0
+        assert (r.no_ledger, r.unknown_card) == (key(r) in missing, card(r) not in wallets or card(r) is None)
+        assert (r.amount_z, r.hour_rarity) == pytest.approx((z, rarity), abs=1e-6)
+        assert r.score == pytest.approx(min(z, 10) / 10 + rarity + r.no_ledger + r.unknown_card, abs=1e-6)
 
 
 def test_duplicate_groups_match_union_find(spark, odd):

@@ -94,6 +94,13 @@ def operation_records(messages: DataFrame, cutoff=None) -> DataFrame:
     )
 
 
+def uncovered_rows(ledger: DataFrame, messages: DataFrame, cutoff) -> DataFrame:
+    """Active ledger rows with a card, up to a cut-off, whose id is the base id of no message."""
+    covered = messages.select(base_id("doc_no").alias("id")).where(F.col("id").isNotNull()).distinct()
+    active = ledger.where((F.col("d") == 0) & (F.col("date_of") <= _k(cutoff)) & F.col("card_num").isNotNull())
+    return active.join(covered, "id", "left_anti")
+
+
 def stage_messages(ledger: DataFrame, messages: DataFrame, wallets: DataFrame, cutoff, fare: float = 19.0) -> DataFrame:
     """Messages to create for a cut-off: active ledger rows up to it that no message covers yet.
 
@@ -102,13 +109,7 @@ def stage_messages(ledger: DataFrame, messages: DataFrame, wallets: DataFrame, c
     The amount is the SL fare when the card has an SL-series wallet.
     """
     k = _k(cutoff)
-    covered = messages.select(base_id("doc_no").alias("id")).where(F.col("id").isNotNull()).distinct()
-    candidates = (
-        ledger.where((F.col("d") == 0) & (F.col("date_of") <= k) & F.col("card_num").isNotNull())
-        .select("id", "date_of", "card_num", "amount")
-        .join(covered, "id", "left_anti")
-        .distinct()
-    )
+    candidates = uncovered_rows(ledger, messages, k).select("id", "date_of", "card_num", "amount").distinct()
     sl_cards = sl_series(wallets).select(F.col("card_num").alias("_sl_card")).distinct()
     priced = candidates.join(sl_cards, candidates["card_num"] == sl_cards["_sl_card"], "left")
     return priced.select(
@@ -121,6 +122,19 @@ def stage_messages(ledger: DataFrame, messages: DataFrame, wallets: DataFrame, c
     )
 
 
+def stale_messages(messages: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Messages without a live ledger row: ``state`` is 'missing' (no row has the id) or 'deactivated' (all have d = 1).
+
+    The ledger is reduced to one row per document id before the join.
+    """
+    live = ledger.groupBy("id").agg(F.bool_or(F.coalesce(F.col("d") != 1, F.lit(True))).alias("_live"))
+    joined = messages.withColumn("_id", base_id("doc_no")).join(live, F.col("_id") == live["id"], "left")
+    return joined.where(~F.coalesce("_live", F.lit(False))).select(
+        "msg_id", "doc_no", "calc_date", "value_date", "credit_value",
+        F.when(F.col("_live").isNull(), "missing").otherwise("deactivated").alias("state"),
+    )
+
+
 def feed_elements(records: DataFrame) -> DataFrame:
     """Operation-history records renamed to their OPER element names (file_name kept)."""
     return records.select(

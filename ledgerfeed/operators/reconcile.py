@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfeed.functions.parsing import base_id, card_key
-from ledgerfeed.schemas import FARE_TRAN_TYPE, OPERATION_COLUMNS, REPORT_ORDER, TOTAL
-from ledgerfeed.session import cut_lineage
+from ledgerfeed.schemas import AMOUNT, FARE_TRAN_TYPE, OPERATION_COLUMNS, REPORT_ORDER, TOTAL
+from ledgerfeed.session import cut_lineage, write_and_read
 
 _LEDGER_KEYS = ("date_of", "card_num", "id")
 
@@ -84,6 +84,54 @@ def unmatched_operations(ops: DataFrame, ledger: DataFrame, fare_type: str = FAR
     return unmatched_against_keys(ops, ledger.select(*_LEDGER_KEYS), fare_type, wallet_cards)
 
 
+# What the ledger may hold of an operation that has no row there: ledger columns and the operation's
+# values they are compared with. The first one found names the cause.
+_NEAR_MATCHES = (
+    ("reissued_card", {"id": "base_id", "date_of": "value_date", "card_num": "card_key"}),
+    ("other_card", {"id": "base_id", "date_of": "value_date"}),
+    ("other_time", {"id": "base_id", "card_num": "own_card"}),
+    ("other_time", {"id": "base_id", "card_num": "card_key"}),
+    ("other_card_and_time", {"id": "base_id"}),
+)
+
+
+def unmatched_causes(ops: DataFrame, ledger: DataFrame, wallets: DataFrame,
+                     fare_type: str = FARE_TRAN_TYPE) -> DataFrame:
+    """Unmatched operations with the ``cause`` that kept each from finding its ledger row.
+
+    Ledger rows with the document ids in question are written once; every lookup then joins their
+    distinct keys, so neither repeated ledger rows nor a reused id multiply operations.
+    """
+    keyed = write_and_read(
+        match_keys(unmatched_operations(ops, ledger, fare_type), fare_type, wallets)
+        .withColumn("own_card", card_key("tran_type", "debit_wallet_no", "credit_wallet_no", fare_type)),
+        "unmatched-operations",
+    )
+    ids = keyed.select(F.col("base_id").alias("id")).distinct()
+    near = write_and_read(ledger.select(*_LEDGER_KEYS).join(ids, "id", "left_semi"), "near-ledger-rows")
+    cause = F.when(F.col("value_date").isNull() | F.col("own_card").isNull() | F.col("base_id").isNull(), "incomplete")
+    for i, (name, keys) in enumerate(_NEAR_MATCHES):
+        known = near.select(*[F.col(c).alias(f"_{c}{i}") for c in keys]).distinct().withColumn(f"_found{i}", F.lit(True))
+        keyed = keyed.join(known, [F.col(own) == F.col(f"_{c}{i}") for c, own in keys.items()], "left")
+        cause = cause.when(F.col(f"_found{i}"), name)
+    return keyed.select(*OPERATION_COLUMNS, cause.otherwise("not_posted").alias("cause"))
+
+
+def missing_ledger_rows(current: DataFrame, ledger: DataFrame, wallets: DataFrame, posted_at: str,
+                        fare_type: str = FARE_TRAN_TYPE) -> DataFrame:
+    """Ledger rows for complete operations whose document id the ledger lacks altogether.
+
+    ``current`` holds the current version of each operation. An id that the ledger has is left
+    alone whatever its card, time or amount, so nothing is booked twice.
+    """
+    keyed = match_keys(current, fare_type, wallets).select(
+        F.col("base_id").alias("id"), F.col("value_date").alias("date_of"), F.col("card_key").alias("card_num"),
+        F.lit(0).alias("d"), F.col("credit_value").cast(AMOUNT).alias("amount"), "tran_type",
+    ).dropna().drop("tran_type")
+    return keyed.join(ledger.select("id"), "id", "left_anti").distinct().withColumn(
+        "loaded_at", F.lit(posted_at).cast("timestamp_ntz"))
+
+
 def ledger_match(ops: DataFrame, ledger: DataFrame, fare_type: str = FARE_TRAN_TYPE) -> DataFrame:
     """Every (operation, matching ledger row) pair, and unmatched operations once with null ledger columns."""
     keyed = match_keys(ops, fare_type)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from ledgerfeed.functions import naming
 from ledgerfeed.operators import export as exp
 from ledgerfeed.schemas import AMOUNT
-from ledgerfeed.session import cut_lineage, new_run_dir
+from ledgerfeed.session import cut_lineage, new_run_dir, write_and_read
 from ledgerfeed.sources import feeds as feed_src
 from ledgerfeed.sources import tables, xml_files
 from ledgerfeed.sources.runs import latest_runs, new_run_id, read_runs, read_written
@@ -26,6 +26,8 @@ from ledgerfeed.sources.writes import clustered_for_write
 # Default run: the export of 15 August 2017, whose cut-off is 14 August 23:59:59.
 DEFAULT_RUN_DAY = "2017-08-15"
 DEFAULT_CUTOFF = "2017-08-14 23:59:59"
+# Default run days of a catch-up: the last week of the data.
+DEFAULT_SPAN = ("2017-08-26", "2017-09-01")
 SL_FARE = 19.0
 
 # Record element of each feed.
@@ -46,7 +48,8 @@ STAGED_SCHEMA = T.StructType([
     T.StructField("card_num", T.StringType()),
     T.StructField("credit_value", AMOUNT),
 ])
-COMMIT_SCHEMA = T.StructType([T.StructField("calc_date", T.TimestampNTZType())])
+# A run counts once its marker is there: one row per feed, or one without a feed if it only staged messages.
+COMMIT_SCHEMA = T.StructType([T.StructField("calc_date", T.TimestampNTZType()), *MARKER_SCHEMA.fields])
 
 
 def cutoff_for_run(run_day: str) -> str:
@@ -155,24 +158,31 @@ def export_history_backfill(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def committed_messages(spark: SparkSession, out: str, but: str | None = None) -> DataFrame:
     """Staged messages of committed runs, of each cut-off the latest, leaving out the cut-off ``but``."""
-    latest = latest_runs(read_runs(spark, f"{out}/commits", COMMIT_SCHEMA), "calc_date")
+    latest = latest_runs(read_runs(spark, f"{out}/markers", COMMIT_SCHEMA), "calc_date")
     if but is not None:
         latest = latest.where(F.col("calc_date") != F.lit(but).cast("timestamp_ntz"))
     return read_runs(spark, f"{out}/staged_messages", STAGED_SCHEMA).join(latest, ["run_id", "calc_date"], "left_semi")
 
 
-def _stage(spark: SparkSession, data_dir: str, cutoff: str, fare: float, out: str, run_id: str) -> DataFrame:
-    """Write the messages of a run; they count only once the run is committed."""
-    earlier = committed_messages(spark, out, but=cutoff)
-    messaged = tables.messages(spark, data_dir).select("doc_no").unionByName(earlier.select("doc_no"))
-    staged = exp.stage_messages(tables.ledger(spark, data_dir), messaged, tables.wallets(spark, data_dir), cutoff, fare)
+def _stage(spark: SparkSession, data_dir: str, cutoff: str, fare: float, out: str, run_id: str,
+           due: DataFrame | None = None) -> DataFrame:
+    """Write the messages of a run; they count only once the run is committed.
+
+    ``due`` may hold the ledger rows that the stored messages don't cover, to spare reading both again.
+    """
+    messaged = committed_messages(spark, out, but=cutoff).select("doc_no")
+    if due is None:
+        due, messaged = tables.ledger(spark, data_dir), messaged.unionByName(tables.messages(spark, data_dir).select("doc_no"))
+    staged = exp.stage_messages(due, messaged, tables.wallets(spark, data_dir), cutoff, fare)
     staged.write.parquet(f"{out}/staged_messages/run_id={run_id}")
     return read_written(spark, f"{out}/staged_messages/run_id={run_id}", STAGED_SCHEMA)
 
 
-def _commit(spark: SparkSession, cutoff: str, out: str, run_id: str) -> None:
-    commit = spark.range(1).select(F.lit(cutoff).cast("timestamp_ntz").alias("calc_date"))
-    commit.write.parquet(f"{out}/commits/run_id={run_id}")
+def _commit(spark: SparkSession, cutoff: str, out: str, run_id: str, feeds: list[tuple[str | None, str | None, int | None]]) -> DataFrame:
+    """Write the marker of a run as one small file, so that it is there as a whole or not at all."""
+    marker = spark.createDataFrame(feeds, MARKER_SCHEMA).withColumn("calc_date", F.lit(cutoff).cast("timestamp_ntz"))
+    marker.coalesce(1).write.parquet(f"{out}/markers/run_id={run_id}")
+    return read_written(spark, f"{out}/markers/run_id={run_id}", MARKER_SCHEMA)
 
 
 def stage_messages(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, fare: float = SL_FARE,
@@ -184,7 +194,7 @@ def stage_messages(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUT
     """
     out, run_id = out_dir or new_run_dir(spark, "stage-messages"), new_run_id()
     staged = _stage(spark, data_dir, cutoff, fare, out, run_id)
-    _commit(spark, cutoff, out, run_id)
+    _commit(spark, cutoff, out, run_id, [(None, None, None)])
     return staged
 
 
@@ -192,14 +202,18 @@ def daily_export(spark: SparkSession, data_dir: str, run_day: str = DEFAULT_RUN_
                  out_dir: str | None = None) -> DataFrame:
     """The daily batch: stage messages, write client, wallet and operation-history feeds, then the marker.
 
-    Feeds and marker (feed, file_name, row_count) lie in the run's own folder, ``runs/<run id>``. The
-    marker is written only after all three feeds; any failure raises before it, and the run's messages
+    Feeds lie in the run's own folder, ``runs/<run id>``, and the marker (feed, file_name, row_count) in
+    ``markers``. It is written only after all three feeds; any failure raises before it, and the run's messages
     then don't count, so that it can simply be run again. Staged messages join the
     operation-history feed with their card as the credit wallet.
     """
-    out, run_id = out_dir or new_run_dir(spark, "daily-export"), new_run_id()
+    return _export_day(spark, data_dir, run_day, fare, out_dir or new_run_dir(spark, "daily-export"))
+
+
+def _export_day(spark: SparkSession, data_dir: str, run_day: str, fare: float, out: str, due: DataFrame | None = None) -> DataFrame:
+    run_id = new_run_id()
     cutoff, run = cutoff_for_run(run_day), f"{out}/runs/{run_id}"
-    staged = _stage(spark, data_dir, cutoff, fare, out, run_id)
+    staged = _stage(spark, data_dir, cutoff, fare, out, run_id, due)
     messages = tables.messages(spark, data_dir).unionByName(
         staged.select(
             F.lit(None).cast("bigint").alias("msg_id"), "doc_no", "calc_date", "value_date", "credit_value",
@@ -217,9 +231,37 @@ def daily_export(spark: SparkSession, data_dir: str, run_day: str = DEFAULT_RUN_
     counts.append(("wallet", name, write_feed(_upper_elements(wallets), f"{run}/feeds/{name}", WALLET_ROW)))
     name, n = _write_ophist(spark, messages, cutoff, f"{run}/feeds")
     counts.append(("ophist", name, n))
-    spark.createDataFrame(counts, MARKER_SCHEMA).coalesce(1).write.parquet(f"{run}/marker")
-    _commit(spark, cutoff, out, run_id)
-    return read_written(spark, f"{run}/marker", MARKER_SCHEMA)
+    return _commit(spark, cutoff, out, run_id, counts)
+
+
+def export_catch_up(spark: SparkSession, data_dir: str, first_day: str = DEFAULT_SPAN[0], last_day: str = DEFAULT_SPAN[1],
+                    fare: float = SL_FARE, out_dir: str | None = None) -> DataFrame:
+    """Run every daily export of a span of run days that has no marker yet in ``out_dir``, oldest first.
+
+    All days share the message table in ``out_dir``, so a ledger id is messaged once. If a day fails, the error is
+    raised and nothing of that day counts; starting again goes on from there. Returns the messages of all days
+    of the span with their ``run_day``.
+    """
+    out = out_dir or new_run_dir(spark, "export-catch-up")
+    first, last = (datetime.strptime(d, "%Y-%m-%d") for d in (first_day, last_day))
+    days = [f"{first + timedelta(days=i):%Y-%m-%d}" for i in range((last - first).days + 1)]
+    markers = read_runs(spark, f"{out}/markers", COMMIT_SCHEMA)
+    exported = markers.where(F.col("feed").isNotNull()).join(latest_runs(markers, "calc_date"), ["run_id", "calc_date"], "left_semi")
+    done = {f"{r[0]:%Y-%m-%d %H:%M:%S}" for r in exported.select("calc_date").distinct().collect()}  # a row for each day
+    open_days = [d for d in days if cutoff_for_run(d) not in done]
+    if open_days:
+        uncovered = exp.uncovered_rows(tables.ledger(spark, data_dir), tables.messages(spark, data_dir), cutoff_for_run(open_days[-1]))
+        due = write_and_read(uncovered, "rows-to-message")
+        for day in open_days:
+            _export_day(spark, data_dir, day, fare, out, due)
+    cutoffs = [F.lit(cutoff_for_run(d)).cast("timestamp_ntz") for d in days]
+    created = committed_messages(spark, out).where(F.col("calc_date").isin(cutoffs))
+    return created.select(F.date_add(F.to_date("calc_date"), 1).alias("run_day"), *STAGED_SCHEMA.names)
+
+
+def stale_export_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export messages whose ledger rows are missing or have since been soft-deleted, to tell the receiver."""
+    return exp.stale_messages(tables.messages(spark, data_dir), tables.ledger(spark, data_dir))
 
 
 # DuckDB statements stating what the jobs above return, used by the tests.
@@ -294,6 +336,32 @@ def _stage_sql(cutoff: str) -> str:
 
 STAGE_MESSAGES_SQL = _stage_sql(DEFAULT_CUTOFF)
 
+# A ledger id is messaged by the first run that finds it, with the rows that it has by then.
+EXPORT_CATCH_UP_SQL = f"""
+WITH due AS (
+    SELECT *, greatest(CAST(date_of AS DATE) + 1, DATE '{DEFAULT_SPAN[0]}') AS run_day
+    FROM ({_STAGED.format(cutoff=cutoff_for_run(DEFAULT_SPAN[1]))})
+)
+SELECT CAST(run_day AS DATE) AS run_day, CAST(id AS VARCHAR) AS doc_no,
+       CAST(run_day AS TIMESTAMP) - INTERVAL 1 SECOND AS calc_date, date_of AS value_date, card_num,
+       CAST(CASE WHEN card_num IN (SELECT card_num FROM wallets WHERE upper({_TRIM.format(x='series')}) = 'SL')
+            THEN {SL_FARE} ELSE amount END AS DECIMAL(18,2)) AS credit_value
+FROM due QUALIFY run_day = min(run_day) OVER (PARTITION BY id)"""
+
+STALE_EXPORT_MESSAGES_SQL = """
+WITH keyed AS (
+    SELECT *, CASE WHEN contains(doc_no, '_') THEN substr(doc_no, 1, length(doc_no) - 2) ELSE doc_no END AS base
+    FROM export_messages
+), counted AS (
+    SELECT k.msg_id, count(l.id) AS ledger_rows, count(*) FILTER (WHERE l.id IS NOT NULL AND l.d IS DISTINCT FROM 1) AS live
+    FROM keyed k LEFT JOIN card_ledger l
+      ON l.id = CASE WHEN regexp_matches(k.base, '^[+-]?[0-9]+$') THEN TRY_CAST(k.base AS BIGINT) END
+    GROUP BY k.msg_id
+)
+SELECT msg_id, doc_no, calc_date, value_date, credit_value,
+       CASE WHEN ledger_rows = 0 THEN 'missing' ELSE 'deactivated' END AS state
+FROM export_messages JOIN counted USING (msg_id) WHERE live = 0"""
+
 _RUN_CUTOFF = cutoff_for_run(DEFAULT_RUN_DAY)
 
 DAILY_EXPORT_SQL = f"""

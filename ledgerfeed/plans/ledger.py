@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfeed.operators import ledger as led
+from ledgerfeed.operators.reconcile import missing_ledger_rows
+from ledgerfeed.plans import feeds
+from ledgerfeed.schemas import FARE_TRAN_TYPE
 from ledgerfeed.session import new_run_dir
 from ledgerfeed.sources import tables
 
@@ -13,6 +16,9 @@ DEFAULT_CARD = "0189990001"
 DEFAULT_DAY_FROM = "01.07.2017"
 DEFAULT_DAY_TO = "15.07.2017"
 
+# Default posting time of restored rows: the morning after the last delivered day.
+DEFAULT_POSTED_AT = "2017-09-01 00:00:00"
+
 
 def ledger_scan(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """The ledger, optionally restricted to start <= date_of <= end."""
@@ -55,6 +61,14 @@ def apply_deactivation_requests(spark: SparkSession, data_dir: str, out_dir: str
     return write_ledger_version(new_ledger, f"{out}/ledger")
 
 
+def restore_ledger_rows(spark: SparkSession, data_dir: str, posted_at: str = DEFAULT_POSTED_AT,
+                        out_dir: str | None = None) -> DataFrame:
+    """Post the delivered operations that the ledger lacks altogether; write and return the whole new ledger."""
+    ledger = tables.ledger(spark, data_dir)
+    missing = missing_ledger_rows(feeds.current_operations(spark, data_dir), ledger, tables.wallets(spark, data_dir), posted_at)
+    return write_ledger_version(ledger.unionByName(missing), out_dir or new_run_dir(spark, "restored-ledger"))
+
+
 def card_daily_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per card and day: count and total of all ledger rows and of active ones."""
     return led.card_daily_turnover(tables.ledger(spark, data_dir))
@@ -117,6 +131,22 @@ SELECT id, date_of, card_num, CASE WHEN id IN (SELECT id FROM ({_SELECTED})) THE
        amount, loaded_at
 FROM card_ledger"""
 
+RESTORE_LEDGER_ROWS_SQL = f"""
+WITH keyed AS (
+    SELECT CASE WHEN contains(doc_no, '_') THEN substr(doc_no, 1, length(doc_no) - 2) ELSE doc_no END AS base,
+           CASE WHEN tran_type = '{FARE_TRAN_TYPE}' THEN debit_wallet_no ELSE credit_wallet_no END AS wallet,
+           value_date, credit_value
+    FROM ({feeds.CURRENT_OPERATIONS_SQL}) WHERE tran_type IS NOT NULL AND credit_value IS NOT NULL
+)
+SELECT {_LEDGER} FROM card_ledger
+UNION ALL
+SELECT DISTINCT TRY_CAST(base AS BIGINT), value_date, coalesce(w.card_num, wallet), 0, credit_value,
+       TIMESTAMP '{DEFAULT_POSTED_AT}'
+FROM keyed LEFT JOIN wallets w ON w.wallet_no = wallet
+WHERE regexp_matches(base, '^[+-]?[0-9]+$') AND TRY_CAST(base AS BIGINT) IS NOT NULL
+  AND value_date IS NOT NULL AND wallet IS NOT NULL
+  AND TRY_CAST(base AS BIGINT) NOT IN (SELECT id FROM card_ledger)"""
+
 _REQUEST_DAY = (
     "CAST(try_strptime(printf('%02d.%02d.%04d', CAST(p.d AS INTEGER), CAST(p.m AS INTEGER), CAST(p.y AS INTEGER)),"
     " '%d.%m.%Y') AS TIMESTAMP)"

@@ -35,6 +35,13 @@ def unmatched_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.unmatched_operations(operations(spark, data_dir), tables.ledger(spark, data_dir))
 
 
+def unmatched_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmatched operations with the reason why each found no ledger row, so that it can be corrected."""
+    return rec.unmatched_causes(
+        operations(spark, data_dir), tables.ledger(spark, data_dir), tables.wallets(spark, data_dir),
+    )
+
+
 def ledger_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every operation paired with each ledger row it matches, and unmatched operations once."""
     return rec.ledger_match(operations(spark, data_dir), tables.ledger(spark, data_dir))
@@ -115,7 +122,7 @@ def messages_not_in_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [
-    "operations", "match_keys", "unmatched_operations", "ledger_match", "message_join",
+    "operations", "match_keys", "unmatched_operations", "unmatched_causes", "ledger_match", "message_join",
     "reconcile", "reconcile_summary", "reconcile_sorted", "reconcile_window", "reconcile_mapped",
     "wallet_to_card", "reconcile_daily_status", "ledger_not_in_feeds", "amount_mismatches",
     "operations_without_message", "messages_not_in_feeds",
@@ -174,6 +181,19 @@ SELECT k.card_key AS wallet_no, coalesce(w.card_num, k.card_key) AS card_num, w.
 FROM (SELECT DISTINCT card_key FROM keyed_operations WHERE card_key IS NOT NULL) k
 LEFT JOIN wallets w ON w.wallet_no = k.card_key""")
 
+UNMATCHED_CAUSES_SQL = with_ctes(MATCH_KEYS_CTE, f"""
+SELECT {_OPS},
+       CASE WHEN value_date IS NULL OR card_key IS NULL OR base_id IS NULL THEN 'incomplete'
+            WHEN (base_id, value_date, card) IN (SELECT (id, date_of, card_num) FROM card_ledger WHERE card_num IS NOT NULL)
+              THEN 'reissued_card'
+            WHEN (base_id, value_date) IN (SELECT (id, date_of) FROM card_ledger) THEN 'other_card'
+            WHEN (base_id, card_key) IN (SELECT (id, card_num) FROM card_ledger WHERE card_num IS NOT NULL)
+              OR (base_id, card) IN (SELECT (id, card_num) FROM card_ledger WHERE card_num IS NOT NULL) THEN 'other_time'
+            WHEN base_id IN (SELECT id FROM card_ledger) THEN 'other_card_and_time'
+            ELSE 'not_posted' END AS cause
+FROM (SELECT o.*, coalesce(w.card_num, o.card_key) AS card
+      FROM unmatched_operations o LEFT JOIN wallets w ON w.wallet_no = o.card_key)""")
+
 RECONCILE_DAILY_STATUS_SQL = with_ctes(MATCH_KEYS_CTE + """,
 classed AS (
     SELECT o.*, EXISTS (

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerfeed.operators import feed_quality as fq
 from ledgerfeed.operators import holders as hold
 from ledgerfeed.operators import reports as rep
+from ledgerfeed.operators.reconcile import missing_ledger_rows
 from ledgerfeed.plans import export, feeds, ingest, ledger, reconciliation, reports
 from ledgerfeed.schemas import FARE_TRAN_TYPE
 from ledgerfeed.sources import feeds as feed_src
@@ -78,7 +79,7 @@ def test_daily_export_marker_and_failure(spark, small, scratch, monkeypatch):
     failed = os.path.join(scratch, "failed")
     with pytest.raises(OSError):
         export.daily_export(spark, small, out_dir=failed)
-    assert not list(pathlib.Path(failed).glob("runs/*/marker"))
+    assert list(pathlib.Path(scratch).glob("ok/markers/*")) and not list(pathlib.Path(failed).glob("markers/*"))
     monkeypatch.undo()
     # The failed run's messages don't count: the next attempt stages them again.
     again = export.daily_export(spark, small, out_dir=failed).collect()
@@ -98,6 +99,34 @@ def test_messages_are_staged_once(spark, small, scratch):
     assert next_day and not staged & {r.doc_no for r in next_day}
 
 
+def test_catch_up_goes_on_after_a_failed_day(spark, small, scratch, monkeypatch):
+    span = {"first_day": "2017-08-14", "last_day": "2017-08-16"}
+    expected = export.export_catch_up(spark, small, **span, out_dir=os.path.join(scratch, "ok")).collect()
+    assert {str(r.run_day) for r in expected} == {"2017-08-14", "2017-08-15", "2017-08-16"}
+    write, out = export._write_ophist, os.path.join(scratch, "failed")
+
+    def broken(spark, messages, cutoff, path):
+        if cutoff.startswith("2017-08-14"):
+            raise OSError("operation-history feed could not be written")
+        return write(spark, messages, cutoff, path)
+
+    monkeypatch.setattr(export, "_write_ophist", broken)
+    with pytest.raises(OSError):
+        export.export_catch_up(spark, small, **span, out_dir=out)
+    assert len(list(pathlib.Path(out).glob("markers/run_id*"))) == 1
+    monkeypatch.undo()
+    for _ in range(2):  # the second time there is nothing left to do
+        assert _counter_of(export.export_catch_up(spark, small, **span, out_dir=out).collect()) == _counter_of(expected)
+        assert len(list(pathlib.Path(out).glob("markers/run_id*"))) == 3
+
+
+def test_restoring_again_adds_nothing(spark, small, scratch):
+    restored = ledger.restore_ledger_rows(spark, small, out_dir=os.path.join(scratch, "first"))
+    assert restored.count() > tables.ledger(spark, small).count()
+    again = missing_ledger_rows(feeds.current_operations(spark, small), restored, tables.wallets(spark, small), "2017-09-02")
+    assert again.isEmpty()
+
+
 def test_staged_messages_match_their_ledger_rows(spark, small, scratch):
     from ledgerfeed.operators import reconcile
 

@@ -252,43 +252,30 @@ def message_join(unmatched: DataFrame, messages: DataFrame) -> DataFrame:
     return paired.unionByName(alone)
 
 
-def with_positions(chunks: DataFrame, order: list[Column], pos_col: str = "pos") -> DataFrame:
-    """Expand report chunks in ``order`` with a 1-based position, without a single-partition window.
-
-    The chunks are range-partitioned and sorted, then checkpointed so every
-    pass below sees the same partitions. Per-partition row totals (one row
-    per partition, a proven small size) become broadcast offsets; inside a
-    partition a running sum of chunk lengths gives each chunk's first
-    position, and the chunk expands to consecutive positions.
+def with_positions(ordered: DataFrame, pos_col: str = "pos") -> DataFrame:
+    """Number sorted rows from 1 in ``pos_col``, without another shuffle or a single-partition sort.
+
+    The rows are checkpointed with their number inside their partition, so every pass below sees the
+    same partitions. Row counts (one per partition, a proven small size) become broadcast offsets.
     """
-    ordered = cut_lineage(
-        chunks.orderBy(*order, F.col("_chunk"))
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mono", F.monotonically_increasing_id())
-    )
-    totals = ordered.groupBy("_pid").agg(F.sum("_len").alias("_n"))
-    offsets = totals.select(
+    rows = cut_lineage(ordered.withColumn("_at", F.monotonically_increasing_id()))  # partition << 33 | row number
+    part = F.shiftright("_at", 33)
+    offsets = rows.groupBy(part.alias("_pid")).agg(F.count("*").alias("_n")).select(
         "_pid",
         F.coalesce(
             F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0),
         ).alias("_off"),
     )
-    in_part = Window.partitionBy("_pid").orderBy("_mono").rowsBetween(Window.unboundedPreceding, -1)
-    based = ordered.withColumn("_before", F.coalesce(F.sum("_len").over(in_part), F.lit(0)))
-    based = based.join(F.broadcast(offsets), "_pid")
-    expanded = based.select(
-        *OPERATION_COLUMNS,
-        (F.col("_off") + F.col("_before")).alias("_base"),
-        F.posexplode(F.array_repeat(F.lit(0), F.col("_len").cast("int"))).alias("_i", "_r"),
+    number = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    return rows.join(F.broadcast(offsets), part == F.col("_pid")).select(
+        (F.col("_off") + number + 1).cast("bigint").alias(pos_col), *ordered.columns,
     )
-    return expanded.select((F.col("_base") + F.col("_i") + 1).cast("bigint").alias(pos_col), *OPERATION_COLUMNS)
 
 
 def reconcile_sorted(ops: DataFrame, ledger: DataFrame, messages: DataFrame,
                      fare_type: str = FARE_TRAN_TYPE) -> DataFrame:
     """The report rows with ``pos``, their 1-based position in report order."""
-    chunks = cut_lineage(report_chunks(unmatched_operations(ops, ledger, fare_type), messages))
-    return with_positions(chunks, report_order(chunks))
+    return with_positions(reconcile(ops, ledger, messages, fare_type))
 
 
 def reconcile_window(ops: DataFrame, ledger: DataFrame, messages: DataFrame, start, end,

@@ -103,12 +103,13 @@ def sessions_stream(stream: DataFrame, gap: str = "1 hour", watermark: str = "2
     return agg.select("card_num", "session_start", "session_end", "row_count", "total")
 
 
-def run_daily_turnover(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+def run_daily_turnover(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                       max_files_per_trigger: int = 1) -> DataFrame:
     """Turnover of every card and day so far, days that may still grow included.
 
     Each batch writes the days that it changed; the latest figures of a day count.
     """
-    days = daily_turnover_stream(ledger_stream(spark, landing_dir))
+    days = daily_turnover_stream(ledger_stream(spark, landing_dir, max_files_per_trigger))
     query = (
         days.writeStream.outputMode("update").foreachBatch(_write_batch(out_dir))
         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
@@ -119,16 +120,18 @@ def run_daily_turnover(spark: SparkSession, landing_dir: str, out_dir: str, chec
     return written.groupBy("card_num", "op_day").agg(latest).select("card_num", "op_day", "latest.*")
 
 
-def run_dedupe(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+def run_dedupe(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+               max_files_per_trigger: int = 1) -> DataFrame:
     """Every distinct ledger row once, however late its repeats arrive and in whatever order."""
     query = (
-        ledger_stream(spark, landing_dir).writeStream.foreachBatch(_dedupe_batch(out_dir))
+        ledger_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(_dedupe_batch(out_dir))
         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     )
     query.awaitTermination()
     return read_written(spark, out_dir, LEDGER)
 
 
-def run_sessions(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
-    _run(sessions_stream(ledger_stream(spark, landing_dir)), out_dir, checkpoint_dir)
+def run_sessions(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                 max_files_per_trigger: int = 1) -> DataFrame:
+    _run(sessions_stream(ledger_stream(spark, landing_dir, max_files_per_trigger)), out_dir, checkpoint_dir)
     return spark.read.parquet(out_dir)

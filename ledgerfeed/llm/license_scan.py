@@ -7,6 +7,7 @@ bounded errors decides, and tells the span and the errors.
 
 from __future__ import annotations
 
+from bisect import bisect
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -68,11 +69,12 @@ class Notice:
                 if found:
                     places.add((found.start(), found.end(), sum(found.fuzzy_counts)))
                 at = words.find(seed, at + 1)
-        result = []
-        for a, b, errors in sorted(places, key=lambda p: (p[2], p[0])):
-            if all(b <= x or a >= y for x, y, _ in result):
-                result.append((a, b, errors))
-        return sorted(result)
+        result: list[tuple[int, int, int]] = []  # ordered, without overlaps
+        for place in sorted(places, key=lambda p: (p[2], p[0])):
+            i = bisect(result, place)
+            if (i == 0 or result[i - 1][1] <= place[0]) and (i == len(result) or place[1] <= result[i][0]):
+                result.insert(i, place)
+        return result
 
 
 def _scan(names: tuple[tuple[str, str], ...], notices: tuple[tuple[str, str], ...]):
@@ -91,9 +93,10 @@ def _scan(names: tuple[tuple[str, str], ...], notices: tuple[tuple[str, str], ..
         for notice in wanted:
             for a, b, errors in notice.search(words):
                 found.append({"label": notice.label, "exact": False, "at": a, "end": b, "errors": errors, "score": 1 - errors / len(notice.text)})
+        spaces = np.flatnonzero(np.frombuffer(words, np.uint8) == 0x20) if found else None
         for hit in found:
-            hit["first_word"] = words.count(b" ", 0, hit.pop("at")) - 1
-            hit["end_word"] = words.count(b" ", 0, hit.pop("end"))
+            hit["first_word"] = int(np.searchsorted(spaces, hit.pop("at"))) - 1
+            hit["end_word"] = int(np.searchsorted(spaces, hit.pop("end")))
         return len(parts), found
 
     def scan(texts: pa.Array) -> list[pa.Array]:

@@ -117,6 +117,19 @@ def test_licence_notices(spark):
     assert [(found[i].n_words, found[i].notices) for i in (3, 4, 5)] == [(3, []), (0, []), (0, [])]
 
 
+def test_licence_notices_of_a_very_long_text(spark):
+    """Many notices in one text: every place once, in order, in time that grows with their number."""
+    many = 20_000
+    made = [(1, "Released under the MIT license, all right reserved. " * many)]
+    notices = find_notices(spark.createDataFrame(made, "id int, text string")).first().notices
+    places = collections.defaultdict(list)
+    for n in notices:
+        places[n.label, n.exact].append(n.first_word)
+    assert places["mit", True] == [8 * i + 3 for i in range(many)]
+    assert places["mit", False] == [8 * i for i in range(many)]
+    assert places["rights-reserved", False] == [8 * i + 5 for i in range(many)]
+
+
 def test_language(spark):
     words = {"de": "der und nicht ein schön über", "fr": "le été dans une être où"}
     rng = np.random.default_rng(3)

@@ -88,13 +88,13 @@ def _halfway(points: np.ndarray, codes: np.ndarray, reach: int) -> tuple[np.ndar
     """Link each fingerprint to all codes up to ``reach`` flips away that lie on its grid point.
 
     Two fingerprints up to twice as far apart share such a code, so a crowded point
-    needs no pairs: its members are linked through these codes.
+    needs no pairs: its members are linked through these codes. A fingerprint also links to itself.
     """
     seen, owner, target = codes, codes, points
     for _ in range(reach):
         flips = [seen] + [seen ^ (_ONE << np.uint64(b)) for b in range(64)]
         seen, owner, target = np.concatenate(flips), np.tile(owner, 65), np.tile(target, 65)
-    there = (embed(seen) == target) & (seen != owner)
+    there = embed(seen) == target
     return owner[there], seen[there]
 
 
@@ -114,8 +114,9 @@ def _link(distance: int):
             right.append(codes[step:][near])
         return (np.concatenate(left), np.concatenate(right)) if left else (codes[:0], codes[:0])
 
-    def batch_of(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
+    def batch_of(a: np.ndarray, b: np.ndarray, halfway: bool) -> pa.RecordBatch:
+        columns = [pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), pa.array(np.full(len(a), halfway))]
+        return pa.RecordBatch.from_arrays(columns, ["a", "b", "halfway"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         points = codes = np.zeros(0, np.uint64)
@@ -132,16 +133,33 @@ def _link(distance: int):
             open_ = batch is not None and not full[-1]  # the last point may go on in the next batch
             crowd = np.repeat(full, sizes)
             done = len(points) - (sizes[-1] if open_ else 0)
-            yield batch_of(*compare(points[:done][~crowd[:done]], codes[:done][~crowd[:done]]))
+            yield batch_of(*compare(points[:done][~crowd[:done]], codes[:done][~crowd[:done]]), halfway=False)
             for at in range(0, int(crowd.sum()), 10_000):
                 part = slice(at, at + 10_000)
-                yield batch_of(*_halfway(points[crowd][part], codes[crowd][part], reach))
+                yield batch_of(*_halfway(points[crowd][part], codes[crowd][part], reach), halfway=True)
             crowded = points[-1] if full[-1] else None
             points, codes = points[done:], codes[done:]
 
     return link
 
 
+def link_fingerprints(codes: DataFrame, distance: int) -> DataFrame:
+    """Links (``a``, ``b``) whose components are those of all distinct fingerprints in ``code`` up to ``distance`` bits apart.
+
+    In crowds the links lead through codes halfway between fingerprints, which need not be fingerprints themselves.
+    """
+    reach = -(-distance // 2)
+    met = codes.select("code").mapInArrow(_visit(reach), "point long, code long")
+    links = met.repartition("point").sortWithinPartitions("point").mapInArrow(_link(distance), "a long, b long, halfway boolean")
+    if distance % 2:
+        # Two fingerprints that both lie ``reach`` flips from a code are one bit too far apart, so a code
+        # only links if some fingerprint is nearer.
+        links = write_and_read(links, "simhash-links")
+        near = links.where(F.col("halfway") & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) < reach)).select("b").distinct()
+        links = links.where("not halfway").unionByName(links.where("halfway").join(near, "b", "left_semi"))
+    return links.where("a <> b").select("a", "b")
+
+
 def near_duplicates(
     docs: DataFrame, shingle: int = 3, distance: int = 2, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -156,9 +174,7 @@ def near_duplicates(
     ids = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text"))
     prints = write_and_read(map_texts(ids, "_text", _fingerprints(shingle), "code long").select("_id", "code"), "simhash-fingerprints")
     codes = prints.groupBy("code").agg(F.min("_id").alias("first"))
-    met = codes.select("code").mapInArrow(_visit(-(-distance // 2)), "point long, code long")
-    links = met.repartition("point").sortWithinPartitions("point").mapInArrow(_link(distance), "a long, b long")
-    roots = components(links)
+    roots = components(link_fingerprints(codes, distance))
     named = codes.join(roots, codes["code"] == roots["node"], "left").select(
         "code", "first", F.coalesce("root", F.xxhash64("code")).alias("root")
     )

@@ -11,12 +11,13 @@ import pytest
 import xxhash
 
 from ledgerfeed.llm import decontamination
+from ledgerfeed.llm.components import components
 from ledgerfeed.llm.language_id import identify, train
 from ledgerfeed.llm.license_scan import find_notices
 from ledgerfeed.llm.packing import best_fit, pack_sequences
 from ledgerfeed.llm.quality_rules import POLICIES, ablations, keep_good, rule_ledger
 from ledgerfeed.llm.sharding import curve_index, shard_by_curve
-from ledgerfeed.llm.simhash import drop_near_duplicates, near_duplicates
+from ledgerfeed.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicates
 from ledgerfeed.llm.warc import reachable, read_archives, write_archives
 from pyspark.sql import functions as F
 from tests.llm.texts import SCHEMA, alphanumeric, documents, lower, spaced
@@ -104,6 +105,31 @@ def test_benchmark_windows(spark, docs, rows, monkeypatch, piece_bytes):
         assert not hit or alphanumeric(r.clean) == [w for i, w in enumerate(words) if i not in hit]
 
 
+@pytest.mark.parametrize("distance", [1, 2, 3])
+def test_fingerprints_link_up_to_a_distance(spark, distance):
+    """Sparse and crowded neighbourhoods give the components of all pairs that are close enough."""
+    rng = np.random.default_rng(distance)
+    codes = set(rng.integers(0, 2**63, 20).tolist())
+    for base in rng.integers(0, 2**63, 6).tolist():
+        for flips in rng.integers(1, 5, 30).tolist():
+            codes.add(base ^ sum(1 << int(b) for b in rng.choice(63, flips, replace=False)))
+    # A crowd on one grid point: of every segment exactly one bit, at least two bits apart.
+    codes |= {0x1111111111111111 ^ (3 << 4 * i) ^ (3 << 4 * j) for i in range(15) for j in range(i)}
+    root = {c: c for c in codes}
+    for a in sorted(codes):
+        for b in codes:
+            if (a ^ b).bit_count() <= distance and root[a] != root[b]:
+                old, new = root[b], root[a]
+                root = {c: new if r == old else r for c, r in root.items()}
+    links = link_fingerprints(spark.createDataFrame([(c,) for c in codes], "code long"), distance)
+    found = {r.node: r.root for r in components(links).collect() if r.node in codes}
+    groups = collections.defaultdict(set), collections.defaultdict(set)
+    for c in codes:
+        groups[0][root[c]].add(c)
+        groups[1][found.get(c, ("alone", c))].add(c)
+    assert {frozenset(g) for g in groups[0].values()} == {frozenset(g) for g in groups[1].values()}
+
+
 def test_licence_notices(spark):
     made = [
         (1, "Under the MIT License. mit license"), (2, "Redistribution and use in source and binary form, with or without modifications are permitted."),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 from collections.abc import Sequence
 
 import numpy as np
@@ -15,25 +16,47 @@ from ledgerfeed.session import ship_package
 GROUP = 2_000  # pieces packed together in one task
 
 
-def cost(capacity: int) -> float:
+def cost(capacity: int | np.ndarray) -> float | np.ndarray:
     """Cost of training on one sequence, in tokens: a fixed part, one for each token, and attention, which
     grows with the square and costs as much as the rest at 32,768 tokens."""
     return 64 + capacity + capacity * capacity / 32768
 
 
-def best_fit(sizes: np.ndarray, capacities: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each piece its bin, its place in the bin and the bin's capacity.
+def _place(sizes: np.ndarray, capacities: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each piece its bin and its place in the bin, and how far each bin is filled.
 
-    Pieces go from the longest to the shortest into the fullest bin that has room. If none has, the bin
-    opened is the one with the least :func:`cost` for each token that the pieces left can fill. In the end each bin shrinks to the smallest capacity that holds its contents.
+    Each new bin plans which pieces will fill it up, so that later bins do not count on the same ones.
     """
     bins, places = np.empty(len(sizes), np.int64), np.empty(len(sizes), np.int64)
     filled: list[int] = []
     room: dict[int, list[int]] = {}  # free tokens: bins with exactly that many
     spaces = 0  # bit n is set if a bin has n tokens free
-    left = int(sizes.sum())
+    loose = collections.Counter(sizes.tolist())  # pieces left that no bin has planned for, by size
+    planned: collections.Counter[int] = collections.Counter()
+    lengths = sum(1 << n for n in loose)  # bit n is set if a loose piece has n tokens
+
+    def take(size: int, count: int) -> None:
+        nonlocal lengths
+        loose[size] -= count
+        if not loose[size]:
+            lengths ^= 1 << size
+
+    def plan(capacity: int, size: int) -> tuple[float, int, list[tuple[int, int]]]:
+        """Cost for each token of a bin begun with a piece of this size, its capacity, and the sizes and numbers of the pieces to add."""
+        free, fitting, added = capacity - size, lengths, []
+        while fitting := fitting & ((2 << free) - 1):
+            longest = fitting.bit_length() - 1
+            added.append((longest, min(loose[longest], free // longest)))
+            free -= longest * added[-1][1]
+            fitting ^= 1 << longest
+        return cost(capacity) / (capacity - free), capacity, added
+
     for i in np.argsort(-sizes, kind="stable").tolist():
         size = int(sizes[i])
+        if planned[size]:
+            planned[size] -= 1
+        else:
+            take(size, 1)
         fitting = spaces >> size
         if fitting:
             free = size + (fitting & -fitting).bit_length() - 1
@@ -41,17 +64,36 @@ def best_fit(sizes: np.ndarray, capacities: Sequence[int]) -> tuple[np.ndarray,
             if not room[free]:
                 spaces ^= 1 << free
         else:
-            free = min((c for c in capacities if c >= size), key=lambda c: (cost(c) / min(c, left), c))
+            _, free, added = min(plan(c, size) for c in capacities if c >= size)
+            for length, count in added:
+                take(length, count)
+                planned[length] += count
             own = len(filled)
             filled.append(0)
         bins[i], places[i] = own, filled[own]
         filled[own] += size
-        left -= size
         if free > size:
             room.setdefault(free - size, []).append(own)
             spaces |= 1 << (free - size)
+    return bins, places, np.array(filled, np.int64)
+
+
+def best_fit(sizes: np.ndarray, capacities: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each piece its bin, its place in the bin and the bin's capacity.
+
+    Pieces go from the longest to the shortest into the fullest bin that has room. If none has, the bin
+    opened is the one with the least :func:`cost` for each token that the pieces left would really put into it. In the
+    end each bin shrinks to the smallest capacity that holds its contents. This is done with all capacities and
+    without the smallest ones, and the cheapest result counts.
+    """
     allowed = np.array(sorted(capacities))
-    return bins, places, allowed[np.searchsorted(allowed, np.array(filled, np.int64))][bins] if len(sizes) else bins
+    results = []
+    for least in range(len(allowed)):
+        bins, places, filled = _place(sizes, allowed[least:].tolist())
+        shrunk = allowed[np.searchsorted(allowed, filled)]
+        results.append((cost(shrunk).sum(), least, bins, places, shrunk))
+    _, _, bins, places, shrunk = min(results, key=lambda r: r[:2])
+    return bins, places, shrunk[bins]
 
 
 def _pack(capacities: tuple[int, ...]):

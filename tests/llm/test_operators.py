@@ -215,6 +215,20 @@ def test_bins_shrink_to_their_contents():
     assert sorted(set(capacity.tolist())) == [512, 1024]
 
 
+def test_pieces_over_half_a_capacity_share_larger_bins():
+    rng = np.random.default_rng(3)
+    for few in (0, 300):
+        sizes = np.concatenate([rng.integers(1100, 1301, 2000), rng.integers(50, 800, few)])
+        bins, places, capacity = best_fit(sizes, (2048, 4096, 8192))
+        _, first = np.unique(bins, return_index=True)
+        filled = np.bincount(bins, sizes)
+        assert (filled <= capacity[first]).all()
+        order = np.lexsort((places, bins))
+        ends = (places + sizes)[order]
+        assert (places[order] == np.where(np.diff(bins[order], prepend=-1) > 0, 0, np.roll(ends, 1))).all()
+        assert sizes.sum() > 0.85 * capacity[first].sum()
+
+
 @pytest.mark.parametrize("dimensions", [2, 3])
 def test_curve_visits_neighbours(dimensions):
     cells = np.stack(np.meshgrid(*[np.arange(8)] * dimensions), -1).reshape(-1, dimensions)

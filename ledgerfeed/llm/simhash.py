@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfeed.llm import arrays
@@ -160,6 +160,21 @@ def link_fingerprints(codes: DataFrame, distance: int) -> DataFrame:
     return links.where("a <> b").select("a", "b")
 
 
+def _groups(docs: DataFrame, shingle: int, distance: int, id_column: str, text_column: str, *also: Column) -> DataFrame:
+    """Each row's ``_id``, fingerprint ``code``, columns ``also``, ``root`` (one for each group) and ``component_id``."""
+    ship_package(docs.sparkSession)
+    ids = docs.select(F.col(id_column).alias("_id"), *also, F.col(text_column).alias("_text"))
+    prints = write_and_read(map_texts(ids, "_text", _fingerprints(shingle), "code long").drop("_text"), "simhash-fingerprints")
+    codes = prints.groupBy("code").agg(F.min("_id").alias("first"))
+    roots = components(link_fingerprints(codes, distance))
+    named = codes.join(roots, codes["code"] == roots["node"], "left").select(
+        "code", "first", F.coalesce("root", F.xxhash64("code")).alias("root")
+    )
+    names = named.groupBy("root").agg(F.min("first").alias("component_id"))
+    named = write_and_read(named.join(names, "root").select("code", "root", "component_id"), "simhash-components")
+    return prints.join(named, "code")
+
+
 def near_duplicates(
     docs: DataFrame, shingle: int = 3, distance: int = 2, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -170,17 +185,7 @@ def near_duplicates(
     linked like any other. Null ids never name a component unless it has no other. Repeated
     rows each give a row. Other columns are not returned.
     """
-    ship_package(docs.sparkSession)
-    ids = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text"))
-    prints = write_and_read(map_texts(ids, "_text", _fingerprints(shingle), "code long").select("_id", "code"), "simhash-fingerprints")
-    codes = prints.groupBy("code").agg(F.min("_id").alias("first"))
-    roots = components(link_fingerprints(codes, distance))
-    named = codes.join(roots, codes["code"] == roots["node"], "left").select(
-        "code", "first", F.coalesce("root", F.xxhash64("code")).alias("root")
-    )
-    names = named.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = write_and_read(named.join(names, "root").select("code", "component_id"), "simhash-components")
-    return prints.join(named, "code").select(
+    return _groups(docs, shingle, distance, id_column, text_column).select(
         F.col("_id").alias(id_column), F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -188,10 +193,19 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle: int = 3, distance: int = 2, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates, with all its columns.
+    """Keep exactly one document of each group of near-duplicates, with all its columns.
 
-    Rows that repeat a kept id all stay. A document without an id stays if nothing with an id is like it.
+    It is the one with the smallest id; a document without an id only stays if its group has no ids. Among different texts with
+    that id the one with the smallest SHA-256 stays, and of rows that repeat id and text any one.
     """
-    found = near_duplicates(docs, shingle, distance, id_column, text_column)
-    kept = found.where(F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col(id_column).alias("_kept")).distinct()
-    return docs.join(kept, docs[id_column].eqNullSafe(kept["_kept"]), "left_semi")
+    digest = F.coalesce(F.unhex(F.sha2(F.col(text_column), 256)), F.lit(b"")).alias("_digest")
+    rows = _groups(docs, shingle, distance, id_column, text_column, digest).groupBy("root", "_id", "_digest").agg(F.count("*").alias("times"))
+    first = rows.groupBy("root").agg(F.min(F.struct(F.isnull("_id").alias("_no_id"), "_id", "_digest", "times")).alias("first"))
+    kept = write_and_read(first.select("first._id", F.col("first._digest").alias("_kept"), "first.times"), "simhash-kept")
+    known = docs.select("*", digest)
+    same = known[id_column].eqNullSafe(kept["_id"]) & (known["_digest"] == kept["_kept"])
+    found = known.join(kept.where("times = 1"), same, "left_semi")
+    repeated = kept.where("times > 1")
+    if not repeated.isEmpty():
+        found = found.unionByName(known.join(repeated, same, "left_semi").dropDuplicates([id_column, "_digest"]))
+    return found.drop("_digest")

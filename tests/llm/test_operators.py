@@ -81,6 +81,15 @@ def test_near_duplicates(spark, docs, rows, monkeypatch, crowd):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_document_stays_of_each_group(spark):
+    """Also of groups without ids, of repeated rows and of different texts with one id."""
+    a, b, c, d, e = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcde")
+    made = [(None, a), (None, a), (None, a.upper()), (None, b), (None, c), (7, c), (9, c), (8, d), (8, d), (8, e), (None, None), (None, "")]
+    found = drop_near_duplicates(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    expected = [(None, a), (None, b), (7, c), (8, d), (8, e), (None, "")]
+    assert collections.Counter((r.doc_id, lower(r.text)) for r in found) == collections.Counter(expected)
+
+
 @pytest.mark.parametrize("piece_bytes", [32 << 20, 400])
 def test_benchmark_windows(spark, docs, rows, monkeypatch, piece_bytes):
     monkeypatch.setattr(decontamination, "PIECE_BYTES", piece_bytes)

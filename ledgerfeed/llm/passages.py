@@ -8,7 +8,8 @@ at first, and text only where a key occurs in more than one document:
 1. every block of documents announces its keys to hash buckets;
 2. buckets answer which keys several documents have;
 3. blocks send the text around these keys, equal pieces once, to the buckets;
-4. a matcher compares the pieces of a bucket exactly and reports repeated windows;
+4. equal pieces of a bucket are found by their codes and compared unit by unit; a matcher compares the
+   different ones exactly and reports repeated windows;
 5. blocks cut the repeated units out of their documents.
 
 A phrase that stands in very many different contexts would gather all of them in one bucket. Buckets
@@ -20,11 +21,13 @@ The text itself is shuffled once, into blocks; steps 1, 3 and 5 share that shuff
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -136,6 +139,29 @@ def _firsts(codes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return order[begin], group
 
 
+def _told_apart(codes: np.ndarray, units: np.ndarray, start: np.ndarray, span: np.ndarray) -> np.ndarray:
+    """The codes of runs of units, changed where needed so that only runs with equal units have equal codes.
+
+    The new codes depend on the runs alone, not on their order, so each step of the search finds the same ones.
+    """
+    for seed in itertools.count(1):
+        order = np.argsort(codes, kind="stable")
+        same = np.flatnonzero(codes[order[1:]] == codes[order[:-1]])
+        left, right = order[same], order[same + 1]
+        differ = span[left] != span[right]
+        for at in range(0, len(same), 20_000):
+            part = slice(at, at + 20_000)
+            sizes = np.minimum(span[left[part]], span[right[part]])
+            step = arrays.within(sizes)
+            unlike = units[np.repeat(start[left[part]], sizes) + step] != units[np.repeat(start[right[part]], sizes) + step]
+            differ[part] |= np.logical_or.reduceat(unlike, np.cumsum(sizes) - sizes)
+        if not differ.any():
+            return codes
+        changed = np.isin(codes, codes[left[differ]])
+        codes = codes.copy()
+        codes[changed] = [xxhash.xxh64_intdigest(units[a: a + n].tobytes(), seed) for a, n in zip(start[changed], span[changed], strict=True)]
+
+
 def _announce(windows: Windows, buckets: int):
     def announce(table: pa.Table) -> pa.Table:
         units, _, _, firsts = windows.units(*arrays.utf8(table["_text"]))
@@ -197,6 +223,7 @@ def _send(windows: Windows, buckets: int):
             for column in ("keys", "crowded")
         )
         start, size, keys, codes, alone = windows.runs(units, firsts, _member(crowded, buckets))
+        codes = _told_apart(codes, units, start, size + windows.length - 1)
         to = _bucket(keys, buckets)
         some = np.flatnonzero(np.isin(_names(keys, buckets), names) | alone)
         docs = _ids(table)[np.searchsorted(firsts, start[some], "right") - 1]
@@ -250,7 +277,8 @@ def _match(matcher: Matcher, windows: Windows):
         sender = np.repeat(np.arange(len(codes)), [len(x) for x in codes])
         codes, docs, sizes = np.concatenate(codes), np.concatenate(docs), np.concatenate(sizes).astype(np.int64)
         begin = np.cumsum(sizes) - sizes
-        one, group = _firsts(codes, docs)
+        units, _, _, firsts = windows.units(text, np.append(begin, len(text)))
+        one, group = _firsts(_told_apart(codes, units, firsts[:-1], np.diff(firsts)), docs)
         order = np.argsort(docs[one], kind="stable")
         own = one[order]
         pieces = np.concatenate([[0], np.cumsum(sizes[own])])
@@ -308,6 +336,7 @@ def _cut(windows: Windows, buckets: int):
         repeats = repeats.filter(repeats["crowded"].is_null())
         crowded = _member(np.frombuffer(b"".join(noted), np.uint64), buckets)
         start, size, _, codes, _ = windows.runs(units, firsts, crowded)
+        codes = _told_apart(codes, units, start, size + windows.length - 1)
         docs = _ids(table)[np.searchsorted(firsts, start, "right") - 1] if len(start) else start
         one, group = _firsts(codes, docs)
         lead = docs == docs[one][group]

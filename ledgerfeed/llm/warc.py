@@ -25,7 +25,7 @@ from ledgerfeed.session import ship_package, write_and_read
 ARCHIVE_BYTES = 32 << 20
 LEAST_REVISIT = 100
 _CRLF = "\r\n"
-_MAGIC = b"WARC/1.0\r\n"
+_MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
 _REVISIT = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 _FIELDS = "page string, type string, uri string, refers_to string, payload_bytes long, payload_digest string, payload binary"
 
@@ -79,20 +79,38 @@ def _header(block: bytes, name: bytes) -> str | None:
 
 def _candidates(data: bytes) -> Iterator[tuple[int, int, int, bytes]]:
     """Wherever a record may begin: its offset, its successor's, where its block begins, and its header."""
-    at = data.find(_MAGIC)
-    while at >= 0:
+    for found in _MAGIC.finditer(data):
+        at = found.start()
         end = data.find(b"\r\n\r\n", at)
         header = data[at:end] if end >= 0 else b""
         length = _header(header, b"Content-Length")
         if length and length.isdecimal() and data[end + 4 + int(length): end + 8 + int(length)] == b"\r\n\r\n":
             yield at, end + 8 + int(length), end + 4, header
-        at = data.find(_MAGIC, at + 1)
+
+
+def _unpack(content: memoryview) -> bytes:
+    """What an archive holds, whether it is one gzip member, one for each record, or plain; up to the first damage."""
+    if content[:2] != b"\x1f\x8b":
+        return bytes(content)
+    parts, at = [], 0
+    try:
+        while at < len(content):
+            member = zlib.decompressobj(31)
+            while at < len(content) and not member.eof:
+                piece = content[at: at + (1 << 14)]
+                parts.append(member.decompress(piece))
+                at += len(piece) - len(member.unused_data)
+    except zlib.error:
+        pass
+    return b"".join(parts)
 
 
 def _scan(keep_payload: bool):
     def describe(data: bytes, block: int, end: int, header: bytes) -> dict:
-        body = data.find(b"\r\n\r\n", block, end)
-        body = end if body < 0 else body + 4
+        body = block
+        if (_header(header, b"Content-Type") or "").startswith("application/http"):
+            body = data.find(b"\r\n\r\n", block, end)
+            body = end if body < 0 else body + 4
         revisit = _header(header, b"WARC-Type") == "revisit"
         digest = (_header(header, b"WARC-Payload-Digest") or "").removeprefix("sha256:") if revisit else hashlib.sha256(memoryview(data)[body:end]).hexdigest()
         length = int(_header(data[block:body], b"Content-Length") or 0) if revisit else end - body
@@ -105,7 +123,7 @@ def _scan(keep_payload: bool):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column(0), batch.column(1), strict=True):
-                data = zlib.decompress(content.as_buffer(), 47)
+                data = _unpack(memoryview(content.as_buffer()).cast("B"))
                 rows = [
                     {"file": path.as_py(), "at": at, "next": after, **describe(data, block, after - 4, header)}
                     for at, after, block, header in _candidates(data)
@@ -146,11 +164,12 @@ def _follow(table: pa.Table) -> pa.Table:
 def read_archives(spark: SparkSession, path: str, payload: bool = False) -> DataFrame:
     """The records of a folder of archives, one row each.
 
+    Archives are files named ``part-*``, ``*.warc`` or ``*.warc.gz``, of version 1.0 or 1.1, compressed as a whole, by record or not at all.
     ``page`` and ``refers_to`` are ids as text; ``payload_bytes`` and ``payload_digest`` describe the full payload, for
     revisits as their headers tell it. ``payload`` is null for revisits, and for all unless asked for. A damaged
     archive gives the records before the damage.
     """
     ship_package(spark)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "{part-*,*.warc,*.warc.gz}").load(path).select("path", "content")
     found = files.mapInArrow(_scan(payload), f"file string, at long, next long, {_FIELDS}")
     return found.groupBy("file").applyInArrow(_follow, found.schema)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import collections
+import gzip
 import hashlib
+import os
 import re
 
 import numpy as np
@@ -194,6 +196,21 @@ def test_archives(spark, scratch):
         assert r.payload is None if page == 2 else bytes(r.payload) == payload
 
 
+def test_archives_of_other_writers(spark, scratch):
+    # Made-up records, compressed one by one as is usual, and not at all.
+    def record(version: str, name: str, kind: str, block: str) -> bytes:
+        return f"WARC/{version}\r\nWARC-Type: response\r\nWARC-Record-ID: {name}\r\nContent-Type: {kind}\r\nContent-Length: {len(block)}\r\n\r\n{block}\r\n\r\n".encode()
+
+    http = "application/http; msgtype=response", "HTTP/1.1 200 OK\r\n\r\nhello"
+    os.makedirs(f"{scratch}/others")
+    with open(f"{scratch}/others/a.warc.gz", "wb") as file:
+        file.write(b"".join(gzip.compress(record("1.1", f"a{i}", *http)) for i in range(300)))
+    with open(f"{scratch}/others/b.warc", "wb") as file:
+        file.write(record("1.0", "b0", "text/plain", "hello") + record("1.0", "b1", *http))
+    found = {r.page: bytes(r.payload) for r in read_archives(spark, f"{scratch}/others", payload=True).collect()}
+    assert found == dict.fromkeys([*[f"a{i}" for i in range(300)], "b0", "b1"], b"hello")
+
+
 def test_chain_of_records():
     at, after = np.array([50, 0, 10, 20, 30]), np.array([60, 20, 30, 50, 50])
     assert reachable(at, after).tolist() == [True, True, False, True, False]

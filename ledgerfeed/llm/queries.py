@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfeed.llm.clustering import cluster_vectors
 from ledgerfeed.llm.decontamination import find_benchmark_text
 from ledgerfeed.llm.language_id import identify, train
 from ledgerfeed.llm.license_scan import find_notices
@@ -123,3 +124,12 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return shard_by_curve(docs, ("source", "lang", "size"), shards=40, ties=("text_crc32", "doc_id")).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector of 64 components: its cluster of 8 after 10 rounds of k-means, distances, and a digest of the centroid."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    first = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    return cluster_vectors(vectors, "embedding", first, clusters=8, rounds=10, size=64, scale=1024).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    )

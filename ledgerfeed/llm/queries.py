@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerfeed.llm.clustering import cluster_vectors
 from ledgerfeed.llm.decontamination import find_benchmark_text
+from ledgerfeed.llm.divergence import source_divergence
 from ledgerfeed.llm.language_id import identify, train
 from ledgerfeed.llm.license_scan import find_notices
 from ledgerfeed.llm.packing import pack_sequences
@@ -133,3 +134,8 @@ def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_vectors(vectors, "embedding", first, clusters=8, rounds=10, size=64, scale=1024).select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
     )
+
+
+def source_wording(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source of each language: how far every other source is from it, and the 10 terms it prefers most."""
+    return source_divergence(_documents(spark, data_dir, "text", "lang", "source"), least_docs=10, top=10)

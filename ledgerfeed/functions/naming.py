@@ -20,7 +20,7 @@ OPHIST_FEED = "03_ophist"
 
 # Delivered feed name: kind, cut-off day and time, export day and time.
 DELIVERED_NAME_PATTERN = (
-    r"^(.+)_transport_(\d{2})(\d{2})(\d{4})_(\d{2})(\d{2})(\d{2})_(\d{4})-(\d{2})-(\d{2}) (\d{2})-(\d{2})-(\d{2})\.xml$"
+    r"^(.+)_transport_(\d{2})(\d{2})(\d{4})_(\d{2})(\d{2})(\d{2})_(\d{4})-(\d{2})-(\d{2}) (\d{2})-(\d{2})-(\d{2})\.xml\z"
 )
 
 # Operation-history name prefix followed by the ddMMyyyy business-day stamp.

@@ -10,18 +10,20 @@ from pyspark.sql import functions as F
 
 from ledgerfeed.schemas import AMOUNT, FARE_TRAN_TYPE
 
+# All patterns end with \z, the true end of the text: $ would also match before a last line break, of which Unicode has several.
+
 # Day-first feed time: d.M.yyyy H:m:s or d.M.yyyy (midnight); one- or two-digit fields.
-FEED_TIME_PATTERN = r"^(\d{1,2})\.(\d{1,2})\.(\d{4})(?: (\d{1,2}):(\d{1,2}):(\d{1,2}))?$"
+FEED_TIME_PATTERN = r"^(\d{1,2})\.(\d{1,2})\.(\d{4})(?: (\d{1,2}):(\d{1,2}):(\d{1,2}))?\z"
 
 # Feed amount: optional '-', then 1 to 16 digits with an optional '.' and 1 or 2
 # digits, or '.' and 1 or 2 digits.
-FEED_AMOUNT_PATTERN = r"^-?(\d{1,16}(\.\d{1,2})?|\.\d{1,2})$"
+FEED_AMOUNT_PATTERN = r"^-?(\d{1,16}(\.\d{1,2})?|\.\d{1,2})\z"
 
 # A base-10 integer with an optional sign.
-INTEGER_PATTERN = r"^[+-]?\d+$"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
 
 # Day-first date with one- or two-digit day and month, as deactivation requests give it.
-DAY_PATTERN = r"^(\d{1,2})\.(\d{1,2})\.(\d{4})$"
+DAY_PATTERN = r"^(\d{1,2})\.(\d{1,2})\.(\d{4})\z"
 
 # Text formats of the export feeds.
 FEED_TIME_FORMAT = "dd.MM.yyyy HH:mm:ss"
@@ -68,7 +70,7 @@ def parse_day(text: Column | str) -> Column:
 def parse_feed_amount(text: Column | str) -> Column:
     """Feed CREDITVALUE text as decimal(18,2); null unless it has the feed's amount form."""
     t = _as_col(text)
-    return F.when(t.rlike(FEED_AMOUNT_PATTERN), t.cast(AMOUNT))
+    return F.when(t.rlike(FEED_AMOUNT_PATTERN), t.try_cast(AMOUNT))
 
 
 def card_key(tran_type: Column | str, debit_wallet: Column | str, credit_wallet: Column | str,
@@ -104,4 +106,4 @@ def format_amount(amount: Column | str) -> Column:
 
 def trim_space(text: Column | str) -> Column:
     """Trim surrounding white space (space, tab, CR, LF)."""
-    return F.regexp_replace(_as_col(text), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    return F.regexp_replace(_as_col(text), r"^[ \t\r\n]+|[ \t\r\n]+\z", "")

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerfeed.functions import naming
-from ledgerfeed.functions.parsing import base_id, parse_day, parse_feed_amount, parse_feed_time
+from ledgerfeed.functions.parsing import base_id, parse_day, parse_feed_amount, parse_feed_time, trim_space
+from ledgerfeed.operators.feed_quality import quarantine
 from ledgerfeed.sources import feeds as feed_src
 
 
@@ -79,6 +81,35 @@ def test_time_amount_and_id_typing(spark):
     assert [r.id for r in got] == [4, None, 7, 5, None, None]
 
 
+@pytest.mark.parametrize("end", ["\u0085", "\u2028", "\u2029", "\n", "\r\n"])
+def test_a_line_break_at_the_end_is_no_part_of_a_value(spark, end):
+    name = "03_ophist_transport_14082017_235959_2017-08-15 10-23-22.xml"
+    row = spark.createDataFrame([tuple(x + end for x in ("19.00", "01.07.2017 10:00:05", "1.7.2017", "7", name))], "a string, t string, d string, i string, n string")
+    found = row.select(
+        parse_feed_amount("a"), parse_feed_time("t"), parse_day("d"), base_id("i"), naming.name_cutoff("n"), trim_space(F.concat(F.lit(" x "), F.lit(end), F.lit("y "))),
+    ).first()
+    assert tuple(found) == (None, None, None, None, None, f"x {end}y")
+    assert row.select(trim_space(F.concat(F.lit("x "), F.lit("\u0085")))).first()[0] == "x \u0085"
+
+
+def test_quarantine_names_the_first_reason_and_the_position(spark):
+    # Deliberately damaged records and files, made up for the test.
+    def oper(doc="1", time="01.07.2017", amount="19.00", more=""):
+        return f"<OPER><DOCNO>{doc}</DOCNO><VALUEDATE>{time}</VALUEDATE><CREDITVALUE>{amount}</CREDITVALUE>{more}</OPER>"
+
+    opers = [
+        oper(), oper(amount="19.00\u0085"), oper(time="01.07.2017\u2028"), oper(time="x", amount="y"), oper(doc="", amount="1,5"), oper(doc=""),
+        oper(time="x", more="<DOCNO>2</DOCNO>"), oper(more="<X/>"),
+    ]
+    files = [("a", f"<LIST>{''.join(opers)}</LIST>"), ("b", "<LIST><OPER/>"), ("c", "<OPERS><OPER/></OPERS>"), ("d", "<LIST/>")]
+    found = quarantine(feed_src.shred(spark.createDataFrame(files, "file_name string, payload string"), with_raw=True)).collect()
+    assert sorted((r.file_name, r.oper_no or 0, r.reason) for r in found) == [
+        ("a", 2, "bad_amount"), ("a", 3, "bad_date"), ("a", 4, "bad_date"), ("a", 5, "bad_amount"), ("a", 6, "missing_doc_no"), ("a", 7, "repeated_element"),
+        ("b", 0, "not_well_formed"), ("c", 0, "wrong_root"),
+    ]
+    assert all(r.raw.startswith("<OPER>") for r in found if r.file_name == "a")
+
+
 def test_request_days_parse_day_first(spark):
     df = spark.createDataFrame([("1.6.2017",), ("01.06.2017",), ("32.01.2017",), ("2017-06-01",)], "d string")
     got = [r.x for r in df.select(parse_day("d").alias("x")).collect()]

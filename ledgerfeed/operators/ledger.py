@@ -95,27 +95,70 @@ def parsed_requests(requests: DataFrame) -> DataFrame:
     return parsed.withColumn("problem", problem).withColumn("valid", F.col("problem").isNull())
 
 
-def request_selections(ledger: DataFrame, requests: DataFrame) -> DataFrame:
-    """(request_id, id) for every active ledger row each valid request selects.
+def deactivation_ranges(requests: DataFrame) -> DataFrame:
+    """Disjoint periods per card for which at least one valid request asks.
 
-    Each request is expanded to the days of its range and joined on
-    (card, day), so a card with many rows is spread over its days instead of
-    landing in one task; the exact bound (day_to at 00:00:00) is then checked. Ranges
-    are cut to the days that the ledger has, and each pair is returned once.
+    Requests of a card that share a day are merged, transitively. Columns: ``card_num``, ``date_from``, ``date_to`` and the number of
+    ``requests`` in the range. Requests are first reduced to one row per card and first day, so a card with very many
+    requests has no more rows to order than there are days.
     """
-    first, last = ledger.agg(F.min("date_of"), F.max("date_of")).first()
-    valid = parsed_requests(requests).where("valid").where((F.col("range_from") <= F.lit(last)) & (F.col("range_to") >= F.lit(first)))
-    days = valid.select(
-        "request_id", "card", "range_from", "range_to",
-        F.explode(F.sequence(
-            F.to_date(F.greatest("range_from", F.lit(first))), F.to_date(F.least("range_to", F.lit(last))),
-        )).alias("_day"),
+    starts = parsed_requests(requests).where(F.col("valid") & F.col("card").isNotNull()).groupBy("card", "range_from").agg(
+        F.max("range_to").alias("range_to"), F.count(F.lit(1)).alias("requests"),
+    )
+    by_start = Window.partitionBy("card").orderBy("range_from")
+    before = F.max("range_to").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    first = F.when(before.isNull() | (F.col("range_from") > before), F.col("range_from"))
+    ranges = starts.withColumn("first", first).withColumn("first", F.max("first").over(by_start))
+    return ranges.groupBy(F.col("card").alias("card_num"), F.to_date("first").alias("date_from")).agg(
+        F.to_date(F.max("range_to")).alias("date_to"), F.sum("requests").alias("requests"),
+    )
+
+
+def _days(ranges: DataFrame, start: Column, end: Column, first: Column, last: Column) -> DataFrame:
+    """Every day of each range between the first and last day of the ledger, as ``day``."""
+    inside = ranges.where((start <= last) & (end >= first))
+    return inside.select("*", F.explode(F.sequence(F.greatest(start, first), F.least(end, last))).alias("day"))
+
+
+def requested_occurrences(ledger: DataFrame, requests: DataFrame) -> DataFrame:
+    """Where the ids that any request selects occur: distinct ``id``, ``card`` and ``slot`` of active rows.
+
+    A range ends at the start of its last day, so a day has two slots: 2 * day number for its first instant and one more for the rest. The
+    ranges of a card are disjoint, so each ledger row meets one day of one range at most. The join is on card and day, which spreads a busy card.
+    """
+    first, last = (F.lit(d) for d in ledger.agg(F.to_date(F.min("date_of")), F.to_date(F.max("date_of"))).first())
+    days = _days(deactivation_ranges(requests), F.col("date_from"), F.col("date_to"), first, last).select(
+        F.col("card_num").alias("card"), "day", (F.col("day") == F.col("date_to")).alias("closing"),
     )
     active = ledger.where(F.col("d") == 0).select("id", "card_num", "date_of", F.to_date("date_of").alias("_day"))
-    joined = active.join(days, (active["card_num"] == days["card"]) & (active["_day"] == days["_day"]))
-    return joined.where(
-        (F.col("date_of") >= F.col("range_from")) & (F.col("date_of") <= F.col("range_to"))
-    ).select("request_id", "id").distinct()
+    opening = F.col("date_of") == F.col("day").cast("timestamp_ntz")
+    joined = active.join(days, (active["card_num"] == days["card"]) & (active["_day"] == days["day"])).where(~F.col("closing") | opening)
+    return joined.select("id", "card", (2 * F.unix_date("day") + F.when(opening, 0).otherwise(1)).alias("slot")).distinct()
+
+
+def request_counts(ledger: DataFrame, requests: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Per request: the distinct ids that it selects, and the ledger rows with these ids that are not deactivated yet.
+
+    Ids are summed up per card and slot before they meet the requests. An id in several slots of a request must count once: its occurrences
+    less its pairs of successive occurrences, as far as they lie in the request, always make one.
+    """
+    changing = ledger.where(F.col("d").isNull() | (F.col("d") != 1)).join(occurrences.select("id").distinct(), "id", "left_semi")
+    weighed = occurrences.join(changing.groupBy("id").agg(F.count(F.lit(1)).alias("rows")), "id")
+    before = F.lag("slot").over(Window.partitionBy("id", "card").orderBy("slot"))
+    placed = weighed.withColumn("before", before)
+    sums = [F.count(F.lit(1)).alias("ids"), F.sum("rows").alias("rows")]
+    single = placed.groupBy("card", F.col("slot").alias("low"), F.col("slot").alias("high")).agg(*sums)
+    twice = placed.where("before is not null").groupBy("card", F.col("before").alias("low"), F.col("slot").alias("high")).agg(*sums)
+    facts = single.unionByName(twice.withColumn("ids", -F.col("ids")).withColumn("rows", -F.col("rows"))).withColumn(
+        "day", F.date_from_unix_date(F.floor(F.col("high") / 2).cast("int"))
+    )
+    first, last = (F.lit(d) for d in ledger.agg(F.to_date(F.min("date_of")), F.to_date(F.max("date_of"))).first())
+    asked = parsed_requests(requests).where("valid").select("request_id", "card", F.to_date("range_from").alias("a"), F.to_date("range_to").alias("b"))
+    met = _days(asked, F.col("a"), F.col("b"), first, last).join(facts, ["card", "day"]).where(
+        (F.col("low") >= 2 * F.unix_date("a")) & (F.col("high") <= 2 * F.unix_date("b"))
+    )
+    found = met.groupBy("request_id").agg(F.sum("ids").alias("selected_ids"), F.sum("rows").alias("rows_flagged"))
+    return requests.select("request_id").join(found, "request_id", "left").fillna(0, subset=["selected_ids", "rows_flagged"])
 
 
 def apply_requests(ledger: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -124,26 +167,12 @@ def apply_requests(ledger: DataFrame, requests: DataFrame) -> tuple[DataFrame, D
     Returns the new ledger (ids selected by any request get d = 1), the
     per-request counts (selected ids and ledger rows newly flagged, judged on
     the input ledger) and the requests that select nothing because their
-    dates do not parse or are reversed. The (request, id) selections are
-    written once, since all three results use them.
+    dates do not parse or are reversed. The selected ids are
+    written once, since both results use them.
     """
-    pairs = write_and_read(request_selections(ledger, requests), "request-selections")
-    new_ledger = flag_ids(ledger, pairs)
-    chosen = pairs.select("id").distinct()
-    changing = (
-        ledger.where(F.col("d").isNull() | (F.col("d") != 1))
-        .join(chosen, "id", "left_semi")
-        .groupBy("id").agg(F.count(F.lit(1)).alias("_rows"))
-    )
-    per_request = pairs.join(changing, "id", "left").groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("selected_ids"),
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows_flagged"),
-    )
-    counts = requests.select("request_id").join(per_request, "request_id", "left").fillna(
-        0, subset=["selected_ids", "rows_flagged"]
-    )
+    occurrences = write_and_read(requested_occurrences(ledger, requests), "requested-ids")
     rejected = parsed_requests(requests).where(~F.col("valid")).select("request_id", F.col("problem").alias("reason"))
-    return new_ledger, counts, rejected
+    return flag_ids(ledger, occurrences), request_counts(ledger, requests, occurrences), rejected
 
 
 def ledger_range(ledger: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:

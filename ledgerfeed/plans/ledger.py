@@ -61,6 +61,11 @@ def apply_deactivation_requests(spark: SparkSession, data_dir: str, out_dir: str
     return write_ledger_version(new_ledger, f"{out}/ledger")
 
 
+def deactivation_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The disjoint periods for which each card's ledger rows are to be deactivated, merged from all requests."""
+    return led.deactivation_ranges(tables.deactivation_requests(spark, data_dir))
+
+
 def restore_ledger_rows(spark: SparkSession, data_dir: str, posted_at: str = DEFAULT_POSTED_AT,
                         out_dir: str | None = None) -> DataFrame:
     """Post the delivered operations that the ledger lacks altogether; write and return the whole new ledger."""
@@ -152,8 +157,8 @@ _REQUEST_DAY = (
     " '%d.%m.%Y') AS TIMESTAMP)"
 )
 
-APPLY_DEACTIVATION_REQUESTS_SQL = rf"""
-WITH req AS (
+_REQUEST_BOUNDS = rf"""
+req AS (
     SELECT request_id,
            regexp_replace(card_num, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS card,
            regexp_replace(date_from, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS a,
@@ -173,7 +178,21 @@ bounds AS (
            (SELECT {_REQUEST_DAY} FROM (SELECT regexp_extract(b, '^(\d{{1,2}})\.(\d{{1,2}})\.(\d{{4}})$',
                                          ['d', 'm', 'y']) AS p)) AS hi
     FROM parsed
+)"""
+
+DEACTIVATION_RANGES_SQL = f"""
+WITH {_REQUEST_BOUNDS},
+starts AS (
+    SELECT *, CASE WHEN lo <= max(hi) OVER (PARTITION BY card ORDER BY lo, hi, request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+              THEN 0 ELSE 1 END AS starts
+    FROM bounds WHERE lo <= hi
 ),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY card ORDER BY lo, hi, request_id ROWS UNBOUNDED PRECEDING) AS range_no FROM starts)
+SELECT card AS card_num, CAST(min(lo) AS DATE) AS date_from, CAST(max(hi) AS DATE) AS date_to, count(*) AS requests
+FROM numbered GROUP BY card, range_no"""
+
+APPLY_DEACTIVATION_REQUESTS_SQL = f"""
+WITH {_REQUEST_BOUNDS},
 selected AS (
     SELECT DISTINCT l.id FROM card_ledger l JOIN bounds r
       ON l.card_num = r.card AND l.d = 0 AND r.lo <= r.hi AND l.date_of BETWEEN r.lo AND r.hi

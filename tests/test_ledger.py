@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
+import random
 from decimal import Decimal
 
 from ledgerfeed.operators import ledger as led
@@ -77,6 +79,42 @@ def test_requests_equal_sequential_soft_deletes(spark):
     assert per[1] == (2, 3) and per[4] == (2, 3) and per[2] == (0, 0) and per[3] == (0, 0)
 
 
+def test_overlapping_requests_are_merged_and_counted_apart(spark):
+    """Many invented requests and rows of few cards; ids recur on other days, cards and in exact copies."""
+    rng = random.Random(7)
+    start = ts(2017, 7, 1)
+    rows = []
+    for _ in range(400):
+        time = start + dt.timedelta(days=rng.randrange(30), seconds=rng.choice([0, 0, 1, 40_000, 86_399]))
+        rows.append((rng.randrange(150), time, rng.choice(["C1", "C1", "C2", None]), rng.choice([0, 0, 0, 1, None]), A, start))
+    rows += rows[:40]
+    spans = [(i, rng.choice(["C1", " C2", "C3"]), a, a + rng.choice([-1, 0, 0, 1, 3, 9])) for i in range(60) for a in [rng.randrange(-3, 33)]]
+
+    def day(n):
+        return start + dt.timedelta(days=n)
+
+    requests = spark.createDataFrame(
+        [(i, card, f"{day(a):%d.%m.%Y}", f"{day(b):%d.%m.%Y} ", None, start) for i, card, a, b in spans],
+        "request_id long, card_num string, date_from string, date_to string, reason string, requested_at timestamp_ntz",
+    )
+    chosen = {i: {r[0] for r in rows if r[2] == card.strip() and r[3] == 0 and day(a) <= r[1] <= day(b)} for i, card, a, b in spans}
+    union = set().union(*chosen.values())
+    new_ledger, counts, _ = led.apply_requests(spark.createDataFrame(rows, LEDGER), requests)
+    assert collections.Counter((r.id, r.date_of, r.card_num, r.d) for r in new_ledger.collect()) == collections.Counter((r[0], r[1], r[2], 1 if r[0] in union else r[3]) for r in rows)
+    open_rows = collections.Counter(r[0] for r in rows if r[3] != 1)
+    assert {r.request_id: (r.selected_ids, r.rows_flagged) for r in counts.collect()} == {
+        i: (len(ids), sum(open_rows[x] for x in ids)) for i, ids in chosen.items()
+    }
+    found = led.deactivation_ranges(requests).collect()
+    for card in ("C1", "C2", "C3"):
+        own = sorted((r.date_from, r.date_to, r.requests) for r in found if r.card_num == card)
+        assert all(a[1] < b[0] for a, b in zip(own, own[1:]))
+        valid = [(a, b) for _, c, a, b in spans if c.strip() == card and a <= b]
+        assert sum(n for *_, n in own) == len(valid)
+        days = {day(n).date() for a, b in valid for n in range(a, b + 1)}
+        assert {a + dt.timedelta(days=n) for a, b, _ in own for n in range((b - a).days + 1)} == days
+
+
 def test_trip_sessions_gap_rule(spark):
     base = ts(2017, 7, 1, 0, 0, 0)
     times = [0, 0, 3600, 7201, 7201 + 1800, 20000]

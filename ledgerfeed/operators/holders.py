@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfeed.functions.parsing import trim_space
-from ledgerfeed.session import cut_lineage
+from ledgerfeed.schemas import FARE_TRAN_TYPE
+from ledgerfeed.session import cut_lineage, write_and_read
 
 HOLDER_COLUMNS = ("holder_id", "full_name", "phone", "email", "birth_date", "created_at", "updated_at")
 
@@ -63,28 +64,73 @@ def contact_links(holders: DataFrame) -> DataFrame:
     return phones.unionByName(emails).where(F.col("contact").isNotNull()).distinct()
 
 
-def duplicate_groups(holders: DataFrame) -> DataFrame:
-    """Holders linked, transitively, by a shared normalized phone or email.
+def linked_groups(links: DataFrame) -> DataFrame:
+    """Members linked, transitively, by something they share: ``member`` and ``label``, the least member of its group.
 
-    Connected components of the holder-contact graph: each round a contact takes
-    the least label of its holders, a holder the least label of its contacts,
-    and then the label of the holder that its label names. That last step doubles the
+    Connected components of the graph of distinct (``member``, ``shared``) links: each round a shared value takes
+    the least label of its members, a member the least label of its shared values,
+    and then the label of the member that its label names. That last step doubles the
     reach of a round, so long chains need few. Rounds go on until no label
-    changes; labels are checkpointed each round to keep the plan short. Returns one
-    row per holder in a group of two or more, with the group's least id.
+    changes; labels are checkpointed each round to keep the plan short.
     """
-    links = cut_lineage(contact_links(holders))
-    labels = cut_lineage(links.select("holder_id").distinct().withColumn("label", F.col("holder_id")))
+    links = cut_lineage(links)
+    labels = cut_lineage(links.select("member").distinct().withColumn("label", F.col("member")))
     while True:
-        contact_label = links.join(labels, "holder_id").groupBy("contact").agg(F.min("label").alias("clabel"))
-        near = links.join(contact_label, "contact").groupBy("holder_id").agg(F.min("clabel").alias("near"))
-        named = labels.select(F.col("holder_id").alias("near"), F.col("label").alias("far"))
-        new_labels = cut_lineage(near.join(named, "near").select("holder_id", F.least("near", "far").alias("label")))
-        changed = new_labels.alias("n").join(labels.alias("o"), "holder_id").where("n.label <> o.label")
+        shared_label = links.join(labels, "member").groupBy("shared").agg(F.min("label").alias("slabel"))
+        near = links.join(shared_label, "shared").groupBy("member").agg(F.min("slabel").alias("near"))
+        named = labels.select(F.col("member").alias("near"), F.col("label").alias("far"))
+        new_labels = cut_lineage(near.join(named, "near").select("member", F.least("near", "far").alias("label")))
+        changed = new_labels.alias("n").join(labels.alias("o"), "member").where("n.label <> o.label")
         settled = changed.isEmpty()
         labels = new_labels
         if settled:
-            break
+            return labels
+
+
+def duplicate_groups(holders: DataFrame) -> DataFrame:
+    """Holders linked, transitively, by a shared normalized phone or email.
+
+    Returns one row per holder in a group of two or more, with the group's least id.
+    """
+    labels = linked_groups(contact_links(holders).toDF("member", "shared"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     grouped = labels.join(sizes, "label").where(F.col("group_size") >= 2)
-    return grouped.select("holder_id", F.col("label").alias("group_id"), "group_size")
+    return grouped.select(F.col("member").alias("holder_id"), F.col("label").alias("group_id"), "group_size")
+
+
+DETAILS = ("full_name", "phone", "email", "birth_date")
+
+
+def details_as_of(events: DataFrame, time: str, holders: DataFrame) -> DataFrame:
+    """Add each event's holder as known at its ``time``: the last version up to then, or nulls.
+
+    ``events`` has a ``holder_id``. Versions tied on updated_at go by name, phone, email and birth date, ascending. For every holder and day with events, the version
+    that the day begins with is worked out first. Events then meet only that one and those of their own day, so the events of
+    a busy holder spread over days, and adaptive execution can split a day further.
+    """
+    first = F.struct(*[x for c in DETAILS for x in (F.col(c).isNull(), F.col(c))])
+    versions = holders.groupBy("holder_id", F.col("updated_at").alias("since")).agg(F.min_by(F.struct(*DETAILS), first).alias("details"))
+    day = F.to_date(time)
+    wanted = events.where(F.col("holder_id").isNotNull() & F.col(time).isNotNull()).select("holder_id", day.cast("timestamp_ntz").alias("since")).distinct()
+    # Marks of days sort before versions of the same instant, which belong to the day itself.
+    marks = wanted.withColumn("details", F.lit(None).cast(versions.schema["details"].dataType)).withColumn("mark", F.lit(True))
+    in_order = Window.partitionBy("holder_id").orderBy("since", F.desc("mark")).rowsBetween(Window.unboundedPreceding, -1)
+    known = versions.withColumn("mark", F.lit(False)).unionByName(marks).withColumn("before", F.last("details", ignorenulls=True).over(in_order))
+    known = known.select("holder_id", F.to_date("since").alias("_day"), "since", F.when(F.col("mark"), F.col("before")).otherwise(F.col("details")).alias("details"), "mark")
+    in_day = Window.partitionBy("holder_id", "_day").orderBy("since", F.desc("mark"))
+    spans = known.withColumn("until", F.lead("since").over(in_day)).where("details is not null and (until is null or until > since)")
+    e, s = events.withColumn("_day", day).alias("e"), spans.alias("s")
+    valid = (F.col("e.holder_id") == F.col("s.holder_id")) & (F.col("e._day") == F.col("s._day")) & (F.col(f"e.{time}") >= F.col("s.since"))
+    return e.join(s, valid & (F.col("s.until").isNull() | (F.col(f"e.{time}") < F.col("s.until"))), "left").select(
+        *[F.col(f"e.{c}") for c in events.columns], *[F.col("s.details")[c].alias(c) for c in DETAILS]
+    )
+
+
+def fare_holders(current: DataFrame, wallets: DataFrame, holders: DataFrame, fare_type: str = FARE_TRAN_TYPE) -> DataFrame:
+    """Each current fare with the holder of its card, as the holder was at the time of the trip."""
+    fares = current.where((F.col("tran_type") == fare_type) & F.col("value_date").isNotNull() & F.col("debit_wallet_no").isNotNull())
+    owners = wallets.select(F.col("wallet_no").alias("debit_wallet_no"), F.col("client_id").alias("holder_id"))
+    owned = fares.select("doc_no", "value_date", "credit_value", "debit_wallet_no").join(owners, "debit_wallet_no", "left")
+    # Two steps below read the fares: written once, the feeds are not parsed again.
+    stored = write_and_read(owned.select("doc_no", "value_date", "credit_value", "debit_wallet_no", "holder_id"), "fares")
+    return details_as_of(stored, "value_date", holders)

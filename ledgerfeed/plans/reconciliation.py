@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfeed.operators import assignment
 from ledgerfeed.operators import reconcile as rec
+from ledgerfeed.operators.feed_quality import current_operations
 from ledgerfeed.plans.feed_sql import MATCH_KEYS_CTE, with_ctes
 from ledgerfeed.schemas import OPERATION_COLUMNS
+from ledgerfeed.session import write_and_read
 from ledgerfeed.sources import feeds as feed_src
 from ledgerfeed.sources import tables
 
@@ -42,6 +45,14 @@ def unmatched_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unmatched_assignment(spark: SparkSession, data_dir: str, within_seconds: int = 3600) -> DataFrame:
+    """Operations missing from the ledger, each with the unused ledger row that is probably its own (nulls if there is none)."""
+    ops = write_and_read(operations(spark, data_dir), "operations")
+    return assignment.unmatched_assignment(
+        current_operations(ops), ops, tables.ledger(spark, data_dir), tables.wallets(spark, data_dir), within_seconds,
+    )
+
+
 def ledger_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every operation paired with each ledger row it matches, and unmatched operations once."""
     return rec.ledger_match(operations(spark, data_dir), tables.ledger(spark, data_dir))
@@ -122,7 +133,7 @@ def messages_not_in_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [
-    "operations", "match_keys", "unmatched_operations", "unmatched_causes", "ledger_match", "message_join",
+    "operations", "match_keys", "unmatched_operations", "unmatched_causes", "unmatched_assignment", "ledger_match", "message_join",
     "reconcile", "reconcile_summary", "reconcile_sorted", "reconcile_window", "reconcile_mapped",
     "wallet_to_card", "reconcile_daily_status", "ledger_not_in_feeds", "amount_mismatches",
     "operations_without_message", "messages_not_in_feeds",

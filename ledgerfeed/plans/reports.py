@@ -59,6 +59,11 @@ def sl_fare_by_holder(spark: SparkSession, data_dir: str, fare: float = SL_FARE)
     return rep.sl_fare_by_holder(current_operations(spark, data_dir), tables.wallets(spark, data_dir), fare)
 
 
+def fare_holder_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fare with its card holder's details as they were at the time of the trip."""
+    return hold.fare_holders(current_operations(spark, data_dir), tables.wallets(spark, data_dir), tables.holders(spark, data_dir))
+
+
 def fare_revenue_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare count and amount per month and card series, to check the SL fare policy."""
     return rep.fare_revenue_by_series(typed_operations(spark, data_dir), tables.wallets(spark, data_dir))
@@ -221,6 +226,17 @@ reach(src, dst) AS (
 SELECT src AS holder_id, min(dst) AS group_id, count(DISTINCT dst) AS group_size
 FROM reach GROUP BY src HAVING count(DISTINCT dst) >= 2"""
 
+FARE_HOLDER_AS_OF_SQL = f"""
+WITH fares AS (
+    SELECT row_number() OVER () AS fare_no, o.doc_no, o.value_date, o.credit_value, o.debit_wallet_no, w.client_id AS holder_id
+    FROM ({CURRENT_OPERATIONS_SQL}) o LEFT JOIN wallets w ON w.wallet_no = o.debit_wallet_no
+    WHERE o.tran_type = '{FARE_TRAN_TYPE}' AND o.value_date IS NOT NULL AND o.debit_wallet_no IS NOT NULL
+)
+SELECT doc_no, value_date, credit_value, debit_wallet_no, f.holder_id, full_name, phone, email, birth_date
+FROM fares f LEFT JOIN holders h ON h.holder_id = f.holder_id AND h.updated_at <= f.value_date
+QUALIFY row_number() OVER (
+    PARTITION BY fare_no ORDER BY updated_at DESC, full_name NULLS LAST, phone NULLS LAST, email NULLS LAST, birth_date NULLS LAST) = 1"""
+
 FARE_REVENUE_BY_SERIES_SQL = with_ctes(TYPED_OPERATIONS_CTE, f"""
 SELECT CAST(date_trunc('month', o.value_date) AS DATE) AS op_month,
        upper(regexp_replace(w.series, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g')) AS series,

@@ -8,9 +8,11 @@ at first, and text only where a key occurs in more than one document:
 1. every block of documents announces its keys to hash buckets;
 2. buckets answer which keys several documents have;
 3. blocks send the text around these keys, equal pieces once, to the buckets;
-4. equal pieces of a bucket are found by their codes and compared unit by unit; a matcher compares the
-   different ones exactly and reports repeated windows;
-5. blocks cut the repeated units out of their documents.
+4. a matcher finds, for every window of a bucket's text, the smallest document that has it;
+5. blocks cut the windows that a smaller document has out of their documents.
+
+Equal pieces are found by their codes and compared unit by unit. This only saves sending and matching a text many times: every
+document that holds it decides by what the matcher found.
 
 A phrase that stands in very many different contexts would gather all of them in one bucket. Buckets
 recognise such crowded keys in step 2, and windows with these keys then go to buckets one by
@@ -36,14 +38,15 @@ from ledgerfeed.llm import arrays
 from ledgerfeed.llm.corpus import LAST, block_count, without
 from ledgerfeed.session import ship_package
 
-# (text bytes, offsets of the pieces, document of each piece) -> (piece, first window, end window),
-# for windows that a piece of an earlier document has too. Pieces come in document order.
-Matcher = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+# (text bytes, offsets of the pieces, smallest document of each piece) -> (piece, first window, end window, document):
+# runs of windows with a document that has them, the piece's own included. The smallest document of each window must be
+# among the results. Pieces come in document order.
+Matcher = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
 _ANNOUNCED = "bucket int, block int, keys binary"
 _SHARED = "block int, bucket int, keys binary, crowded binary"
-_PIECES = "bucket int, block int, codes binary, docs binary, sizes binary, text binary"
-_REPEATS = "block int, codes binary, first binary, last binary, crowded binary"
+_PIECES = "bucket int, block int, codes binary, docs binary, several binary, sizes binary, text binary"
+_REPEATS = "block int, codes binary, first binary, last binary, docs binary, crowded binary"
 
 CROWD = 10_000  # contexts of a key from which on its windows are dealt one by one; more on corpora of more blocks
 _NAMED = 16  # how often a block names a key at most
@@ -210,7 +213,7 @@ def _member(names: np.ndarray, buckets: int) -> Callable[[np.ndarray], np.ndarra
 
 def _send(windows: Windows, buckets: int):
     def send(table: pa.Table, shared: pa.Table) -> pa.Table:
-        schema = {"bucket": pa.int32(), "block": pa.int32(), **dict.fromkeys(("codes", "docs", "sizes", "text"), pa.binary())}
+        schema = {"bucket": pa.int32(), "block": pa.int32(), **dict.fromkeys(("codes", "docs", "several", "sizes", "text"), pa.binary())}
         if not len(table) or not len(shared):
             return pa.table({n: pa.array([], t) for n, t in schema.items()})
         data, offsets = arrays.utf8(table["_text"])
@@ -227,10 +230,12 @@ def _send(windows: Windows, buckets: int):
         to = _bucket(keys, buckets)
         some = np.flatnonzero(np.isin(_names(keys, buckets), names) | alone)
         docs = _ids(table)[np.searchsorted(firsts, start[some], "right") - 1]
-        one, _ = _firsts(codes[some], docs)
+        one, group = _firsts(codes[some], docs)
+        several = np.zeros(len(one), bool)
+        several[group[docs > docs[one][group]]] = True
         docs, some = docs[one], some[one]
         order = np.argsort(to[some], kind="stable")
-        docs, some = docs[order], some[order]
+        docs, several, some = docs[order], several[order], some[order]
         low, high = start[some], start[some] + size[some] + windows.length - 1
         if windows.words:
             low, high = begin[low], end[high - 1]
@@ -243,6 +248,7 @@ def _send(windows: Windows, buckets: int):
             rows["block"].append(table["_block"][0].as_py())
             rows["codes"].append(codes[some[a:b]].tobytes())
             rows["docs"].append(docs[a:b].tobytes())
+            rows["several"].append(several[a:b].tobytes())
             rows["sizes"].append(sizes.astype(np.uint32).tobytes())
             rows["text"].append(pa.compress(text.tobytes(), "zstd", asbytes=True))
         if len(crowded):  # a note that the block gets back with the repeats
@@ -254,7 +260,7 @@ def _send(windows: Windows, buckets: int):
     return send
 
 
-_NO_REPEATS = pa.schema([("block", pa.int32()), *[(n, pa.binary()) for n in ("codes", "first", "last", "crowded")]]).empty_table()
+_NO_REPEATS = pa.schema([("block", pa.int32()), *[(n, pa.binary()) for n in ("codes", "first", "last", "docs", "crowded")]]).empty_table()
 
 
 def _match(matcher: Matcher, windows: Windows):
@@ -269,42 +275,38 @@ def _match(matcher: Matcher, windows: Windows):
         def read(name: str, kind: type) -> list[np.ndarray]:
             return [np.frombuffer(x, kind) for x in table[name].to_pylist()]
 
-        codes, docs, sizes = read("codes", np.uint64), read("docs", np.int64), read("sizes", np.uint32)
+        codes, docs, several, sizes = read("codes", np.uint64), read("docs", np.int64), read("several", bool), read("sizes", np.uint32)
         text = np.concatenate([
             np.frombuffer(pa.decompress(x, int(s.sum()), "zstd"), np.uint8)
             for x, s in zip(table["text"].to_pylist(), sizes, strict=True)
         ])
         sender = np.repeat(np.arange(len(codes)), [len(x) for x in codes])
-        codes, docs, sizes = np.concatenate(codes), np.concatenate(docs), np.concatenate(sizes).astype(np.int64)
+        codes, docs, several, sizes = np.concatenate(codes), np.concatenate(docs), np.concatenate(several), np.concatenate(sizes).astype(np.int64)
         begin = np.cumsum(sizes) - sizes
         units, _, _, firsts = windows.units(text, np.append(begin, len(text)))
         one, group = _firsts(_told_apart(codes, units, firsts[:-1], np.diff(firsts)), docs)
         order = np.argsort(docs[one], kind="stable")
         own = one[order]
         pieces = np.concatenate([[0], np.cumsum(sizes[own])])
-        piece, first, last = matcher(text[np.repeat(begin[own], sizes[own]) + arrays.within(sizes[own])], pieces, docs[own])
-        # A piece that an earlier document has as a whole is repeated throughout.
-        later = np.flatnonzero(docs > docs[one][group])
-        first_docs = docs[one][group]
+        piece, first, last, has = matcher(text[np.repeat(begin[own], sizes[own]) + arrays.within(sizes[own])], pieces, docs[own])
+        # What was found for a piece goes to all who sent it, unless none of their documents comes after the one that has the windows.
         rank = np.empty(len(one), np.int64)
         rank[order] = np.arange(len(one))
-        # Each sender names a code once, so the reports of a first piece go to every sender with that document.
-        holders = np.flatnonzero(docs == first_docs)
-        holders = holders[np.argsort(rank[group[holders]], kind="stable")]
-        held = rank[group[holders]]
-        low, high = np.searchsorted(held, piece), np.searchsorted(held, piece, "right")
-        to = holders[np.repeat(low, high - low) + arrays.within(high - low)]
-        index = np.concatenate([later, to])
-        first = np.concatenate([np.zeros(len(later), np.int64), np.repeat(first, high - low)])
-        last = np.concatenate([np.full(len(later), windows.length), np.repeat(last, high - low)])
+        holders = np.argsort(rank[group], kind="stable")
+        low, high = (np.searchsorted(rank[group][holders], piece, side) for side in ("left", "right"))
+        index = holders[np.repeat(low, high - low) + arrays.within(high - low)]
+        first, last, has = (np.repeat(x, high - low) for x in (first, last, has))
+        told = (docs[index] > has) | several[index]
+        index, first, last, has = index[told], first[told], last[told], has[told]
         order = np.argsort(sender[index], kind="stable")
-        index, first, last = index[order], first[order], last[order]
+        index, first, last, has = index[order], first[order], last[order], has[order]
         cut = _groups(sender[index])
         return pa.table({
             "block": pa.array(np.array(table["block"])[sender[index[cut]]], pa.int32()),
             "codes": _split(codes[index], cut),
             "first": _split(first.astype(np.uint16), cut),
             "last": _split(last.astype(np.uint16), cut),
+            "docs": _split(has, cut),
             "crowded": pa.nulls(len(cut), pa.binary()),
         })
 
@@ -338,22 +340,18 @@ def _cut(windows: Windows, buckets: int):
         start, size, _, codes, _ = windows.runs(units, firsts, crowded)
         codes = _told_apart(codes, units, start, size + windows.length - 1)
         docs = _ids(table)[np.searchsorted(firsts, start, "right") - 1] if len(start) else start
-        one, group = _firsts(codes, docs)
-        lead = docs == docs[one][group]
-        low, high = [start[~lead]], [(start + size)[~lead]]
+        low = high = np.zeros(0, np.int64)
         if len(repeats) and len(start):
-            named, first, last = (
+            named, first, last, has = (
                 np.concatenate([np.frombuffer(x, kind) for x in repeats[name].to_pylist()])
-                for name, kind in (("codes", np.uint64), ("first", np.uint16), ("last", np.uint16))
+                for name, kind in (("codes", np.uint64), ("first", np.uint16), ("last", np.uint16), ("docs", np.int64))
             )
-            at = np.flatnonzero(lead)
-            at = at[np.argsort(codes[at], kind="stable")]
+            at = np.argsort(codes, kind="stable")
             a, b = np.searchsorted(codes[at], named), np.searchsorted(codes[at], named, "right")
-            times = b - a
-            to = at[np.repeat(a, times) + arrays.within(times)]
-            low.append(start[to] + np.repeat(first, times))
-            high.append(start[to] + np.minimum(np.repeat(last, times), size[to]))
-        low, high = np.concatenate(low), np.concatenate(high) + windows.length - 1
+            to = at[np.repeat(a, b - a) + arrays.within(b - a)]
+            first, last, has = (np.repeat(x, b - a) for x in (first, last, has))
+            later = docs[to] > has
+            low, high = (start[to] + first)[later], (start[to] + last)[later] + windows.length - 1
         gone = _covered(low, high, len(units))
         from_, to = _spans(gone, firsts)
         owner = np.searchsorted(firsts, from_, "right") - 1

@@ -27,10 +27,10 @@ class ReferenceBlock:
 
     def factor(
         self, words: np.ndarray, windows: np.ndarray, starts: np.ndarray, docs: np.ndarray, length: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Factors of a text as (first, end) in its list of windows; only earlier documents count as reference."""
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Factors of a text as (first, end) in its list of windows, with the document referred to: an earlier one or the text's own."""
         at = np.minimum(np.searchsorted(self.windows, windows), len(self.windows) - 1)
-        found = (self.windows[at] == windows) & (self.docs[at] < docs)
+        found = (self.windows[at] == windows) & (self.docs[at] <= docs)
         source = self.starts[at]
         goes_on = np.zeros(len(found), bool)
         goes_on[1:] = found[1:] & found[:-1] & (source[1:] == source[:-1] + 1) & (starts[1:] == starts[:-1] + 1)
@@ -42,11 +42,11 @@ class ReferenceBlock:
         step = arrays.within(sizes)
         same = words[np.repeat(starts[first], sizes) + step] == self.words[np.repeat(source[first], sizes) + step]
         true = np.logical_and.reduceat(same, np.cumsum(sizes) - sizes) if len(sizes) else np.zeros(0, bool)
-        return first[true], end[true]
+        return first[true], end[true], self.docs[at][first[true]]
 
 
 def _matcher(length: int):
-    def match(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def match(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         _, _, words, firsts = arrays.words(data, offsets)
         counts = np.diff(firsts) - length + 1
         blocks, found, at = [], [], 0
@@ -59,8 +59,8 @@ def _matcher(length: int):
             codes = arrays.shingles(own, length)[starts]
             blocks.append(ReferenceBlock(own, codes, starts, docs[piece]))
             for block in blocks:
-                first, last = block.factor(own, codes, starts, docs[piece], length)
-                found.append((piece[first], window[first], window[last - 1] + 1))
+                first, last, has = block.factor(own, codes, starts, docs[piece], length)
+                found.append((piece[first], window[first], window[last - 1] + 1, has))
             at = end
         return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 

@@ -320,3 +320,60 @@ def heavy_cards(ledger: DataFrame, share: float = 0.01) -> DataFrame:
     total = cards.select(F.count(F.lit(1))).scalar()
     per_card = cards.groupBy("card_num").agg(F.count(F.lit(1)).alias("rows_est"))
     return per_card.where(F.col("rows_est") >= total * F.lit(share))
+
+
+_SUMS = ("rows", "sum", "mix")
+
+
+def version_diff(old: DataFrame, new: DataFrame, leaf_rows: int = 10_000) -> DataFrame:
+    """Distinct ledger rows that two versions hold in different numbers, with ``old_copies`` and ``new_copies``.
+
+    Both versions are summed up by day and part of the ids: number of rows and two sums of row hashes. Only rows of parts whose
+    sums differ are shuffled and compared, so an audit of a small change costs little more than reading the
+    versions. Nulls are equal, and text is compared exactly.
+    """
+    days, count = old.unionByName(new).agg(F.datediff(F.max("date_of"), F.min("date_of")), F.count(F.lit(1))).first()
+    parts = max(1, count // (2 * leaf_rows * ((days or 0) + 1)))
+    part = F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part")
+
+    def leaves(version: DataFrame) -> DataFrame:
+        row = F.xxhash64(*[x for c in LEDGER_COLUMNS for x in (F.col(c), F.col(c).isNull())])
+        return version.select(F.to_date("date_of").alias("day"), part, row.alias("_h")).groupBy("day", "part").agg(
+            F.count(F.lit(1)).alias("rows"), F.sum(F.col("_h").cast("decimal(20,0)")).alias("sum"),
+            F.sum(F.xxhash64("_h", F.lit(1)).cast("decimal(20,0)")).alias("mix"),
+        )
+
+    before, after = leaves(old).alias("old"), leaves(new).alias("new")
+    place = F.col("old.day").eqNullSafe(F.col("new.day")) & (F.col("old.part") == F.col("new.part"))
+    same = F.lit(True)
+    for c in _SUMS:
+        same &= F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}"))
+    changed = before.join(after, place, "full").where(~same).select(
+        F.coalesce("old.day", "new.day").alias("day"), F.coalesce("old.part", "new.part").alias("part"),
+    )
+    changed = write_and_read(changed, "changed-parts")
+    sides = old.select(*LEDGER_COLUMNS, F.lit(0).alias("_new")).unionByName(new.select(*LEDGER_COLUMNS, F.lit(1).alias("_new")))
+    rows = sides.withColumn("day", F.to_date("date_of")).withColumn("part", part).join(changed, ["day", "part"], "left_semi")
+    return rows.groupBy(*LEDGER_COLUMNS).agg(
+        F.count_if(F.col("_new") == 0).alias("old_copies"), F.count_if(F.col("_new") == 1).alias("new_copies"),
+    ).where("old_copies <> new_copies")
+
+
+SKETCH_BITS = 14  # 2^14 registers: a standard error of 0.8 %
+
+
+def active_card_sketches(ledger: DataFrame) -> DataFrame:
+    """One mergeable summary per day of the cards in the ledger: ``day`` and ``cards``, a HyperLogLog sketch."""
+    return ledger.groupBy(F.to_date("date_of").alias("day")).agg(F.hll_sketch_agg("card_num", F.lit(SKETCH_BITS)).alias("cards"))
+
+
+def active_cards(sketches: DataFrame, lengths: tuple[int, ...] = (7, 30)) -> DataFrame:
+    """Estimated distinct cards of every period of ``lengths`` days that ends on a day with a summary."""
+    ends = sketches.select(F.col("day").alias("to_day"), F.explode(F.array(*[F.lit(n) for n in lengths])).alias("length"))
+    # Each summary serves the periods that end on its day or up to length - 1 days later.
+    parts = sketches.select("cards", "day", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("length")).select(
+        "cards", "length", F.explode(F.expr("sequence(day, date_add(day, length - 1))")).alias("to_day")
+    )
+    return parts.join(ends, ["to_day", "length"]).groupBy("to_day", "length").agg(F.hll_union_agg("cards").alias("cards")).select(
+        F.expr("date_sub(to_day, length - 1)").alias("from_day"), "to_day", F.hll_sketch_estimate("cards").cast("double").alias("cards_est")
+    )

@@ -8,7 +8,7 @@ from ledgerfeed.operators import ledger as led
 from ledgerfeed.operators.reconcile import missing_ledger_rows
 from ledgerfeed.plans import feeds
 from ledgerfeed.schemas import FARE_TRAN_TYPE
-from ledgerfeed.session import new_run_dir
+from ledgerfeed.session import new_run_dir, write_and_read
 from ledgerfeed.sources import tables
 
 # Default soft-delete arguments: the service card over the first half of July 2017.
@@ -74,6 +74,24 @@ def restore_ledger_rows(spark: SparkSession, data_dir: str, posted_at: str = DEF
     return write_ledger_version(ledger.unionByName(missing), out_dir or new_run_dir(spark, "restored-ledger"))
 
 
+def ledger_version_diff(spark: SparkSession, data_dir: str, old: DataFrame | None = None, new: DataFrame | None = None) -> DataFrame:
+    """Rows that two ledger versions hold in different numbers, for an audit before one replaces the other.
+
+    By default the stored ledger is compared with what it becomes once missing rows are restored and all deactivation requests applied.
+    """
+    old = tables.ledger(spark, data_dir) if old is None else old
+    if new is None:
+        restored = restore_ledger_rows(spark, data_dir)
+        applied, _, _ = led.apply_requests(restored, tables.deactivation_requests(spark, data_dir))
+        new = write_ledger_version(applied, new_run_dir(spark, "next-ledger"))
+    return led.version_diff(old, new)
+
+
+def active_cards_any_period(spark: SparkSession, data_dir: str, lengths: tuple[int, ...] = (7, 30)) -> DataFrame:
+    """Active cards of every week and month that ends on a ledger day, from one stored summary per day."""
+    return led.active_cards(write_and_read(led.active_card_sketches(tables.ledger(spark, data_dir)), "active-cards"), lengths)
+
+
 def card_daily_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per card and day: count and total of all ledger rows and of active ones."""
     return led.card_daily_turnover(tables.ledger(spark, data_dir))
@@ -258,3 +276,31 @@ SELECT card_num, count(*) AS rows_est FROM card_ledger WHERE card_num IS NOT NUL
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM card_ledger WHERE card_num IS NOT NULL)"""
 
 LEDGER_DISTINCT_ROWS_SQL = f"SELECT DISTINCT {_LEDGER} FROM card_ledger"
+
+CARD_VELOCITY_SQL = """
+WITH active AS (SELECT DISTINCT card_num, date_of, id FROM card_ledger WHERE d = 0 AND card_num IS NOT NULL),
+fast AS (
+    SELECT t.card_num, t.date_of, count(DISTINCT a.id) AS documents
+    FROM (SELECT DISTINCT card_num, date_of FROM active) t
+    JOIN active a ON a.card_num = t.card_num AND a.date_of BETWEEN t.date_of - INTERVAL 600 SECOND AND t.date_of
+    GROUP BY 1, 2 HAVING count(DISTINCT a.id) >= 3
+),
+begun AS (
+    SELECT *, CASE WHEN date_of <= lag(date_of) OVER (PARTITION BY card_num ORDER BY date_of) + INTERVAL 600 SECOND THEN 0 ELSE 1 END AS begins
+    FROM fast
+),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY card_num ORDER BY date_of) AS alert_no FROM begun)
+SELECT card_num, min(date_of) AS alert_from, max(date_of) AS alert_to, max(documents) AS peak
+FROM numbered GROUP BY card_num, alert_no"""
+
+LEDGER_VERSION_DIFF_SQL = f"""
+WITH restored AS ({RESTORE_LEDGER_ROWS_SQL}),
+applied AS ({APPLY_DEACTIVATION_REQUESTS_SQL.replace('card_ledger', 'restored')})
+SELECT {_LEDGER}, count(*) FILTER (WHERE side = 0) AS old_copies, count(*) FILTER (WHERE side = 1) AS new_copies
+FROM (SELECT {_LEDGER}, 0 AS side FROM card_ledger UNION ALL SELECT {_LEDGER}, 1 FROM applied)
+GROUP BY {_LEDGER} HAVING old_copies <> new_copies"""
+
+EXACT_ACTIVE_CARDS_SQL = """
+SELECT CAST(to_day - n + 1 AS DATE) AS from_day, to_day, (
+    SELECT count(DISTINCT card_num) FROM card_ledger WHERE CAST(date_of AS DATE) BETWEEN to_day - n + 1 AND to_day) AS cards
+FROM (SELECT DISTINCT CAST(date_of AS DATE) AS to_day FROM card_ledger), (VALUES (7), (30)) lengths(n)"""

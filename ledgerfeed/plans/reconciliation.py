@@ -239,3 +239,19 @@ WHERE NOT EXISTS (SELECT 1 FROM export_messages m WHERE m.doc_no = o.doc_no)""")
 MESSAGES_NOT_IN_FEEDS_SQL = with_ctes(MATCH_KEYS_CTE, """
 SELECT m.* FROM export_messages m
 WHERE NOT EXISTS (SELECT 1 FROM typed_operations o WHERE o.doc_no = m.doc_no)""")
+
+MESSAGE_MATCH_SQL = with_ctes(MATCH_KEYS_CTE + """,
+delivered AS (
+    SELECT o.*, f.received_at, row_number() OVER () AS operation_no
+    FROM typed_operations o JOIN (SELECT file_name, min(received_at) AS received_at FROM ophist_feeds GROUP BY 1) f USING (file_name)
+),
+pairs AS (
+    SELECT m.msg_id, m.doc_no, m.calc_date, d.* EXCLUDE (doc_no)
+    FROM export_messages m JOIN delivered d ON d.doc_no = m.doc_no AND abs(epoch_us(m.calc_date) - epoch_us(d.received_at)) <= 5 * 86400000000
+)""", """
+SELECT 'paired' AS state, doc_no, msg_id, calc_date, file_name, received_at, value_date, credit_value FROM pairs
+UNION ALL
+SELECT 'message_only', doc_no, msg_id, calc_date, NULL, NULL, NULL, NULL FROM export_messages WHERE msg_id NOT IN (SELECT msg_id FROM pairs)
+UNION ALL
+SELECT 'operation_only', doc_no, NULL, NULL, file_name, received_at, value_date, credit_value FROM delivered
+WHERE operation_no NOT IN (SELECT operation_no FROM pairs)""")

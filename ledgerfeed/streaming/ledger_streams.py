@@ -1,4 +1,4 @@
-"""Ledger rows read as a stream in load order: daily turnover, de-duplication, activity sessions.
+"""Ledger rows read as a stream in load order: daily turnover, de-duplication, activity sessions, alerts on fast use.
 
 The ledger's times are wall-clock ``timestamp_ntz`` values; watermarks need a
 ``timestamp`` event time, so each time is mapped to the instant with the same
@@ -8,13 +8,17 @@ mapped back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import collections
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerfeed.schemas import LEDGER, TOTAL
-from ledgerfeed.sources.runs import read_written
+from ledgerfeed.session import ship_package
+from ledgerfeed.sources.runs import read_days, read_written, write_batch_by_day
 
 LEDGER_COLUMNS = [f.name for f in LEDGER.fields]
 
@@ -75,22 +79,106 @@ def _write_batch(out_dir: str):
 
 def _dedupe_batch(out_dir: str):
     """Write a batch's rows that no earlier batch has written; a repeated batch replaces its own rows."""
-    stored = T.StructType([*LEDGER.fields, T.StructField("batch_id", T.LongType()), T.StructField("loaded_day", T.DateType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*LEDGER_COLUMNS).distinct().withColumn("loaded_day", F.to_date("loaded_at"))
+        rows = batch.select(*LEDGER_COLUMNS).distinct()
         first, last = batch.agg(F.to_date(F.min("loaded_at")), F.to_date(F.max("loaded_at"))).first()
-        # Exact repeats share loaded_at, so only partitions of the batch's own days are read.
-        seen = read_written(batch.sparkSession, out_dir, stored).where(
-            (F.col("batch_id") != batch_id) & (F.col("loaded_day").between(F.lit(first), F.lit(last)) | F.col("loaded_day").isNull())
-        ).alias("seen")
+        # Exact repeats share loaded_at, so only the batch's own days are read.
+        seen = read_days(batch.sparkSession, out_dir, LEDGER, first, last).where(F.col("batch_id") < batch_id).alias("seen")
         same = [F.col(f"new.{c}").eqNullSafe(F.col(f"seen.{c}")) for c in LEDGER_COLUMNS]
-        new = rows.alias("new").join(seen, same, "left_anti")
-        new.write.mode("overwrite").partitionBy("loaded_day").parquet(f"{out_dir}/batch_id={batch_id}")
+        write_batch_by_day(rows.alias("new").join(seen, same, "left_anti"), F.to_date("loaded_at"), batch_id, out_dir)
+
+    return handle
+
+
+def _fast_times(count: int, span: int):
+    """Of one card and stretch of ``span`` microseconds: when it had ``count`` documents in the last ``span``; first such time, last, and the most documents."""
+
+    def find(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        card, stretch = (k.as_py() for k in key)
+        rows = rows.sort_by("time")
+        times, ids = rows["time"].to_pylist(), rows["id"].to_pylist()
+        inside: collections.Counter[int] = collections.Counter()
+        oldest, fast, peak = 0, [], 0
+        for i, time in enumerate(times):
+            inside[ids[i]] += 1
+            while times[oldest] < time - span:
+                inside[ids[oldest]] -= 1
+                if not inside[ids[oldest]]:
+                    del inside[ids[oldest]]
+                oldest += 1
+            complete = i + 1 == len(times) or times[i + 1] != time
+            if complete and len(inside) >= count and time >= stretch * span:
+                fast.append(time)
+                peak = max(peak, len(inside))
+        found = [(card, stretch, fast[0], fast[-1], peak)] if fast else []
+        return pa.Table.from_pylist([dict(zip(_FAST_ARROW.names, f)) for f in found], schema=_FAST_ARROW)
+
+    return find
+
+
+_ACTIVE = T.StructType([T.StructField("card_num", T.StringType()), *[T.StructField(c, T.LongType()) for c in ("id", "time")]])
+_FAST = T.StructType([T.StructField("card_num", T.StringType()), *[T.StructField(c, T.LongType()) for c in ("stretch", "first", "last", "peak")]])
+_FAST_ARROW = pa.schema([("card_num", pa.string()), *[(c, pa.int64()) for c in ("stretch", "first", "last", "peak")]])
+
+
+def _velocity_batch(out_dir: str, count: int, span: int):
+    """Store a batch's active rows, and look again at the stretches of time that they can change."""
+
+    def day(micros: Column) -> Column:
+        return F.to_date(F.timestamp_add("SECOND", F.floor(micros / 1_000_000), _epoch_ntz()))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        time = F.timestamp_diff("MICROSECOND", _epoch_ntz(), F.col("date_of"))
+        rows = batch.where((F.col("d") == 0) & F.col("card_num").isNotNull()).select("card_num", "id", time.alias("time")).distinct()
+        write_batch_by_day(rows, day(F.col("time")), batch_id, f"{out_dir}/rows")
+        # A row counts in its own stretch and in the next one, each with the rows of the stretch before.
+        first, last = rows.agg(day(F.min("time") - 2 * span), day(F.max("time") + 2 * span)).first()
+        own = ((F.col("time") - F.pmod("time", F.lit(span))) / span).cast("long")
+        near = F.explode(F.array(own, own + 1)).alias("stretch")
+        stored = read_days(batch.sparkSession, f"{out_dir}/rows", _ACTIVE, first, last).where(F.col("batch_id") <= batch_id)
+        touched = rows.select("card_num", near).distinct()
+        again = stored.select(*_ACTIVE.names, near).distinct().join(touched, ["card_num", "stretch"], "left_semi")
+        fast = again.groupBy("card_num", "stretch").applyInArrow(_fast_times(count, span), _FAST)
+        write_batch_by_day(fast, day(F.col("first")), batch_id, f"{out_dir}/fast")
 
     return handle
 
 
+def velocity_alerts(fast: DataFrame, span: int) -> DataFrame:
+    """Alerts from the fast times of cards, summed up by stretches as long as the ``span`` that joins two times into one alert.
+
+    All times of a stretch belong together, and a time can only join times of the next stretch. So a card in constant use
+    has one row per stretch to put in order, however many documents it has.
+    """
+    latest = fast.groupBy("card_num", "stretch").agg(F.max_by(F.struct("first", "last", "peak"), "batch_id").alias("f")).select("card_num", "stretch", "f.*")
+    in_order = Window.partitionBy("card_num").orderBy("stretch")
+    apart = F.col("first") - F.lag("last").over(in_order)
+    begun = latest.withColumn("begin", F.when(apart.isNull() | (apart > span), F.col("first"))).withColumn("begin", F.max("begin").over(in_order))
+    alerts = begun.groupBy("card_num", "begin").agg(F.max("last").alias("end"), F.max("peak").alias("peak"))
+    return alerts.select(
+        "card_num", *[F.timestamp_add("MICROSECOND", F.col(c), _epoch_ntz()).alias(n) for c, n in (("begin", "alert_from"), ("end", "alert_to"))], "peak",
+    )
+
+
+def run_card_velocity(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1,
+                      documents: int = 3, seconds: int = 600) -> DataFrame:
+    """Periods in which a card had at least ``documents`` documents within ``seconds``, however late rows arrive.
+
+    Late rows can add, widen or join alerts; what is returned is as if all rows had come at once. A restarted run goes on from its
+    checkpoint, and a batch that is repeated replaces what it wrote.
+    """
+    ship_package(spark)
+    span = seconds * 1_000_000
+    query = (
+        ledger_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(_velocity_batch(out_dir, documents, span))
+        .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    stored = T.StructType([*_FAST.fields, T.StructField("batch_id", T.LongType())])
+    return velocity_alerts(read_written(spark, f"{out_dir}/fast", stored), span)
+
+
 def sessions_stream(stream: DataFrame, gap: str = "1 hour", watermark: str = "2 days") -> DataFrame:
     """Card activity sessions: session windows of active rows closed by the gap and the watermark."""
     timed = stream.where((F.col("d") == 0) & F.col("card_num").isNotNull()).withColumn("_t", event_time("date_of"))

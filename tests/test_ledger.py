@@ -7,8 +7,12 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pytest
+
 from ledgerfeed.operators import ledger as led
+from ledgerfeed.plans import ledger as jobs
 from ledgerfeed.schemas import LEDGER
+from tests.conftest import data_dir, duck
 
 A = Decimal("1.00")
 
@@ -148,3 +152,26 @@ def test_repeated_ids_tell_copies_from_reuse(spark):
     got = {r.id: (r.row_count, r.distinct_rows, r.cards) for r in
            led.repeated_ids(spark.createDataFrame(rows, LEDGER)).collect()}
     assert got == {1: (2, 1, 1), 2: (3, 2, 2)}
+
+
+def test_versions_differ_by_copies(spark):
+    rng = random.Random(2)
+    t = ts(2017, 7, 1)
+    old = [(i, t + dt.timedelta(hours=i), rng.choice(["C1", None]), rng.choice([0, None]), A, t) for i in range(300)] * 2
+    new = old[:250] + old[255:] + [old[7], (7, t, "C1", 1, A, t)]
+    tables = [spark.createDataFrame(rng.sample(rows, len(rows)), LEDGER) for rows in (old, new)]
+    counts = collections.Counter(old), collections.Counter(new)
+    expected = {(*r, counts[0][r], counts[1][r]) for r in {*old, *new} if counts[0][r] != counts[1][r]}
+    for leaf_rows in (10_000, 1):
+        assert {tuple(r) for r in led.version_diff(*tables, leaf_rows).collect()} == expected
+        assert {tuple(r) for r in led.version_diff(*tables[::-1], leaf_rows).collect()} == {(*e[:6], e[7], e[6]) for e in expected}
+    assert led.version_diff(tables[0], tables[0].repartition(3)).count() == 0
+    assert led.version_diff(tables[0].limit(0), tables[0].limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_active_cards_of_any_period(spark, scale):
+    exact = {r[:2]: r[2] for r in duck(data_dir(scale)).execute(jobs.EXACT_ACTIVE_CARDS_SQL).fetchall()}
+    found = {(r.from_day, r.to_day): r.cards_est for r in jobs.active_cards_any_period(spark, data_dir(scale)).collect()}
+    assert found.keys() == exact.keys()
+    assert all(abs(found[k] - n) <= 0.05 * n for k, n in exact.items())

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 import decimal
+import random
 
-from ledgerfeed.schemas import LEDGER
-from ledgerfeed.streaming import ledger_streams
+from ledgerfeed.schemas import FEEDS, LEDGER, MESSAGES
+from ledgerfeed.streaming import ledger_streams, message_streams
 
 
 def test_daily_turnover_holds_open_days_and_drops_late_rows(spark, scratch):
@@ -27,3 +29,53 @@ def test_daily_turnover_holds_open_days_and_drops_late_rows(spark, scratch):
     assert sorted((r.card_num, r.op_day.day, int(r.total), r.row_count) for r in found.collect()) == [
         ("01", 1, 25, 3), ("01", 2, 10, 1), ("01", 9, 7, 2), ("02", 1, 10, 1),
     ]
+
+
+def _alerts(rows: list[tuple], documents: int, seconds: int) -> set[tuple]:
+    found, span = set(), dt.timedelta(seconds=seconds)
+    for card in {r[2] for r in rows} - {None}:
+        own = [(r[1], r[0]) for r in rows if r[2] == card and r[3] == 0]
+        fast = [(t, n) for t in sorted({t for t, _ in own}) for n in [len({i for u, i in own if t - span <= u <= t})] if n >= documents]
+        while fast:
+            size = next((i for i in range(1, len(fast)) if fast[i][0] - fast[i - 1][0] > span), len(fast))
+            found.add((card, fast[0][0], fast[size - 1][0], max(n for _, n in fast[:size])))
+            fast = fast[size:]
+    return found
+
+
+def test_alerts_do_not_depend_on_the_order_of_arrival(spark, scratch):
+    rng = random.Random(3)
+    start = dt.datetime(2017, 6, 30, 23)
+    rows = [(rng.randrange(200), start + dt.timedelta(seconds=rng.randrange(0, 9000, 5)), rng.choice(["A", "B", "C", None]), rng.choice([0, 0, 0, 1, None]), decimal.Decimal(1), start)
+            for _ in range(400)]
+    for step in range(3):
+        spark.createDataFrame(rows[step::3], LEDGER).coalesce(1).write.parquet(f"{scratch}/landing/{step}")
+
+    def run():
+        return collections.Counter(map(tuple, ledger_streams.run_card_velocity(
+            spark, f"{scratch}/landing/*", f"{scratch}/out", f"{scratch}/state", documents=4, seconds=300).collect()))
+
+    expected = _alerts(rows, 4, 300)
+    assert len(expected) > 5
+    assert run() == collections.Counter(expected)
+    late = [(1000 + i, rows[0][1], rows[0][2] or "A", 0, decimal.Decimal(1), start) for i in range(5)]
+    spark.createDataFrame(late, LEDGER).coalesce(1).write.parquet(f"{scratch}/landing/3")
+    assert run() == collections.Counter(_alerts(rows + late, 4, 300))  # goes on from where it stopped
+
+
+def test_messages_meet_operations_in_any_order(spark, scratch):
+    # Made-up messages and feed files; documents repeat, and a file is delivered twice.
+    day = dt.datetime(2017, 7, 1)
+    messages = [(i, str(i % 7), day + dt.timedelta(days=i % 11), day, decimal.Decimal(1), "t", "a", "b") for i in range(30)]
+    files = [(f"f{n}", "<LIST>" + "".join(f"<OPER><DOCNO>{(n * k) % 9}</DOCNO></OPER>" for k in range(3)) + "<OPER/></LIST>", day + dt.timedelta(days=2 * n)) for n in range(8)]
+    for step in range(3):
+        spark.createDataFrame(messages[step::3], MESSAGES).coalesce(1).write.parquet(f"{scratch}/messages/{step}")
+        spark.createDataFrame((files[::-1] + files[:1])[step::3], FEEDS).coalesce(1).write.parquet(f"{scratch}/feeds/{step}")
+    found = message_streams.run_message_match(spark, f"{scratch}/messages/*", f"{scratch}/feeds/*", f"{scratch}/out", f"{scratch}/state", days=2)
+    operations = [(str((n * k) % 9) if k < 3 else None, name, at) for n, (name, _, at) in enumerate(files) for k in range(4)]
+    pairs = [(m, o) for m in messages for o in operations if m[1] == o[0] and abs(m[2] - o[2]) <= dt.timedelta(days=2)]
+    expected = [("paired", m[1], m[0], m[2], o[1], o[2]) for m, o in pairs]
+    expected += [("message_only", m[1], m[0], m[2], None, None) for m in messages if m not in [p[0] for p in pairs]]
+    expected += [("operation_only", o[0], None, None, o[1], o[2]) for o in operations if o not in [p[1] for p in pairs]]
+    assert collections.Counter(tuple(r)[:6] for r in found.collect()) == collections.Counter(expected)
+    assert {e[0] for e in expected} == {"paired", "message_only", "operation_only"}

@@ -9,9 +9,11 @@ local folder; on a cluster that is an error, as executors could not share it.
 
 from __future__ import annotations
 
+import contextlib
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,10 +59,29 @@ def checkpoint_root(spark: SparkSession) -> str:
     return local
 
 
+_TEMPORARY: list[str] = []
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of a job, under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    return _join(root, "ledgerfeed-runs", f"{job}-{uuid.uuid4().hex}")
+    parent = _TEMPORARY[-1] if _TEMPORARY else _join(checkpoint_root(spark), "ledgerfeed-runs")
+    return _join(parent, f"{job}-{uuid.uuid4().hex}")
+
+
+@contextlib.contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block whatever jobs write in it without being given a path.
+
+    Results are lazy and read such tables, so write a result to a path of its own inside the block.
+    """
+    folder = new_run_dir(spark, "temporary")
+    _TEMPORARY.append(folder)
+    try:
+        yield
+    finally:
+        _TEMPORARY.remove(folder)
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
 
 
 def _join(*parts: str) -> str:

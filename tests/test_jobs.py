@@ -7,6 +7,7 @@ import math
 import operator
 import os
 import pathlib
+import re
 import statistics
 
 import pandas as pd
@@ -19,6 +20,7 @@ from ledgerfeed.operators import reports as rep
 from ledgerfeed.operators.reconcile import missing_ledger_rows
 from ledgerfeed.plans import export, feeds, ingest, ledger, reconciliation, reports
 from ledgerfeed.schemas import FARE_TRAN_TYPE
+from ledgerfeed.session import new_run_dir, temporary_tables
 from ledgerfeed.sources import feeds as feed_src
 from ledgerfeed.sources import tables
 from ledgerfeed.streaming import feed_streams
@@ -334,3 +336,24 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, small, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == other
+
+
+def test_temporary_tables_are_removed(spark, scratch):
+    folder = data_dir("sf0.001")
+    with temporary_tables(spark):
+        inside = new_run_dir(spark, "x")
+        ledger.active_cards_any_period(spark, folder).write.parquet(f"{scratch}/cards")
+        assert os.path.exists(os.path.dirname(inside))
+    assert not os.path.exists(os.path.dirname(inside))
+    assert os.path.dirname(new_run_dir(spark, "x")) == os.path.dirname(os.path.dirname(inside))
+    assert spark.read.parquet(f"{scratch}/cards").count() > 0
+
+
+def test_a_day_is_reconciled_with_its_own_range_of_the_ledger(spark, scratch, monkeypatch):
+    seen = []
+    plain = ingest.rec.unmatched_operations
+    monkeypatch.setattr(ingest.rec, "unmatched_operations", lambda ops, part, *rest: seen.append(part) or plain(ops, part, *rest))
+    folder = data_dir("sf0.001")
+    ingest.reconcile_days(tables.feeds(spark, folder), tables.ledger(spark, folder), ["2017-07-03"], f"{scratch}/days")
+    plan = seen[0]._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"date_of#\d+ >= 2017-07-0\d", plan) and re.search(r"date_of#\d+ <= 2017-07-0\d", plan)

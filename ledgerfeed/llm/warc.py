@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ledgerfeed.session import ship_package, write_and_read
 
 ARCHIVE_BYTES = 32 << 20
+HEADER_BYTES = 1 << 14  # of a record at most
 LEAST_REVISIT = 100
 _CRLF = "\r\n"
 _MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
@@ -78,11 +79,18 @@ def _header(block: bytes, name: bytes) -> str | None:
 
 
 def _candidates(data: bytes) -> Iterator[tuple[int, int, int, bytes]]:
-    """Wherever a record may begin: its offset, its successor's, where its block begins, and its header."""
+    """Wherever a record may begin: its offset, its successor's, where its block begins, and its header.
+
+    Starts before the same blank line share the search for it, so a page full of record headers takes no longer than others.
+    """
+    end = -1
     for found in _MAGIC.finditer(data):
         at = found.start()
-        end = data.find(b"\r\n\r\n", at)
-        header = data[at:end] if end >= 0 else b""
+        if end < at:
+            end = data.find(b"\r\n\r\n", at)
+            if end < 0:
+                return
+        header = data[at:end] if end - at <= HEADER_BYTES else b""
         length = _header(header, b"Content-Length")
         if length and length.isdecimal() and data[end + 4 + int(length): end + 8 + int(length)] == b"\r\n\r\n":
             yield at, end + 8 + int(length), end + 4, header
@@ -161,15 +169,39 @@ def _follow(table: pa.Table) -> pa.Table:
     return table.filter(pa.array(reachable(table["at"].to_numpy(), table["next"].to_numpy())))
 
 
+def _find_damage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch.column(0), batch.column(1), strict=True):
+            packed = memoryview(content.as_buffer()).cast("B")
+            data = _unpack(packed)
+            links = np.array([(at, after) for at, after, *_ in _candidates(data)] or np.zeros((0, 2)), np.int64)
+            end = int(links[reachable(*links.T), 1].max(initial=0)) if len(links) else 0
+            if end < len(data) or (len(packed) and not data):
+                yield pa.RecordBatch.from_pydict({"file": [path.as_py()], "offset": [end], "lost_bytes": [len(data) - end]})
+
+
+def find_damage(spark: SparkSession, path: str) -> DataFrame:
+    """The archives of a folder that :func:`read_archives` cannot read to their end: ``file``, ``offset`` and ``lost_bytes``.
+
+    ``offset`` is where the chain of records breaks off in the unpacked archive; the bytes from there on are lost. An archive whose compressed data
+    are cut counts if anything follows its last whole record. Without damage the result is empty.
+    """
+    ship_package(spark)
+    return _archives(spark, path).mapInArrow(_find_damage, "file string, offset long, lost_bytes long")
+
+
+def _archives(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("pathGlobFilter", "{part-*,*.warc,*.warc.gz}").load(path).select("path", "content")
+
+
 def read_archives(spark: SparkSession, path: str, payload: bool = False) -> DataFrame:
     """The records of a folder of archives, one row each.
 
     Archives are files named ``part-*``, ``*.warc`` or ``*.warc.gz``, of version 1.0 or 1.1, compressed as a whole, by record or not at all.
     ``page`` and ``refers_to`` are ids as text; ``payload_bytes`` and ``payload_digest`` describe the full payload, for
     revisits as their headers tell it. ``payload`` is null for revisits, and for all unless asked for. A damaged
-    archive gives the records before the damage.
+    archive gives the records before the damage, which :func:`find_damage` reports.
     """
     ship_package(spark)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "{part-*,*.warc,*.warc.gz}").load(path).select("path", "content")
-    found = files.mapInArrow(_scan(payload), f"file string, at long, next long, {_FIELDS}")
+    found = _archives(spark, path).mapInArrow(_scan(payload), f"file string, at long, next long, {_FIELDS}")
     return found.groupBy("file").applyInArrow(_follow, found.schema)

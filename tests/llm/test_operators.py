@@ -7,6 +7,7 @@ import gzip
 import hashlib
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -20,7 +21,7 @@ from ledgerfeed.llm.packing import best_fit, pack_sequences
 from ledgerfeed.llm.quality_rules import POLICIES, ablations, keep_good, rule_ledger
 from ledgerfeed.llm.sharding import curve_index, shard_by_curve
 from ledgerfeed.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicates
-from ledgerfeed.llm.warc import reachable, read_archives, write_archives
+from ledgerfeed.llm.warc import _candidates, find_damage, reachable, read_archives, write_archives
 from pyspark.sql import functions as F
 from tests.llm.texts import SCHEMA, alphanumeric, documents, lower, spaced
 
@@ -211,6 +212,25 @@ def test_archives_of_other_writers(spark, scratch):
     assert found == dict.fromkeys([*[f"a{i}" for i in range(300)], "b0", "b1"], b"hello")
 
 
+def test_damaged_archives_are_reported(spark, scratch):
+    # Made-up records; the length of one is deliberately wrong.
+    records = [f"WARC/1.0\r\nWARC-Record-ID: r{i}\r\nContent-Length: {9 if i == 3 else 5}\r\n\r\nhello\r\n\r\n".encode() for i in range(10)]
+    os.makedirs(f"{scratch}/damaged")
+    for name, own in (("good", records[:3]), ("bad", records), ("empty", [])):
+        with open(f"{scratch}/damaged/{name}.warc", "wb") as file:
+            file.write(b"".join(own))
+    (found,) = find_damage(spark, f"{scratch}/damaged").collect()
+    assert found.file.endswith("bad.warc")
+    assert (found.offset, found.lost_bytes) == (len(b"".join(records[:3])), len(b"".join(records[3:])))
+    assert read_archives(spark, f"{scratch}/damaged").count() == 6
+
+
+def test_a_page_of_record_headers_takes_linear_time():
+    start = time.monotonic()
+    assert list(_candidates(b"WARC/1.0\r\nContent-Length: 9\r\n" * 150_000 + b"\r\n" + b"x")) == []
+    assert time.monotonic() - start < 30
+
+
 def test_chain_of_records():
     at, after = np.array([50, 0, 10, 20, 30]), np.array([60, 20, 30, 50, 50])
     assert reachable(at, after).tolist() == [True, True, False, True, False]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfeed.functions import naming
@@ -151,20 +151,30 @@ def late_operations(ops: DataFrame) -> DataFrame:
     return late.where(F.col("days_late") > 0)
 
 
-def current_operations(ops: DataFrame) -> DataFrame:
-    """One row per operation over all files, so that re-exported and repeated records count once.
+def file_versions(ops: DataFrame) -> DataFrame:
+    """The version of each operation in each file that has it: the first in report order.
 
     Rows with one document number are versions of one operation; without a number, rows are alike when all
-    other values are equal. The version in the file exported last counts (of files exported at one time the one with
-    the greatest name), and within a file the first in report order. Both steps reduce their
-    rows before the shuffle, so a document that is exported over and over stays cheap.
+    other values are equal. ``doc_no`` and ``_values`` together name the operation, ``_v`` has the version's values.
     """
     values = [c for c in OPERATION_COLUMNS if c not in ("file_name", "doc_no")]
     unnumbered = F.when(F.col("doc_no").isNull(), F.struct(*values)).alias("_values")
     order = F.struct(*[x for c in REPORT_ORDER if c != "file_name" for x in (F.col(c).isNull(), F.col(c))])
-    per_file = ops.groupBy("doc_no", unnumbered, "file_name").agg(F.min_by(F.struct(*values), order).alias("_v"))
-    rank = F.struct(naming.name_exported_at("file_name"), F.col("file_name"))
-    current = per_file.groupBy("doc_no", "_values").agg(F.max_by(F.struct("file_name", "_v"), rank).alias("_c"))
+    return ops.groupBy("doc_no", unnumbered, "file_name").agg(F.min_by(F.struct(*values), order).alias("_v"))
+
+
+def export_rank() -> Column:
+    """Orders the versions of an operation: the file exported last is greatest, of files exported at one time the one with the greatest name."""
+    return F.struct(naming.name_exported_at("file_name").alias("exported_at"), F.col("file_name"))
+
+
+def current_operations(ops: DataFrame) -> DataFrame:
+    """One row per operation over all files, so that re-exported and repeated records count once.
+
+    The version in the file exported last counts. Both steps, within files and over files, reduce their
+    rows before the shuffle, so a document that is exported over and over stays cheap.
+    """
+    current = file_versions(ops).groupBy("doc_no", "_values").agg(F.max_by(F.struct("file_name", "_v"), export_rank()).alias("_c"))
     return current.select("_c.file_name", "doc_no", "_c._v.*").select(*OPERATION_COLUMNS)
 
 

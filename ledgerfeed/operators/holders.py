@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfeed.functions.parsing import trim_space
@@ -134,3 +134,30 @@ def fare_holders(current: DataFrame, wallets: DataFrame, holders: DataFrame, far
     # Two steps below read the fares: written once, the feeds are not parsed again.
     stored = write_and_read(owned.select("doc_no", "value_date", "credit_value", "debit_wallet_no", "holder_id"), "fares")
     return details_as_of(stored, "value_date", holders)
+
+
+def persons(holders: DataFrame) -> DataFrame:
+    """Every holder id with its ``person``: the least id among those that are probably the same person."""
+    groups = duplicate_groups(holders).select("holder_id", "group_id")
+    return holders.select("holder_id").distinct().join(groups, "holder_id", "left").select(
+        "holder_id", F.coalesce("group_id", "holder_id").alias("person")
+    )
+
+
+def merged_holders(holders: DataFrame, persons: DataFrame) -> DataFrame:
+    """One record per person; each detail is the latest that is filled in, of the least id and then the least value on a tie."""
+    age = F.timestamp_diff("MICROSECOND", F.col("updated_at"), F.lit("9999-12-31").cast("timestamp_ntz"))
+
+    def latest(name: str) -> Column:
+        filled = F.col(name).isNotNull() if name == "birth_date" else F.col(name).rlike(r"\S")
+        return F.min(F.when(filled, F.struct(age.alias("age"), "holder_id", name)))[name].alias(name)
+
+    return holders.join(persons, "holder_id").groupBy("person").agg(
+        F.count_distinct("holder_id").alias("merged_ids"), *[latest(c) for c in DETAILS], F.min("created_at").alias("created_at")
+    ).withColumnRenamed("person", "holder_id")
+
+
+def wallets_of_persons(wallets: DataFrame, persons: DataFrame) -> DataFrame:
+    """The wallets table with each known client_id replaced by its person's id."""
+    owners = persons.select(F.col("holder_id").alias("client_id"), "person")
+    return wallets.join(owners, "client_id", "left").withColumn("client_id", F.coalesce("person", "client_id")).select(*wallets.columns)

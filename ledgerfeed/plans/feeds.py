@@ -17,9 +17,9 @@ from ledgerfeed.plans.feed_sql import (
     FILE_NAME_FIELDS_CTE, SHREDDED_FEEDS_SQL, TIME_PATTERN_SQL, TYPED_OPERATIONS_CTE, with_ctes,
 )
 from ledgerfeed.schemas import FARE_TRAN_TYPE, OPERATION_COLUMNS
-from ledgerfeed.session import cut_lineage, new_run_dir
+from ledgerfeed.session import cut_lineage, new_run_dir, write_and_read
 from ledgerfeed.sources import feeds as feed_src
-from ledgerfeed.sources import tables, xml_files
+from ledgerfeed.sources import salvage, tables, xml_files
 from ledgerfeed.sources.writes import clustered_for_write
 
 # Wallet of the default wallet lookup.
@@ -74,6 +74,16 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return fq.quarantine(feed_src.shred_feeds(tables.feeds(spark, data_dir), with_raw=True))
 
 
+def feed_repair(spark: SparkSession, data_dir: str, unreadable_dir: str | None = None) -> DataFrame:
+    """Operations recovered from damaged files and records, each with the repair that it needed first.
+
+    Also writes the list of files and records that stay unreadable, with their reasons, to ``unreadable_dir``.
+    """
+    damaged = write_and_read(salvage.damaged_records(tables.feeds(spark, data_dir)), "damaged-records")
+    salvage.unreadable(damaged).write.parquet(unreadable_dir or new_run_dir(spark, "unreadable"))
+    return salvage.repaired_operations(damaged)
+
+
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document numbers carried by more than one operation, with how often and in which files."""
     return fq.duplicate_documents(typed_operations(spark, data_dir))

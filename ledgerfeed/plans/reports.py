@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerfeed.operators import holders as hold
 from ledgerfeed.operators import reports as rep
-from ledgerfeed.plans.feed_sql import TYPED_OPERATIONS_CTE, with_ctes
+from ledgerfeed.operators import statements
+from ledgerfeed.operators import transfers
+from ledgerfeed.plans.feed_sql import FILE_NAME_FIELDS_CTE, MATCH_KEYS_CTE, TYPED_OPERATIONS_CTE, with_ctes
 from ledgerfeed.plans.feeds import CURRENT_OPERATIONS_SQL, current_operations, typed_operations
 from ledgerfeed.schemas import FARE_TRAN_TYPE
+from ledgerfeed.session import new_run_dir, write_and_read
 from ledgerfeed.sources import tables
 
 # SL-series fare charged per trip.
@@ -64,6 +68,35 @@ def fare_holder_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return hold.fare_holders(current_operations(spark, data_dir), tables.wallets(spark, data_dir), tables.holders(spark, data_dir))
 
 
+def merge_holders(spark: SparkSession, data_dir: str, wallets_dir: str | None = None) -> DataFrame:
+    """One record per person, with the number of holder ids and wallets it takes over.
+
+    Also writes the whole wallets table, each wallet under its person's id, to ``wallets_dir``.
+    """
+    holders = tables.holders(spark, data_dir)
+    persons = write_and_read(hold.persons(holders), "persons")
+    path = wallets_dir or new_run_dir(spark, "merged-wallets")
+    hold.wallets_of_persons(tables.wallets(spark, data_dir), persons).write.parquet(path)
+    owned = spark.read.parquet(path).groupBy(F.col("client_id").alias("holder_id")).agg(F.count("*").alias("wallets"))
+    merged = hold.merged_holders(holders, persons).join(owned, "holder_id", "left").withColumn("wallets", F.coalesce("wallets", F.lit(0)))
+    return merged.select("holder_id", "merged_ids", "full_name", "phone", "email", "birth_date", "created_at", "wallets")
+
+
+def terminal_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily settlement statement per terminal, with corrections of earlier days."""
+    return statements.terminal_statements(typed_operations(spark, data_dir), tables.feeds(spark, data_dir))
+
+
+def open_items_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, delivered operations still waiting for their ledger row, by age in days."""
+    return statements.open_items(typed_operations(spark, data_dir), tables.feeds(spark, data_dir), tables.ledger(spark, data_dir))
+
+
+def terminal_transfers(spark: SparkSession, data_dir: str, within_seconds: int = 5400) -> DataFrame:
+    """How many travellers change from one terminal to another within a time, and how long they take."""
+    return transfers.terminal_transfers(current_operations(spark, data_dir), tables.wallets(spark, data_dir), within_seconds)
+
+
 def fare_revenue_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare count and amount per month and card series, to check the SL fare policy."""
     return rep.fare_revenue_by_series(typed_operations(spark, data_dir), tables.wallets(spark, data_dir))
@@ -286,3 +319,83 @@ SELECT wallet_no, card_num, last_operation, last_ledger_row,
 FROM activity
 WHERE greatest(last_operation, last_ledger_row) IS NULL
    OR greatest(last_operation, last_ledger_row) <= TIMESTAMP '{DORMANCY_CUTOFF}' - INTERVAL {DORMANCY_DAYS} DAY""")
+
+MERGE_HOLDERS_SQL = f"""
+WITH persons AS (
+    SELECT DISTINCT h.holder_id, coalesce(g.group_id, h.holder_id) AS person
+    FROM holders h LEFT JOIN ({HOLDER_DUPLICATE_GROUPS_SQL}) g ON g.holder_id = h.holder_id
+),
+versions AS (SELECT p.person, h.* FROM holders h JOIN persons p ON p.holder_id = h.holder_id)
+SELECT person AS holder_id, count(DISTINCT holder_id) AS merged_ids,
+       first(full_name ORDER BY updated_at DESC, holder_id, full_name) FILTER (regexp_matches(full_name, '\\S')) AS full_name,
+       first(phone ORDER BY updated_at DESC, holder_id, phone) FILTER (regexp_matches(phone, '\\S')) AS phone,
+       first(email ORDER BY updated_at DESC, holder_id, email) FILTER (regexp_matches(email, '\\S')) AS email,
+       first(birth_date ORDER BY updated_at DESC, holder_id, birth_date) FILTER (birth_date IS NOT NULL) AS birth_date,
+       min(created_at) AS created_at,
+       (SELECT count(*) FROM wallets w JOIN persons q ON q.holder_id = w.client_id WHERE q.person = v.person) AS wallets
+FROM versions v GROUP BY person"""
+
+_ARRIVED_VERSIONS_CTE = TYPED_OPERATIONS_CTE + "," + FILE_NAME_FIELDS_CTE + """,
+arrivals AS (SELECT file_name, CAST(min(received_at) AS DATE) AS arrived FROM ophist_feeds GROUP BY file_name),
+report_days AS (SELECT DISTINCT arrived AS day FROM arrivals),
+versions AS (
+    SELECT o.*, a.arrived, n.exported_at,
+           CASE WHEN doc_no IS NULL THEN struct_pack(a := tran_type, b := value_date, c := credit_value, d := debit_wallet_no, e := credit_wallet_no) END AS unnumbered
+    FROM typed_operations o JOIN arrivals a USING (file_name) JOIN file_fields n USING (file_name)
+)"""
+_LATEST_FIRST = """exported_at DESC NULLS LAST, file_name DESC, tran_type NULLS LAST, value_date NULLS LAST,
+             credit_value NULLS LAST, debit_wallet_no NULLS LAST, credit_wallet_no NULLS LAST"""
+
+TERMINAL_SETTLEMENT_SQL = with_ctes(_ARRIVED_VERSIONS_CTE, f"""
+, current AS (
+    SELECT * FROM report_days JOIN versions ON arrived <= day
+    QUALIFY row_number() OVER (PARTITION BY day, doc_no, unnumbered ORDER BY {_LATEST_FIRST}) = 1
+),
+states AS (
+    SELECT day, CASE WHEN tran_type = '{FARE_TRAN_TYPE}' THEN credit_wallet_no ELSE debit_wallet_no END AS terminal_no,
+           CAST(value_date AS DATE) AS op_day, count(*) AS n,
+           sum(CASE WHEN tran_type = '{FARE_TRAN_TYPE}' THEN credit_value ELSE -credit_value END) AS net
+    FROM current WHERE tran_type IS NOT NULL AND value_date IS NOT NULL AND credit_value IS NOT NULL
+    GROUP BY ALL HAVING terminal_no IS NOT NULL
+),
+next_days AS (SELECT day, lead(day) OVER (ORDER BY day) AS next_day FROM report_days)
+SELECT day AS statement_day, terminal_no, op_day, sum(n) AS operations, CAST(sum(net) AS DECIMAL(38,2)) AS net
+FROM (
+    SELECT * FROM states
+    UNION ALL
+    SELECT next_day, terminal_no, op_day, -n, -net FROM states JOIN next_days USING (day) WHERE next_day IS NOT NULL
+)
+GROUP BY ALL HAVING sum(n) <> 0 OR sum(net) <> 0""")
+
+OPEN_ITEMS_AGEING_SQL = with_ctes(MATCH_KEYS_CTE + _ARRIVED_VERSIONS_CTE.removeprefix(TYPED_OPERATIONS_CTE), f"""
+, items AS (
+    SELECT *, min(arrived) OVER (PARTITION BY doc_no, unnumbered) AS first_arrived FROM versions
+    QUALIFY row_number() OVER (PARTITION BY doc_no, unnumbered ORDER BY {_LATEST_FIRST}) = 1
+),
+settled AS (
+    SELECT i.*, (
+        SELECT CAST(min(l.loaded_at) AS DATE) FROM card_ledger l JOIN keyed_operations k
+        ON l.date_of = k.value_date AND l.card_num = k.card_key AND l.id = k.base_id
+        WHERE k.doc_no = i.doc_no AND k.file_name = i.file_name AND k.value_date = i.value_date
+          AND k.tran_type IS NOT DISTINCT FROM i.tran_type
+          AND k.debit_wallet_no IS NOT DISTINCT FROM i.debit_wallet_no AND k.credit_wallet_no IS NOT DISTINCT FROM i.credit_wallet_no
+    ) AS settled_on
+    FROM items i
+)
+SELECT day AS report_day, CAST(day - first_arrived AS INTEGER) AS age_days, count(*) AS open_items,
+       CAST(coalesce(sum(credit_value), 0) AS DECIMAL(38,2)) AS open_amount
+FROM report_days JOIN settled ON first_arrived <= day AND (settled_on IS NULL OR settled_on > day)
+GROUP BY ALL""")
+
+TERMINAL_TRANSFERS_SQL = f"""
+WITH trips AS (
+    SELECT credit_wallet_no AS terminal, debit_wallet_no AS card, value_date,
+           lag(credit_wallet_no) OVER w AS from_terminal, lag(value_date) OVER w AS before
+    FROM ({CURRENT_OPERATIONS_SQL}) o
+    WHERE tran_type = '{FARE_TRAN_TYPE}' AND value_date IS NOT NULL AND debit_wallet_no IS NOT NULL AND credit_wallet_no IS NOT NULL
+      AND debit_wallet_no NOT IN (SELECT wallet_no FROM wallets WHERE upper(trim(series)) = 'SRV')
+    WINDOW w AS (PARTITION BY debit_wallet_no ORDER BY value_date, doc_no NULLS LAST, credit_wallet_no)
+)
+SELECT from_terminal, terminal AS to_terminal, count(*) AS transfers, count(DISTINCT card) AS cards,
+       avg(date_diff('second', before, value_date)) AS avg_seconds
+FROM trips WHERE date_diff('second', before, value_date) <= 5400 GROUP BY ALL"""

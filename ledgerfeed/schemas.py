@@ -55,6 +55,18 @@ SHREDDED = T.StructType([
     T.StructField("raw", T.StringType()),
 ])
 
+# Records as the salvaging reader emits them: what had to be overlooked to read each one, and whether
+# an element that stands in it more than once has different texts. A file that cannot be salvaged has one row without a number.
+SALVAGED = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("oper_no", T.IntegerType()),
+    *[T.StructField(c, T.StringType()) for c in FEED_COLUMNS],
+    T.StructField("cut_file", T.BooleanType()),
+    T.StructField("wrong_root", T.BooleanType()),
+    T.StructField("repeated_element", T.BooleanType()),
+    T.StructField("conflict", T.BooleanType()),
+])
+
 # Typed operations, in the column order every operation result uses.
 OPERATION_COLUMNS = (
     "file_name", "tran_type", "doc_no", "value_date", "credit_value", "debit_wallet_no", "credit_wallet_no",

@@ -95,7 +95,7 @@ _ARROW_SCHEMA = pa.schema(
 )
 
 
-def _element_text(elem: ET.Element) -> str | None:
+def element_text(elem: ET.Element) -> str | None:
     text = elem.text if len(elem) == 0 else "".join(elem.itertext())
     if text is None:
         return None
@@ -105,7 +105,7 @@ def _element_text(elem: ET.Element) -> str | None:
 _FEED_CHUNK = 1 << 20
 
 
-def _strip_bom(payload: str) -> str:
+def strip_bom(payload: str) -> str:
     return payload[1:] if payload.startswith("\ufeff") else payload
 
 
@@ -116,7 +116,7 @@ def _record(oper: ET.Element, with_raw: bool) -> tuple[list[str | None], bool, s
     for tag in FEED_ELEMENTS:
         found = oper.findall(tag)
         if len(found) == 1:
-            values.append(_element_text(found[0]))
+            values.append(element_text(found[0]))
         else:
             values.append(None)
             if found:
@@ -162,7 +162,7 @@ def shred_document(file_name: str, payload: str | None, rows: _Rows, with_raw: b
     if payload is None:
         rows.add_file(file_name, NOT_WELL_FORMED, None)
         return
-    doc = _strip_bom(payload)
+    doc = strip_bom(payload)
     try:
         status, found = _records(doc, with_raw)
     except ET.ParseError:

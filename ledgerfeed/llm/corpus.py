@@ -21,6 +21,14 @@ def without(docs: DataFrame, *names: str) -> DataFrame:
     return docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in taken])
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """A name for a column that an operator needs for a while, other than those of ``docs``."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def text_bytes(docs: DataFrame, text: str) -> int:
     """UTF-8 bytes in a text column."""
     return docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
@@ -38,10 +46,10 @@ def block_count(docs: DataFrame, text: str) -> int:
     return max(-(-total // size), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def map_texts(docs: DataFrame, text: str, function: Callable[..., list[pa.Array]], added: str, also: Sequence[str] = ()) -> DataFrame:
+def map_texts(docs: DataFrame, text: str, function: Callable[..., list[pa.Array]], added: str, also: Sequence[str] = (), rows: int = 1000) -> DataFrame:
     """Add columns that a function computes from whole texts, without a shuffle.
 
-    ``function`` gets the texts of up to 1,000 rows, and their columns ``also``, and returns one array for
+    ``function`` gets the texts of up to ``rows`` rows, and their columns ``also``, and returns one array for
     each column of ``added`` (a DDL string). Columns of ``docs`` with these names give way, except the text.
     """
     ship_package(docs.sparkSession)
@@ -51,13 +59,13 @@ def map_texts(docs: DataFrame, text: str, function: Callable[..., list[pa.Array]
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, rows):
+                part = batch.slice(at, rows)
                 yield pa.RecordBatch.from_arrays([part.column(0), *function(*part.columns[1:])], [f.name for f in schema])
 
-    rows = docs.select(
+    texts = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in rest.columns]).alias("_row"), F.col(f"`{text}`").alias("_text"), *also
     )
-    found = rows.mapInArrow(compute, schema)
+    found = texts.mapInArrow(compute, schema)
     names = {f.name.lower() for f in new}
     return found.select(*[F.col("_row")[c].alias(c) for c in rest.columns if c.lower() not in names], *[f.name for f in new])

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfeed.llm import arrays
-from ledgerfeed.llm.corpus import map_texts, text_bytes
+from ledgerfeed.llm.corpus import map_texts, text_bytes, unused
 
 PIECE_BYTES = 32 << 20
+LISTED = 4_000_000  # item ids listed at once by a task
 _FILTER_BITS = 22
 
 
@@ -23,7 +24,8 @@ class WindowSet:
     """Windows of ``size`` normalised words with the items they come from; a shorter item is one window."""
 
     def __init__(self, items: list[tuple[str, str]], size: int) -> None:
-        self.items = np.array([i for i, _ in items], object)
+        self.items, rank = np.unique(np.array([i for i, _ in items], object), return_inverse=True)
+        self.crowd = 1  # items that share one window, at most
         data, offsets = arrays.utf8(pa.array([t for _, t in items], pa.string()))
         _, _, words, firsts = arrays.words(data, offsets, arrays.NOT_ALPHANUMERIC, lower=True)
         counts = np.diff(firsts)
@@ -35,15 +37,21 @@ class WindowSet:
             at = np.repeat(firsts[own], times) + arrays.within(times)
             codes = arrays.shingles(words, length)[at]
             order = np.argsort(codes, kind="stable")
-            codes, at, owner = codes[order], at[order], np.repeat(own, times)[order]
+            codes, at, owner = codes[order], at[order], rank[np.repeat(own, times)[order]]
             one = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
             maybe = np.zeros(1 << _FILTER_BITS, bool)
             maybe[codes[one] >> np.uint64(64 - _FILTER_BITS)] = True
+            self.crowd = max(self.crowd, int(np.diff(one, append=len(codes)).max()))
             self.by_length[length] = codes[one], at[one], owner, np.append(one, len(codes)), maybe
 
-    def find(self, words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Mark the words inside any window, and list (first word, item) of the hits, items once a window."""
-        hit, places, owners = np.zeros(len(words) + 1, np.int32), [], []
+    def find(self, words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, list[list[str]]]:
+        """Mark the words inside any window, and list for each text the items whose windows occur in it, sorted.
+
+        ``firsts`` has the first word of each text, and the end. However often a window occurs in a text, its items are looked up once.
+        """
+        hit, ends = np.zeros(len(words) + 1, np.int32), np.repeat(firsts[1:], np.diff(firsts))
+        present = np.zeros(len(self.items), bool)
+        owners: list[list[np.ndarray]] = [[] for _ in firsts[1:]]
         for length, (codes, wanted, owner, begin, maybe) in self.by_length.items():
             seen = arrays.shingles(words, length)
             at = np.flatnonzero(maybe[seen >> np.uint64(64 - _FILTER_BITS)])
@@ -55,12 +63,17 @@ class WindowSet:
             at, which = at[true], which[true]
             np.add.at(hit, at, 1)
             np.subtract.at(hit, at + length, 1)
-            times = begin[which + 1] - begin[which]
-            places.append(np.repeat(at, times))
-            owners.append(owner[np.repeat(begin[which], times) + arrays.within(times)])
-        if not places:
-            return np.zeros(len(words), bool), np.zeros((0, 2), np.int64)
-        return np.cumsum(hit[:-1]) > 0, np.column_stack([np.concatenate(places), np.concatenate(owners)])
+            texts = np.searchsorted(firsts, at, "right") - 1
+            for text, window in np.unique(np.column_stack([texts, which]), axis=0).tolist():
+                owners[text].append(owner[begin[window]: begin[window + 1]])
+        items = []
+        for own in owners:
+            for some in own:
+                present[some] = True
+            found = np.flatnonzero(present) if own else []
+            items.append(self.items[found].tolist() if own else [])
+            present[found] = False
+        return np.cumsum(hit[:-1]) > 0, items
 
 
 def _scan(windows: Broadcast):
@@ -68,16 +81,11 @@ def _scan(windows: Broadcast):
         data, offsets = arrays.utf8(texts)
         begin, end, words, firsts = arrays.words(data, offsets, arrays.NOT_ALPHANUMERIC, lower=True)
         index = windows.value
-        hit, found = index.find(words, np.repeat(firsts[1:], np.diff(firsts)))
+        hit, items = index.find(words, firsts)
         if mask is not None:
             hit |= np.concatenate([np.unpackbits(np.frombuffer(m, np.uint8), count=n) for m, n in zip(mask.to_pylist(), np.diff(firsts), strict=True)]).astype(bool)
-        docs = np.searchsorted(firsts, found[:, 0], "right") - 1
-        pairs = np.unique(np.column_stack([docs, found[:, 1]]), axis=0)
-        cut = np.searchsorted(pairs[:, 0], np.arange(len(texts) + 1))
-        names = index.items[pairs[:, 1]].tolist()
-        items = [set(names[a:b]) for a, b in zip(cut[:-1], cut[1:], strict=True)]
         if earlier is not None:
-            items = [a.union(b) for a, b in zip(items, earlier.to_pylist(), strict=True)]
+            items = [sorted({*a, *b}) if a and b else a or b for a, b in zip(items, earlier.to_pylist(), strict=True)]
         total = np.concatenate([[0], np.cumsum(hit)])[firsts]
         # Removed text reaches from the first to the last word of each run of hit words.
         joined = np.zeros(len(hit), bool)
@@ -99,7 +107,7 @@ def _scan(windows: Broadcast):
             clean.append(b"".join([*parts, raw[at: int(offsets[d + 1])]]).decode(errors="replace"))
         return [
             pa.array(np.diff(firsts), pa.int64()), pa.array(np.diff(total), pa.int64()),
-            pa.array([sorted(x) for x in items], pa.list_(pa.string())), pa.array(clean, pa.string()),
+            pa.array(items, pa.list_(pa.string())), pa.array(clean, pa.string()),
             pa.array([np.packbits(hit[a:b]).tobytes() for a, b in zip(firsts[:-1], firsts[1:], strict=True)], pa.binary()),
         ]
 
@@ -116,20 +124,23 @@ def find_benchmark_text(
     inside ``size`` consecutive words of an item, or inside all words of a shorter item. Added columns:
     ``n_words``, ``n_hit``, ``items`` (ids as sorted text) and ``clean`` (the text without hit
     passages; null if there are none). Null texts have no words; null item ids are found under
-    an empty name. Columns of ``docs`` with these names give way.
+    an empty name. Repeated items count once, repeated documents each. An empty benchmark hits nothing. Columns of ``docs`` with these names give way.
 
     The benchmark is broadcast in one piece up to 32 MB of text. A larger one is taken piece by piece:
     each piece scans the documents for its own items and adds its hits to those of the pieces before.
     """
     items = benchmark.select(F.coalesce(F.col(item_column).cast("string"), F.lit("")).alias("i"), F.col(item_text_column).alias("t"))
     pieces = max(1, -(-text_bytes(items, "t") // PIECE_BYTES))
-    added = "n_words long, n_hit long, items array<string>, clean string, _mask binary"
+    mask = unused(docs, "_mask")
+    added = f"n_words long, n_hit long, items array<string>, clean string, `{mask}` binary"
     found = docs
     for piece in range(pieces):
         own = items.where(F.pmod(F.xxhash64("i", "t"), F.lit(pieces)) == piece).collect()
-        windows = docs.sparkSession.sparkContext.broadcast(WindowSet([tuple(r) for r in own], size))
-        found = map_texts(found, text_column, _scan(windows), added, also=("_mask", "items") if piece else ())
-    return found.drop("_mask")
+        windows = WindowSet([tuple(r) for r in own], size)
+        rows = max(1, min(1000, LISTED // windows.crowd))
+        scan = _scan(docs.sparkSession.sparkContext.broadcast(windows))
+        found = map_texts(found, text_column, scan, added, also=(mask, "items") if piece else (), rows=rows)
+    return found.drop(mask)
 
 
 def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = 10, most: float = 0.5, text_column: str = "text") -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfeed.llm.corpus import without
+from ledgerfeed.llm.corpus import unused, without
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -106,8 +106,9 @@ def rule_ledger(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
     words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
     # A generator of one row: its output is computed once, however often later expressions use it.
-    measured = rest.select(*[F.col(f"`{c}`") for c in rest.columns], F.explode(F.array(_bound(words, measure))).alias("_m"))
-    columns = [F.col("_m")["lines"][m].cast("long").alias(m) if m in ("n_lines", "n_dup_lines") else F.col("_m")[m].alias(m) for m in MEASURES]
+    m = unused(rest, "_m")
+    measured = rest.select(*[F.col(f"`{c}`") for c in rest.columns], F.explode(F.array(_bound(words, measure))).alias(m))
+    columns = [F.col(m)["lines"][x].cast("long").alias(x) if x in ("n_lines", "n_dup_lines") else F.col(m)[x].alias(x) for x in MEASURES]
     failures = " + ".join(f"case when {rule} then {1 << i}L else 0L end" for i, rule in enumerate(RULES.values()))
     return measured.select(*[F.col(f"`{c}`") for c in rest.columns], *columns).withColumn("failures", F.expr(failures))
 

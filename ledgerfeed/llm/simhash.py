@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerfeed.llm import arrays
 from ledgerfeed.llm.components import components
-from ledgerfeed.llm.corpus import map_texts
+from ledgerfeed.llm.corpus import map_texts, unused
 from ledgerfeed.session import ship_package, write_and_read
 
 CROWD = 32  # members of a grid point up to which every two are compared
@@ -198,14 +198,15 @@ def drop_near_duplicates(
     It is the one with the smallest id; a document without an id only stays if its group has no ids. Among different texts with
     that id the one with the smallest SHA-256 stays, and of rows that repeat id and text any one.
     """
-    digest = F.coalesce(F.unhex(F.sha2(F.col(text_column), 256)), F.lit(b"")).alias("_digest")
-    rows = _groups(docs, shingle, distance, id_column, text_column, digest).groupBy("root", "_id", "_digest").agg(F.count("*").alias("times"))
+    digest = F.coalesce(F.unhex(F.sha2(F.col(text_column), 256)), F.lit(b""))
+    rows = _groups(docs, shingle, distance, id_column, text_column, digest.alias("_digest")).groupBy("root", "_id", "_digest").agg(F.count("*").alias("times"))
     first = rows.groupBy("root").agg(F.min(F.struct(F.isnull("_id").alias("_no_id"), "_id", "_digest", "times")).alias("first"))
     kept = write_and_read(first.select("first._id", F.col("first._digest").alias("_kept"), "first.times"), "simhash-kept")
-    known = docs.select("*", digest)
-    same = known[id_column].eqNullSafe(kept["_id"]) & (known["_digest"] == kept["_kept"])
+    own = unused(docs, "_digest")
+    known = docs.withColumn(own, digest)
+    same = known[id_column].eqNullSafe(kept["_id"]) & (known[own] == kept["_kept"])
     found = known.join(kept.where("times = 1"), same, "left_semi")
     repeated = kept.where("times > 1")
     if not repeated.isEmpty():
-        found = found.unionByName(known.join(repeated, same, "left_semi").dropDuplicates([id_column, "_digest"]))
-    return found.drop("_digest")
+        found = found.unionByName(known.join(repeated, same, "left_semi").dropDuplicates([id_column, own]))
+    return found.drop(own)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfeed.llm.corpus import without
-from ledgerfeed.session import ship_package
+from ledgerfeed.session import ship_package, write_and_read
 
 GROUP = 2_000  # pieces packed together in one task
 
@@ -117,7 +117,7 @@ def pack_sequences(docs: DataFrame, size: Column, capacities: Sequence[int] = (2
     ``position`` in it and its ``capacity``. Documents without tokens take part in no sequence: their length is
     0 and the last three are null. Columns of ``docs`` with these names give way.
 
-    Pieces are dealt into groups of about 2,000 by a hash, and each group is packed by one task. This costs at most a few
+    Pieces are numbered and dealt into groups of about 2,000 by a hash of the number, so equal rows spread as well. Each group is packed by one task. This costs at most a few
     part-filled sequences a group.
     """
     ship_package(docs.sparkSession)
@@ -133,12 +133,12 @@ def pack_sequences(docs: DataFrame, size: Column, capacities: Sequence[int] = (2
         F.least(F.lit(most).cast("long"), F.col("_n") - F.col("piece") * most).alias("length"),
         *[F.substring(c, F.col("piece") * most + 1, F.lit(most)).alias(c) for c in kept],
     )
-    count = tokens.agg(F.sum(F.ceil(F.col("_n") / most))).first()[0] or 0
-    groups = max(1, -(-count // GROUP))
-    order = F.xxhash64("_row", "piece")
-    dealt = pieces.where("length > 0").withColumn("_order", order).withColumn("_group", F.pmod("_order", F.lit(groups)).cast("int"))
+    # Written before they are dealt: a task that runs again must find the same numbers.
+    pieces = write_and_read(pieces.withColumn("_order", F.xxhash64(F.monotonically_increasing_id())), "pieces")
+    groups = max(1, -(-pieces.where("length > 0").count() // GROUP))
+    dealt = pieces.where("length > 0").withColumn("_group", F.pmod("_order", F.lit(groups)).cast("int"))
     schema = dealt.select(
         "_row", "piece", "start", "length", *kept, F.lit(0).cast("long").alias("sequence"), F.lit(0).cast("long").alias("position"), F.lit(0).alias("capacity")
     ).schema
     packed = dealt.groupBy("_group").applyInArrow(_pack(tuple(capacities)), schema)
-    return packed.unionByName(pieces.where("length <= 0"), allowMissingColumns=True).select("_row.*", *schema.names[1:])
+    return packed.unionByName(pieces.where("length <= 0").drop("_order"), allowMissingColumns=True).select("_row.*", *schema.names[1:])

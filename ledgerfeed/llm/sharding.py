@@ -6,15 +6,16 @@ of the curve, so it spans a small range of each dimension, and filters on any of
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerfeed.llm.corpus import without
+from ledgerfeed.llm.corpus import unused, without
 from ledgerfeed.session import ship_package, write_and_read
 
 BITS = 6
@@ -52,21 +53,34 @@ def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def shard_by_curve(docs: DataFrame, dimensions: Sequence[str], shards: int, ties: Sequence[str] = ()) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (place in the shard, from 0); shards differ by one row at most.
 
-    Numbers are quantised by their approximate quantiles, other values by a hash; nulls have a cell of their own.
+    Each dimension is quantised by its approximate quantiles, so a shard spans a short range of it. Values other than numbers
+    go by their text: what all of them begin with is skipped, and the next 7 bytes count. Nulls share the lowest cell.
     ``ties`` order rows in one cell, so that a cell with very many rows still spreads
     over tasks. Columns of ``docs`` with the added names give way. The rows are sorted once, across all tasks.
     """
     ship_package(docs.sparkSession)
     docs = without(docs, "shard", "slot")
-    numeric = [d for d in dimensions if isinstance(docs.schema[d].dataType, T.NumericType)]
+    numeric = {d for d in dimensions if isinstance(docs.schema[d].dataType, T.NumericType)}
+    texts = {d: F.col(d).cast("string") for d in dimensions if d not in numeric}
+    ends = docs.agg(*[f(x).alias(f"{d} {f.__name__}") for d, x in texts.items() for f in (F.min, F.max)]).first() if texts else {}
     steps = [i / (1 << BITS) for i in range(1, 1 << BITS)]
-    cuts = docs.agg(*[F.percentile_approx(d, steps, 10_000).alias(d) for d in numeric]).first() if numeric else {}
 
-    def cell(name: str):
-        if name not in numeric:
-            return F.coalesce(F.pmod(F.xxhash64(name), F.lit((1 << BITS) - 1)) + F.when(F.col(name).isNotNull(), 1), F.lit(0))
-        bounds = F.array(*[F.lit(x) for x in sorted(set(cuts[name] or []))]).cast(T.ArrayType(docs.schema[name].dataType))
-        return F.coalesce(F.size(F.filter(bounds, lambda x: x < F.col(name))), F.lit(0))
+    def number(name: str) -> Column:
+        if name in numeric:
+            return F.col(name)
+        alike = len(os.path.commonprefix([(ends[f"{name} {end}"] or "").encode() for end in ("min", "max")]))
+        digits = F.hex(F.substring(texts[name].cast("binary"), alike + 1, 7))
+        return F.conv(F.rpad(digits, 14, "0"), 16, 10).cast("long")
+
+    numbers = {d: number(d) for d in dimensions}
+    cuts = docs.agg(*[F.percentile_approx(x, steps, 10_000).alias(d) for d, x in numbers.items()]).first()
+
+    def cell(name: str) -> Column:
+        kind = docs.schema[name].dataType if name in numeric else T.LongType()
+        bounds = sorted(set(cuts[name] or []))
+        below = F.size(F.filter(F.array(*[F.lit(x) for x in bounds]).cast(T.ArrayType(kind)), lambda x: x < numbers[name]))
+        # A dimension with few values still spans the whole curve.
+        return F.coalesce(F.floor(below * (1 << BITS) / (len(bounds) + 1)), F.lit(0))
 
     cells = F.struct(*[cell(d).cast("int").alias(f"c{i}") for i, d in enumerate(dimensions)])
     row = docs.select(F.struct("*").alias("_row"))
@@ -85,9 +99,10 @@ def shard_by_curve(docs: DataFrame, dimensions: Sequence[str], shards: int, ties
         starts.append((p, before))
         before += n
     offsets = docs.sparkSession.createDataFrame(starts, "_part long, _before long")
-    rank = F.col("_before") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
-    ranked = ordered.join(F.broadcast(offsets), part == F.col("_part")).select("_row.*", rank.alias("_rank"))
-    shard = F.expr(f"_rank * {shards} div {max(total, 1)}")
+    rank = unused(docs, "_rank")
+    place = F.col("_before") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    ranked = ordered.join(F.broadcast(offsets), part == F.col("_part")).select("_row.*", place.alias(rank))
+    shard = F.expr(f"{rank} * {shards} div {max(total, 1)}")
     return ranked.withColumn("shard", shard.cast("int")).withColumn(
-        "slot", F.col("_rank") - F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")
-    ).drop("_rank")
+        "slot", F.col(rank) - F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")
+    ).drop(rank)

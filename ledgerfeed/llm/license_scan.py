@@ -25,17 +25,27 @@ NAMES = (("apache", "apache license"), ("gpl", "general public license"), ("mit"
 # Short notices in normalised words, found with up to one error (inserted, missing or other
 # character) in 12 characters.
 NOTICES = (
+    ("agpl", "under the terms of the gnu affero general public license"),
     ("apache", "licensed under the apache license version 2 0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
     ("cc-by", "licensed under cc by"),
     ("cc-by", "licensed under a creative commons attribution"),
+    ("epl", "under the terms of the eclipse public license"),
     ("gpl", "licensed under the gnu general public license"),
     ("gpl", "under the terms of the gnu general public license"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("lgpl", "under the terms of the gnu lesser general public license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
     ("mit", "released under the mit license"),
     ("mpl", "subject to the terms of the mozilla public license"),
     ("rights-reserved", "all rights reserved"),
 )
+
+# Identifiers of licences as they stand after "SPDX-License-Identifier:", in normalised words. One letter can make another licence, so no errors are allowed.
+IDENTIFIERS = (
+    ("agpl", "agpl 3 0"), ("apache", "apache 2 0"), ("bsd", "bsd 2 clause"), ("bsd", "bsd 3 clause"), ("cc-by", "cc by 4 0"), ("epl", "epl 2 0"),
+    ("gpl", "gpl 2 0"), ("gpl", "gpl 3 0"), ("isc", "isc"), ("lgpl", "lgpl 2 1"), ("lgpl", "lgpl 3 0"), ("mit", "mit"), ("mpl", "mpl 2 0"),
+)
 _TO_WORDS = bytes(0x20 if arrays.NOT_ALPHANUMERIC[c] else c for c in arrays.LOWER.tolist())
 
 
@@ -43,10 +53,11 @@ _TO_WORDS = bytes(0x20 if arrays.NOT_ALPHANUMERIC[c] else c for c in arrays.LOWE
 class Notice:
     label: str
     text: str
+    exact: bool = False
 
     @property
     def errors(self) -> int:
-        return len(self.text) // 12
+        return 0 if self.exact else len(self.text) // 12
 
     @cached_property
     def seeds(self) -> list[tuple[int, bytes]]:
@@ -78,7 +89,7 @@ class Notice:
 
 
 def _scan(names: tuple[tuple[str, str], ...], notices: tuple[tuple[str, str], ...]):
-    wanted = [Notice(*n) for n in notices]
+    wanted = [Notice(*n) for n in notices] + [Notice(label, f"spdx license identifier {name}", exact=True) for label, name in IDENTIFIERS]
 
     def one(text: bytes) -> tuple[int, list[dict]]:
         parts = text.translate(_TO_WORDS).split()
@@ -117,7 +128,7 @@ def find_notices(docs: DataFrame, names=NAMES, notices=NOTICES, text_column: str
 
     Words are runs of letters and digits, lower-cased. Each notice has its ``label``, whether it is a licence's
     ``exact`` name, its ``first_word`` and ``end_word``, the ``errors`` in its wording and a ``score`` from 0 to 1. A null
-    text has no words. Columns of ``docs`` with these names give way.
+    text has no words. Repeated rows each give a row. Columns of ``docs`` with these names give way.
     """
     return map_texts(
         docs, text_column, _scan(tuple(names), tuple(notices)),

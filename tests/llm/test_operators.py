@@ -117,6 +117,31 @@ def test_benchmark_windows(spark, docs, rows, monkeypatch, piece_bytes):
         assert not hit or alphanumeric(r.clean) == [w for i, w in enumerate(words) if i not in hit]
 
 
+def test_many_items_with_the_same_short_text(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "LISTED", 100_000)
+    items = spark.range(50_000).select(F.format_string("i%05d", "id").alias("item_id"), F.lit("Yes.").alias("text"))
+    table = spark.createDataFrame([(i, "yes, yes and yes" if i % 2 else "no") for i in range(20)], "doc_id int, text string")
+    found = decontamination.find_benchmark_text(table, items).select("doc_id", "n_hit", F.size("items"), F.sort_array("items") == F.col("items")).collect()
+    assert sorted(map(tuple, found)) == [(i, 3 * (i % 2), 50_000 * (i % 2), True) for i in range(20)]
+
+
+def test_columns_with_any_name_pass_through(spark, docs, rows):
+    """Also columns with names that the operators use for themselves."""
+    names = ("_m", "_mask", "_digest", "_rank", "_row", "_text", "_id")
+    table = docs.select("doc_id", "text", *[F.lit(n).alias(n) for n in names])
+    benchmark = spark.createDataFrame([(1, "license x the")], "item_id int, text string")
+    operators = {
+        "quality": rule_ledger, "keep": keep_good, "near": drop_near_duplicates, "licences": find_notices,
+        "benchmark": lambda d: decontamination.find_benchmark_text(d, benchmark), "shards": lambda d: shard_by_curve(d, ("doc_id",), 3),
+        "packing": lambda d: pack_sequences(d, F.octet_length("text")),
+    }
+    for name, operator in operators.items():
+        found = operator(table)
+        assert [tuple(r) for r in found.select(*names).distinct().collect()] == [names], name
+        assert found.count() >= len(rows) or name in ("keep", "near"), name
+        assert operator(table.limit(0)).count() == 0, name
+
+
 @pytest.mark.parametrize("distance", [1, 2, 3])
 def test_fingerprints_link_up_to_a_distance(spark, distance):
     """Sparse and crowded neighbourhoods give the components of all pairs that are close enough."""
@@ -155,6 +180,15 @@ def test_licence_notices(spark):
     assert [(found[i].n_words, found[i].notices) for i in (3, 4, 5)] == [(3, []), (0, []), (0, [])]
 
 
+def test_more_licence_notices(spark):
+    made = [
+        (1, "SPDX-License-Identifier: GPL-2.0-or-later"), (2, "SPDX-License-Identifier: MIX"), (3, "Under the terms of the GNU Lesser General Public License"),
+        (4, "under the terms of the gnu affero general public licence"), (5, "under the terms of the eclipse public license"),
+    ]
+    found = {r.id: {n.label for n in r.notices if not n.exact} for r in find_notices(spark.createDataFrame(made, "id int, text string")).collect()}
+    assert found == {1: {"gpl"}, 2: set(), 3: {"lgpl"}, 4: {"agpl"}, 5: {"epl"}}
+
+
 def test_licence_notices_of_a_very_long_text(spark):
     """Many notices in one text: every place once, in order, in time that grows with their number."""
     many = 20_000
@@ -255,6 +289,13 @@ def test_packing(spark, docs, rows):
     assert pack_sequences(docs.limit(0), F.octet_length("text")).count() == 0
 
 
+def test_equal_rows_are_packed_in_many_groups(spark):
+    found = pack_sequences(spark.range(20_000).select(F.lit(7).alias("doc_id")), F.lit(600), (2048,))
+    groups = found.groupBy(F.shiftright("sequence", 32)).count().collect()
+    assert sum(g["count"] for g in groups) == 20_000
+    assert len(groups) == 10 and max(g["count"] for g in groups) < 3_000
+
+
 def test_bins_shrink_to_their_contents():
     bins, places, capacity = best_fit(np.array([300, 900, 200, 100]), (512, 1024))
     assert capacity[bins == bins[1]].tolist() == [1024, 1024]
@@ -294,3 +335,14 @@ def test_shards(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert {len(s) for s in slots.values()} == {20, 21}
     assert shard_by_curve(table.limit(0), ("size", "source"), 10).count() == 0
+
+
+def test_shards_can_be_skipped_by_their_ranges(spark):
+    """A filter on a text column needs only few of the shards, judged by their least and greatest value."""
+    rng = np.random.default_rng(1)
+    sources = [f"source-{i:02d}" for i in range(12)]
+    made = [(i, str(rng.choice(sources[:1] * 6 + sources)), int(rng.integers(1000))) for i in range(4000)]
+    table = shard_by_curve(spark.createDataFrame(made, "id long, source string, size int"), ("source", "size"), 40, ties=("id",))
+    ranges = table.groupBy("shard").agg(F.min("source").alias("low"), F.max("source").alias("high")).collect()
+    read = [sum(r.low <= s <= r.high for r in ranges) for s in sources]
+    assert max(read) <= 20 and sum(read) / len(read) <= 10

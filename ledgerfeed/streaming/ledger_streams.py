@@ -8,16 +8,12 @@ mapped back.
 
 from __future__ import annotations
 
-import collections
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerfeed.schemas import LEDGER, TOTAL
-from ledgerfeed.session import ship_package
 from ledgerfeed.sources.runs import read_days, read_written, write_batch_by_day
 
 LEDGER_COLUMNS = [f.name for f in LEDGER.fields]
@@ -91,35 +87,27 @@ def _dedupe_batch(out_dir: str):
     return handle
 
 
-def _fast_times(count: int, span: int):
-    """Of one card and stretch of ``span`` microseconds: when it had ``count`` documents in the last ``span``; first such time, last, and the most documents."""
-
-    def find(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        card, stretch = (k.as_py() for k in key)
-        rows = rows.sort_by("time")
-        times, ids = rows["time"].to_pylist(), rows["id"].to_pylist()
-        inside: collections.Counter[int] = collections.Counter()
-        oldest, fast, peak = 0, [], 0
-        for i, time in enumerate(times):
-            inside[ids[i]] += 1
-            while times[oldest] < time - span:
-                inside[ids[oldest]] -= 1
-                if not inside[ids[oldest]]:
-                    del inside[ids[oldest]]
-                oldest += 1
-            complete = i + 1 == len(times) or times[i + 1] != time
-            if complete and len(inside) >= count and time >= stretch * span:
-                fast.append(time)
-                peak = max(peak, len(inside))
-        found = [(card, stretch, fast[0], fast[-1], peak)] if fast else []
-        return pa.Table.from_pylist([dict(zip(_FAST_ARROW.names, f)) for f in found], schema=_FAST_ARROW)
-
-    return find
+def _fast_times(rows: DataFrame, count: int, span: int) -> DataFrame:
+    """Of each card and stretch of ``span`` microseconds: when it had ``count`` documents in the last ``span``; first such time, last, and the most documents.
+
+    ``rows`` hold each card, document and time once for the stretch they lie in and once for the next one. A document is in use from a row
+    until ``span`` after it, and rows closer than that join. So the documents in use at a time are the uses begun by then, less those that ended before.
+    """
+    stretch = Window.partitionBy("card_num", "stretch")
+    in_order = stretch.orderBy("time")
+    of_document = Window.partitionBy("card_num", "stretch", "id").orderBy("time")
+    enough = rows.withColumn("n", F.count(F.lit(1)).over(stretch)).where(F.col("n") >= count)  # most cards have a row or two
+    uses = enough.withColumn("before", F.lag("time").over(of_document)).withColumn("after", F.lead("time").over(of_document))
+    begins = (F.col("before").isNull() | (F.col("time") - F.col("before") > span)).cast("long")
+    ends = (F.col("after").isNull() | (F.col("after") - F.col("time") > span)).cast("long")
+    begun = F.sum(begins).over(in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    ended = F.sum(ends).over(in_order.rangeBetween(Window.unboundedPreceding, -span - 1))
+    fast = uses.withColumn("documents", begun - F.coalesce(ended, F.lit(0))).where((F.col("documents") >= count) & (F.col("time") >= F.col("stretch") * span))
+    return fast.groupBy("card_num", "stretch").agg(F.min("time").alias("first"), F.max("time").alias("last"), F.max("documents").alias("peak"))
 
 
 _ACTIVE = T.StructType([T.StructField("card_num", T.StringType()), *[T.StructField(c, T.LongType()) for c in ("id", "time")]])
 _FAST = T.StructType([T.StructField("card_num", T.StringType()), *[T.StructField(c, T.LongType()) for c in ("stretch", "first", "last", "peak")]])
-_FAST_ARROW = pa.schema([("card_num", pa.string()), *[(c, pa.int64()) for c in ("stretch", "first", "last", "peak")]])
 
 
 def _velocity_batch(out_dir: str, count: int, span: int):
@@ -139,8 +127,7 @@ def _velocity_batch(out_dir: str, count: int, span: int):
         stored = read_days(batch.sparkSession, f"{out_dir}/rows", _ACTIVE, first, last).where(F.col("batch_id") <= batch_id)
         touched = rows.select("card_num", near).distinct()
         again = stored.select(*_ACTIVE.names, near).distinct().join(touched, ["card_num", "stretch"], "left_semi")
-        fast = again.groupBy("card_num", "stretch").applyInArrow(_fast_times(count, span), _FAST)
-        write_batch_by_day(fast, day(F.col("first")), batch_id, f"{out_dir}/fast")
+        write_batch_by_day(_fast_times(again, count, span), day(F.col("first")), batch_id, f"{out_dir}/fast")
 
     return handle
 
@@ -168,7 +155,6 @@ def run_card_velocity(spark: SparkSession, landing_dir: str, out_dir: str, check
     Late rows can add, widen or join alerts; what is returned is as if all rows had come at once. A restarted run goes on from its
     checkpoint, and a batch that is repeated replaces what it wrote.
     """
-    ship_package(spark)
     span = seconds * 1_000_000
     query = (
         ledger_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(_velocity_batch(out_dir, documents, span))

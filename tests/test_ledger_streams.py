@@ -79,3 +79,11 @@ def test_messages_meet_operations_in_any_order(spark, scratch):
     expected += [("operation_only", o[0], None, None, o[1], o[2]) for o in operations if o not in [p[1] for p in pairs]]
     assert collections.Counter(tuple(r)[:6] for r in found.collect()) == collections.Counter(expected)
     assert {e[0] for e in expected} == {"paired", "message_only", "operation_only"}
+
+
+def test_fast_times_are_found_without_calling_python_for_each_card(spark):
+    """A large ledger has millions of cards and stretches with a row or two."""
+    rows = [("A", i, t, s) for i, t in ((1, 5), (1, 9), (2, 12), (3, 19), (1, 25)) for s in (t // 10, t // 10 + 1)]
+    found = ledger_streams._fast_times(spark.createDataFrame(rows, "card_num string, id long, time long, stretch long"), 3, 10)
+    assert [tuple(r) for r in found.collect()] == [("A", 1, 19, 19, 3)]
+    assert "FlatMapGroups" not in found._jdf.queryExecution().toString()

@@ -164,3 +164,9 @@ def test_parse_tasks_grow_with_the_table(spark, monkeypatch):
     few = feed_src.parse_partitions(table)
     monkeypatch.setattr(feed_src, "_STORED_BYTES_PER_TASK", 500)
     assert feed_src.parse_partitions(table) > few >= 8
+
+
+def test_parse_tasks_follow_the_length_of_texts_that_compress_well(spark, scratch, monkeypatch):
+    spark.range(1000).selectExpr("string(id) file_name", "repeat('x', 1000) payload").coalesce(1).write.parquet(f"{scratch}/feeds")
+    monkeypatch.setattr(feed_src, "_STORED_BYTES_PER_TASK", 10_000)
+    assert feed_src.parse_partitions(spark.read.parquet(f"{scratch}/feeds")) == 100

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerfeed.functions.parsing import parse_day, trim_space
 from ledgerfeed.schemas import TOTAL
 from ledgerfeed.session import cut_lineage, write_and_read
+from ledgerfeed.sources.writes import tasks_by_rows
 
 LEDGER_COLUMNS = ("id", "date_of", "card_num", "d", "amount", "loaded_at")
 
@@ -264,14 +265,15 @@ def trip_sessions(ledger: DataFrame, gap_seconds: int = 3600) -> DataFrame:
     is ordered per card. A heavy card is thus spread over its buckets. The
     rows are partitioned once on (card, bucket), which the distinct-time
     aggregation, both windows and the bucket aggregate all reuse; the
-    marked times are checkpointed because two branches read them.
+    marked times are checkpointed because two branches read them. The number
+    of tasks follows the number of rows, so a task's memory does not grow with the ledger.
     """
     gap_us = gap_seconds * 1_000_000
     active = (
         ledger.where((F.col("d") == 0) & F.col("card_num").isNotNull())
         .withColumn("_us", F.timestamp_diff("MICROSECOND", _epoch(), F.col("date_of")))
         .withColumn("_bucket", F.floor(F.col("_us") / F.lit(gap_us)).cast("bigint"))
-        .repartition("card_num", "_bucket")
+        .repartition(tasks_by_rows(ledger), "card_num", "_bucket")
     )
     times = active.groupBy("card_num", "_bucket", "_us", "date_of").agg(
         F.count(F.lit(1)).alias("_n"), F.sum(F.col("amount").cast(TOTAL)).alias("_sum"),

@@ -12,6 +12,7 @@ import pytest
 from ledgerfeed.operators import ledger as led
 from ledgerfeed.plans import ledger as jobs
 from ledgerfeed.schemas import LEDGER
+from ledgerfeed.sources import writes
 from tests.conftest import data_dir, duck
 
 A = Decimal("1.00")
@@ -175,3 +176,9 @@ def test_active_cards_of_any_period(spark, scale):
     found = {(r.from_day, r.to_day): r.cards_est for r in jobs.active_cards_any_period(spark, data_dir(scale)).collect()}
     assert found.keys() == exact.keys()
     assert all(abs(found[k] - n) <= 0.05 * n for k, n in exact.items())
+
+
+def test_tasks_follow_the_number_of_rows(spark, monkeypatch):
+    few = writes.tasks_by_rows(spark.range(1000))
+    monkeypatch.setattr(writes, "ROWS_PER_TASK", 10)
+    assert few < 100 == writes.tasks_by_rows(spark.range(1000))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -170,3 +171,20 @@ def test_parse_tasks_follow_the_length_of_texts_that_compress_well(spark, scratc
     spark.range(1000).selectExpr("string(id) file_name", "repeat('x', 1000) payload").coalesce(1).write.parquet(f"{scratch}/feeds")
     monkeypatch.setattr(feed_src, "_STORED_BYTES_PER_TASK", 10_000)
     assert feed_src.parse_partitions(spark.read.parquet(f"{scratch}/feeds")) == 100
+
+
+def test_large_documents_reach_the_parser_in_pieces(spark, monkeypatch):
+    # Made-up documents; the second one breaks off at its end, the third has another root.
+    opers = "".join(f"<OPER><DOCNO>ж{i}</DOCNO></OPER>" for i in range(50))
+    files = [("a", f"﻿<LIST>{opers}</LIST>"), ("b", f"<LIST>{opers}"), ("c", f"<X>{opers}</X>"), ("d", None), ("e", ""), ("f", "<LIST><OPER/></LIST>")]
+    table = spark.createDataFrame(files, "file_name string, payload string").coalesce(1)
+    whole = feed_src.shred(table, with_raw=True).collect()
+    monkeypatch.setattr(feed_src, "_PIECE_CHARS", 100)
+    monkeypatch.setattr(feed_src, "_FLUSH_ROWS", 7)
+    pieces = feed_src.in_pieces(table)
+    assert pieces.selectExpr("max(length(text))").first()[0] == 100
+    found = pa.Table.from_batches(feed_src._shred_batches(iter(pieces.toArrow().to_batches(max_chunksize=3)), True)).to_pylist()
+    assert found == [r.asDict() for r in whole]
+    assert [(r["file_name"], r["status"], r["records"]) for r in found if r["kind"] == "file"] == [
+        ("a", "ok", 50), ("b", "not_well_formed", None), ("c", "wrong_root", None), ("d", "not_well_formed", None), ("e", "not_well_formed", None), ("f", "ok", 1),
+    ]

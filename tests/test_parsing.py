@@ -188,3 +188,12 @@ def test_large_documents_reach_the_parser_in_pieces(spark, monkeypatch):
     assert [(r["file_name"], r["status"], r["records"]) for r in found if r["kind"] == "file"] == [
         ("a", "ok", 50), ("b", "not_well_formed", None), ("c", "wrong_root", None), ("d", "not_well_formed", None), ("e", "not_well_formed", None), ("f", "ok", 1),
     ]
+
+
+def test_pieces_of_delivered_files_stay_in_order(spark, monkeypatch):
+    monkeypatch.setattr(feed_src, "_PIECE_CHARS", 50)
+    # Made-up files; every one was delivered twice.
+    files = [(f"f{n}", f"<LIST>{''.join(f'<OPER><DOCNO>{n}-{i}</DOCNO></OPER>' for i in range(40))}</LIST>") for n in range(20)]
+    table = spark.createDataFrame(files * 2, "file_name string, payload string").repartition(5)
+    found = sorted((r.file_name, r.oper_no, r.doc_no) for r in feed_src.raw_records(feed_src.shred_feeds(table)).collect())
+    assert found == sorted((f"f{n}", i + 1, f"{n}-{i}") for n in range(20) for i in range(40))

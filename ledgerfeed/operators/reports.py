@@ -251,7 +251,7 @@ def turnover_forecast(ops: DataFrame, tran_types: DataFrame, horizon_days: int =
     zero). The history is one row per type and day, so the model is a small
     aggregation; types come from the catalogue joined with what was seen.
     """
-    daily = daily_type_turnover(ops)
+    daily = cut_lineage(daily_type_turnover(ops))  # read several times below
     last_day = daily.select(F.max("op_day")).scalar()
     first_hist = F.date_sub(last_day, 7 * history_weeks - 1)
     types = daily.select("tran_type").distinct()

@@ -357,3 +357,7 @@ def test_a_day_is_reconciled_with_its_own_range_of_the_ledger(spark, scratch, mo
     ingest.reconcile_days(tables.feeds(spark, folder), tables.ledger(spark, folder), ["2017-07-03"], f"{scratch}/days")
     plan = seen[0]._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"date_of#\d+ >= 2017-07-0\d", plan) and re.search(r"date_of#\d+ <= 2017-07-0\d", plan)
+
+
+def test_the_forecast_does_not_parse_the_feeds_again(spark, small):
+    assert "MapInArrow" not in reports.turnover_forecast(spark, small)._jdf.queryExecution().toString()

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerfeed.schemas import LEDGER, TOTAL
 from ledgerfeed.sources.runs import read_days, read_written, write_batch_by_day
+from ledgerfeed.streaming.draining import drain
 
 LEDGER_COLUMNS = [f.name for f in LEDGER.fields]
 
@@ -156,11 +157,8 @@ def run_card_velocity(spark: SparkSession, landing_dir: str, out_dir: str, check
     checkpoint, and a batch that is repeated replaces what it wrote.
     """
     span = seconds * 1_000_000
-    query = (
-        ledger_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(_velocity_batch(out_dir, documents, span))
-        .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
+    stream = ledger_stream(spark, landing_dir, max_files_per_trigger)
+    drain(spark, stream.writeStream.foreachBatch(_velocity_batch(out_dir, documents, span)), checkpoint_dir, max_files_per_trigger)
     stored = T.StructType([*_FAST.fields, T.StructField("batch_id", T.LongType())])
     return velocity_alerts(read_written(spark, f"{out_dir}/fast", stored), span)
 
@@ -184,11 +182,7 @@ def run_daily_turnover(spark: SparkSession, landing_dir: str, out_dir: str, chec
     Each batch writes the days that it changed; the latest figures of a day count.
     """
     days = daily_turnover_stream(ledger_stream(spark, landing_dir, max_files_per_trigger))
-    query = (
-        days.writeStream.outputMode("update").foreachBatch(_write_batch(out_dir))
-        .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
+    drain(spark, days.writeStream.outputMode("update").foreachBatch(_write_batch(out_dir)), checkpoint_dir, max_files_per_trigger)
     written = read_written(spark, out_dir, T.StructType([*days.schema, T.StructField("batch_id", T.LongType())]))
     latest = F.max_by(F.struct("total", "row_count"), "batch_id").alias("latest")
     return written.groupBy("card_num", "op_day").agg(latest).select("card_num", "op_day", "latest.*")
@@ -197,11 +191,8 @@ def run_daily_turnover(spark: SparkSession, landing_dir: str, out_dir: str, chec
 def run_dedupe(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                max_files_per_trigger: int = 1) -> DataFrame:
     """Every distinct ledger row once, however late its repeats arrive and in whatever order."""
-    query = (
-        ledger_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(_dedupe_batch(out_dir))
-        .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
+    stream = ledger_stream(spark, landing_dir, max_files_per_trigger)
+    drain(spark, stream.writeStream.foreachBatch(_dedupe_batch(out_dir)), checkpoint_dir, max_files_per_trigger)
     return read_written(spark, out_dir, LEDGER)
 
 

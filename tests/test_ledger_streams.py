@@ -5,10 +5,13 @@ from __future__ import annotations
 import collections
 import datetime as dt
 import decimal
+import json
 import random
 
+import pytest
+
 from ledgerfeed.schemas import FEEDS, LEDGER, MESSAGES
-from ledgerfeed.streaming import ledger_streams, message_streams
+from ledgerfeed.streaming import feed_streams, ledger_streams, message_streams
 
 
 def test_daily_turnover_holds_open_days_and_drops_late_rows(spark, scratch):
@@ -87,3 +90,25 @@ def test_fast_times_are_found_without_calling_python_for_each_card(spark):
     found = ledger_streams._fast_times(spark.createDataFrame(rows, "card_num string, id long, time long, stretch long"), 3, 10)
     assert [tuple(r) for r in found.collect()] == [("A", 1, 19, 19, 3)]
     assert "FlatMapGroups" not in found._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("run", ["run_daily_turnover"])
+def test_shuffle_tasks_of_a_stream_follow_its_batches(spark, scratch, run):
+    """A small batch is not dealt out to every shuffle task that the session allows for."""
+    day = dt.datetime(2017, 7, 1, 12)
+    landed = {"ledger": ([(1, day, "01", 0, decimal.Decimal(1), day)], LEDGER), "feeds": ([("a.xml", "<LIST/>", day)], FEEDS), "messages": ([], MESSAGES)}
+    for name, (rows, schema) in landed.items():
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/{name}/0")
+    ledger, feeds, messages = (f"{scratch}/{name}/*" for name in landed)
+    inputs = {"run_stream_reconcile": (feed_streams, feeds, spark.read.parquet(ledger)), "run_message_match": (message_streams, messages, feeds)}
+    module, *args = inputs.get(run, (ledger_streams, ledger))
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 50)
+    try:
+        getattr(module, run)(spark, *args, f"{scratch}/out", f"{scratch}/state")
+        assert spark.conf.get(setting) == "50"
+    finally:
+        spark.conf.set(setting, before)
+    with open(f"{scratch}/state/offsets/0") as log:
+        assert int(json.loads(log.read().splitlines()[1])["conf"][setting]) == spark.sparkContext.defaultParallelism

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 from ledgerfeed.schemas import LEDGER, TOTAL
 from ledgerfeed.sources.runs import read_days, read_written, write_batch_by_day
@@ -45,16 +44,6 @@ def ledger_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     )
 
 
-def _run(df: DataFrame, out_dir: str, checkpoint_dir: str, mode: str = "append") -> StreamingQuery:
-    query = (
-        df.writeStream.outputMode(mode).format("parquet")
-        .option("path", out_dir).option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    return query
-
-
 def daily_turnover_stream(stream: DataFrame, watermark: str = "2 days") -> DataFrame:
     """Per card and day of date_of, amount and row count; rows later than the watermark are dropped.
 
@@ -198,5 +187,6 @@ def run_dedupe(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_d
 
 def run_sessions(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                  max_files_per_trigger: int = 1) -> DataFrame:
-    _run(sessions_stream(ledger_stream(spark, landing_dir, max_files_per_trigger)), out_dir, checkpoint_dir)
+    sessions = sessions_stream(ledger_stream(spark, landing_dir, max_files_per_trigger))
+    drain(spark, sessions.writeStream.format("parquet").option("path", out_dir), checkpoint_dir, max_files_per_trigger)
     return spark.read.parquet(out_dir)

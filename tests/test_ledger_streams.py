@@ -92,7 +92,7 @@ def test_fast_times_are_found_without_calling_python_for_each_card(spark):
     assert "FlatMapGroups" not in found._jdf.queryExecution().toString()
 
 
-@pytest.mark.parametrize("run", ["run_daily_turnover", "run_sessions", "run_stream_reconcile"])
+@pytest.mark.parametrize("run", ["run_daily_turnover", "run_sessions", "run_stream_reconcile", "run_message_match"])
 def test_shuffle_tasks_of_a_stream_follow_its_batches(spark, scratch, run):
     """A small batch is not dealt out to every shuffle task that the session allows for."""
     day = dt.datetime(2017, 7, 1, 12)

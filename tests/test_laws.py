@@ -10,10 +10,12 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerfeed.operators.holders import duplicate_groups
+from ledgerfeed.operators.statements import terminal_statements
 from ledgerfeed.plans import feeds, ingest, reconciliation, reports
-from ledgerfeed.schemas import FEEDS, LEDGER
+from ledgerfeed.schemas import FEEDS, INGESTED, LEDGER, OPERATION_COLUMNS
 from ledgerfeed.sources import tables
 from tests.conftest import data_dir
 
@@ -100,6 +102,13 @@ def test_empty_deliveries_give_empty_tables(spark, scratch):
     assert {name: table.count() for name, table in written.items()} == {"operations": 0, "quarantine": 0, "file_counts": 0}
 
 
+def test_settlement_brings_versions_together_once(spark):
+    operations = spark.createDataFrame([], T.StructType([f for f in INGESTED.fields if f.name in OPERATION_COLUMNS]))
+    plan = terminal_statements(operations.repartition(2), spark.createDataFrame([], FEEDS))._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(doc_no" in line]
+    assert len(shuffles) == 2  # one within files and one over files
+
+
 def test_long_chain_of_holders_is_one_group(spark):
     rows = [(i, f"+7 900 000 {i:04}", f"{i + 1}@x") for i in range(130)] + [(1000 + i, None, f"{i}@X ") for i in range(130)]
     links = spark.createDataFrame([(h, p, e) for h, p, e in rows], "holder_id long, phone string, email string")

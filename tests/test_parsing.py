@@ -197,3 +197,37 @@ def test_pieces_of_delivered_files_stay_in_order(spark, monkeypatch):
     table = spark.createDataFrame(files * 2, "file_name string, payload string").repartition(5)
     found = sorted((r.file_name, r.oper_no, r.doc_no) for r in feed_src.raw_records(feed_src.shred_feeds(table)).collect())
     assert found == sorted((f"f{n}", i + 1, f"{n}-{i}") for n in range(20) for i in range(40))
+
+
+# Records made up for the test, in the usual layout and with everything that may differ from it.
+RECORDS = [
+    "\n  <OPER>\n    <DOCNO>1</DOCNO>\n    <VALUEDATE>01.06.2017</VALUEDATE>\n    <DEBITWALLETNO>  7 </DEBITWALLETNO>\n  </OPER>",
+    "<OPER><DOCNO>Возврат</DOCNO></OPER>", "<OPER></OPER>", "<OPER> </OPER>", "<OPER/>", "<OPER><DOCNO></DOCNO><TRANTYPE/></OPER>",
+    "<OPER><DOCNO>a &amp; b</DOCNO><NOTE>x > y</NOTE></OPER>", "<OPER><TRANTYPE>t</TRANTYPE><DOCNO>1</DOCNO><DOCNO>2</DOCNO></OPER>",
+    "<OPER><DOCNO>a\r\nb</DOCNO></OPER>", "<OPER><DOCNO>]</DOCNO></OPER>", "<OPER><DOCNO>1<B>2</B>3</DOCNO></OPER>",
+]
+ODD = [
+    "<!-- <OPER><DOCNO>no</DOCNO></OPER> -->", "<OPER><DOCNO><![CDATA[</OPER>]]></DOCNO></OPER>", "<OPER><OPER><DOCNO>in</DOCNO></OPER></OPER>",
+    "<OPER a='1'><DOCNO>1</DOCNO></OPER>", "<OPER><?x </OPER>?><DOCNO>1</DOCNO></OPER >", "<X><OPER/></X>", "text",
+]
+BROKEN = ["<OPER><DOCNO>1</OPER>", "<OPER><DOCNO>\x01</DOCNO></OPER>", "<OPER><DOCNO>]]></DOCNO></OPER>", "<OPER>&nothing;</OPER>", "</LIST><LIST>", "<OPER>"]
+
+
+@pytest.mark.parametrize("odd", ["", *ODD, *BROKEN])
+def test_records_cut_from_the_text_are_those_that_the_parser_finds(odd):
+    text = "<LIST>" + "".join(RECORDS) + odd + "".join(RECORDS) + "\n</LIST>\n"
+    parsed = shred_one("<!-- left to the parser from here on -->" + text)
+    assert list(parsed["status"])[-1] == ("not_well_formed" if odd in BROKEN else "ok")
+    assert shred_one(text).equals(parsed)
+    for size in (7, 50, 333):
+        rows, document = feed_src._Rows(), feed_src._Document("f.xml", with_raw=True)
+        for i in range(0, len(text), size):
+            document.feed(text[i:i + size])
+        document.end(rows)
+        assert rows.frame().equals(parsed)
+
+
+def test_records_in_the_usual_layout_need_no_tree(monkeypatch):
+    monkeypatch.setattr(feed_src.ET, "tostring", None)
+    out = shred_one("<LIST>" + RECORDS[0] * 3 + "</LIST>")
+    assert list(out["raw"][:3]) == [RECORDS[0].strip()] * 3 and list(out["debit_wallet_no"][:3]) == ["7"] * 3
